@@ -28,3 +28,27 @@ def test_job_matches_sql(spark, sf_mid, name, job, sql):
     from tests.oracle import assert_same
 
     assert_same(job(spark, sf_mid), sf_mid, sql)
+
+
+MORE = [
+    ("daily_report_job", q.daily_report_job, q.DAILY_REPORT_SQL),
+    ("report_export", q.report_export, q.DAILY_REPORT_SQL),
+    ("basket_daily_report", q.basket_daily_report, q.BASKET_DAILY_REPORT_SQL),
+    ("daily_report_from_trades", q.daily_report_from_trades, q.DAILY_REPORT_FROM_TRADES_SQL),
+    ("trade_backfill_job", q.trade_backfill_job, q.TRADE_BACKFILL_SQL),
+    ("incremental_daily_alerts", q.incremental_daily_alerts, q.SPIKE_ALERTS_SQL),
+    ("clock_bucket_drift", q.clock_bucket_drift, q.CLOCK_BUCKET_DRIFT_SQL),
+    ("late_trades", q.late_trades, q.LATE_TRADES_SQL),
+    ("landing_offset_gaps", q.landing_offset_gaps, q.LANDING_OFFSET_GAPS_SQL),
+    ("trade_rejects", q.trade_rejects, q.TRADE_REJECTS_SQL),
+    ("symbol_basket", q.symbol_basket, q.SYMBOL_BASKET_SQL),
+    ("bar_archive_dedup", q.bar_archive_dedup, q.BAR_ARCHIVE_DEDUP_SQL),
+    ("alert_episodes", q.alert_episodes, q.ALERT_EPISODES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_jobs_match_sql(spark, sf_mid, name, job, sql):
+    from tests.oracle import assert_same
+
+    assert_same(job(spark, sf_mid), sf_mid, sql)

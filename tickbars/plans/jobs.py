@@ -16,6 +16,14 @@ from tickbars.operators.trades import dedup_trades
 from tickbars.schemas import BAR_ARCHIVE_COLUMNS, TRADE_ARCHIVE_COLUMNS
 from tickbars.session import run_dir
 
+_ALERTS_BY_DAY = (
+    "symbol string, windowStart bigint, prevAvgPrice double, currAvgPrice double, changePercent double, day date"
+)
+_BACKFILL_ALERTS = (
+    "symbol string, bucketStart bigint, windowStart bigint, prevAvgPrice double, currAvgPrice double, "
+    "changePercent double, day date"
+)
+
 
 def dedup_trade_archive(spark: SparkSession, trades: DataFrame, out: str | None = None) -> DataFrame:
     """Write one row per landed trade, partitioned by UTC day of the trade time."""
@@ -37,3 +45,194 @@ def validate_bar_archive(spark: SparkSession, bars: DataFrame, clean_out: str |
     checked = bar_violations(bars)
     checked.where(F.size("reasons") == 0).select(*BAR_ARCHIVE_COLUMNS).write.partitionBy("day").parquet(clean_out)
     return checked.where(F.size("reasons") > 0).select("symbol", "windowStart", "windowEnd", "day", "reasons")
+
+
+# ---------------------------------------------------------------------------
+# Daily report
+# ---------------------------------------------------------------------------
+
+
+def daily_report_job(
+    spark: SparkSession,
+    bars_path: str,
+    out: str | None = None,
+    start_day=None,
+    end_day=None,
+) -> DataFrame:
+    """Report the bars of ``[start_day, end_day]`` and write it as CSV.
+
+    Only the requested ``day`` partitions of the bars table are read.
+    Returns the report read back from the written files.
+    """
+    from tickbars.operators.report import daily_report
+    from tickbars.sources.reports import read_report, write_report
+    from tickbars.sources.tables import read_bars
+
+    out = out or run_dir(spark, "daily_report")
+    write_report(daily_report(read_bars(spark, bars_path, start_day, end_day)), out)
+    return read_report(spark, out)
+
+
+def export_report(spark: SparkSession, report: DataFrame, out: str | None = None) -> DataFrame:
+    """Write report rows as CSV files and return them read back."""
+    from tickbars.sources.reports import read_report, write_report
+
+    out = out or run_dir(spark, "report_export")
+    write_report(report, out)
+    return read_report(spark, out)
+
+
+# ---------------------------------------------------------------------------
+# Backfill of bars and alerts from the trade archive
+# ---------------------------------------------------------------------------
+
+
+def trade_backfill_job(
+    spark: SparkSession,
+    trades: DataFrame,
+    bars_out: str | None = None,
+    alerts_out: str | None = None,
+    window_seconds: int = 30,
+    threshold_pct: float = 2.0,
+    clock: str = "timestamp",
+    start_day=None,
+    end_day=None,
+) -> DataFrame:
+    """Recompute bars and spike alerts of the archive and write both tables.
+
+    Bars and alerts are written partitioned by the UTC day of
+    ``bucketStart`` with dynamic partition overwrite, so rerunning days
+    replaces their rows and never duplicates them.  With a day range, bars
+    of earlier days still serve as the previous bar of the first day, and
+    only the range's days are written.  Returns the alerts.
+    """
+    from tickbars.functions.timecols import day_bounds_ms
+    from tickbars.operators.bars import window_bars
+    from tickbars.operators.changes import is_alert, with_changes
+    from tickbars.sources.tables import _as_date
+
+    bars_out = bars_out or run_dir(spark, "backfill_bars")
+    alerts_out = alerts_out or run_dir(spark, "backfill_alerts")
+    start, end = _as_date(start_day), _as_date(end_day)
+    if end is not None:
+        trades = trades.where(F.col(clock) < F.lit(day_bounds_ms(end)[1]))
+    bars = window_bars(trades, window_seconds, clock).withColumn("day", utc_date("bucketStart"))
+    alerts = with_changes(bars, ["bucketStart"]).where(is_alert(threshold_pct)).select(
+        "symbol",
+        "bucketStart",
+        "windowStart",
+        "prevAvgPrice",
+        F.col("avgPrice").alias("currAvgPrice"),
+        "changePercent",
+        "day",
+    )
+    if start is not None:
+        bars, alerts = bars.where(F.col("day") >= F.lit(start)), alerts.where(F.col("day") >= F.lit(start))
+    if end is not None:
+        bars, alerts = bars.where(F.col("day") <= F.lit(end)), alerts.where(F.col("day") <= F.lit(end))
+    for df, path in ((bars, bars_out), (alerts, alerts_out)):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(path)
+        )
+    return spark.read.schema(_BACKFILL_ALERTS).parquet(alerts_out).drop("day")
+
+
+# ---------------------------------------------------------------------------
+# Spike detection one day at a time
+# ---------------------------------------------------------------------------
+
+
+def detect_day(
+    spark: SparkSession,
+    bars: DataFrame,
+    day,
+    state_dir: str,
+    alerts_dir: str,
+    threshold_pct: float = 2.0,
+) -> DataFrame:
+    """Run spike detection over one ``day`` of accumulated bars, carrying state.
+
+    The state is one row per symbol: its last bar's order key and average.
+    Run for day ``d`` it starts from the newest snapshot of an earlier day
+    and writes the snapshot of ``d``; alerts go to the ``d`` partition of the
+    alerts table.  Both writes replace that day's partition, so running a
+    day twice repeats no alert and moves no state.  Returns the day's alerts.
+    """
+    from pyspark.sql import Window
+
+    from tickbars.functions.numeric import change_percent
+    from tickbars.operators.bars import clean_bars
+    from tickbars.schemas import ALERT_COLUMNS, BAR_ORDER
+
+    from tickbars.sources.tables import _as_date
+
+    day = _as_date(day)
+    key = F.struct(*BAR_ORDER)
+    today = clean_bars(bars.where(F.col("day") == F.lit(day))).select(
+        "symbol", key.alias("k"), "avgPrice", "windowStart", F.lit(False).alias("_carried")
+    )
+    previous = _previous_state(spark, state_dir, day)
+    rows = today
+    if previous is not None:
+        rows = today.unionByName(
+            previous.select(
+                "symbol", "k", "avgPrice", F.col("k.windowStart").alias("windowStart"), F.lit(True).alias("_carried")
+            )
+        )
+    w = Window.partitionBy("symbol").orderBy("_carried_rank", "k")
+    ordered = rows.withColumn("_carried_rank", F.when(F.col("_carried"), 0).otherwise(1))
+    changes = ordered.withColumn("prevAvgPrice", F.lag("avgPrice").over(w)).withColumn(
+        "changePercent", change_percent("avgPrice", "prevAvgPrice")
+    )
+    alerts = changes.where(
+        ~F.col("_carried") & F.coalesce(F.col("changePercent") >= F.lit(float(threshold_pct)), F.lit(False))
+    ).select(
+        "symbol", "windowStart", "prevAvgPrice", F.col("avgPrice").alias("currAvgPrice"), "changePercent"
+    )
+    alerts.withColumn("day", F.lit(day)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day").parquet(alerts_dir)
+    state = rows.groupBy("symbol").agg(F.max_by("avgPrice", F.col("k")).alias("avgPrice"), F.max("k").alias("k"))
+    state.withColumn("day", F.lit(day)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("day").parquet(state_dir)
+    return spark.read.schema(_ALERTS_BY_DAY).parquet(alerts_dir).where(F.col("day") == F.lit(day)).select(*ALERT_COLUMNS)
+
+
+def _previous_state(spark: SparkSession, state_dir: str, day):
+    """Newest state snapshot of a day before ``day``, or None before the first run."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        states = spark.read.parquet(state_dir)
+    except AnalysisException:
+        return None
+    earlier = states.where(F.col("day") < F.lit(day))
+    last = earlier.agg(F.max("day").alias("d")).first().d
+    if last is None:
+        return None
+    return earlier.where(F.col("day") == F.lit(last)).drop("day")
+
+
+def incremental_daily_alerts(
+    spark: SparkSession,
+    bars: DataFrame,
+    state_dir: str | None = None,
+    alerts_dir: str | None = None,
+    threshold_pct: float = 2.0,
+) -> DataFrame:
+    """Run :func:`detect_day` for every day of ``bars`` in ascending order; return all alerts."""
+    from tickbars.schemas import ALERT_COLUMNS
+
+    base = run_dir(spark, "incremental_alerts")
+    state_dir = state_dir or f"{base}/state"
+    alerts_dir = alerts_dir or f"{base}/alerts"
+    days = [r.day for r in bars.select("day").distinct().orderBy("day").collect()]
+    for day in days:
+        detect_day(spark, bars, day, state_dir, alerts_dir, threshold_pct)
+    if not days:
+        return spark.createDataFrame([], _ALERTS_BY_DAY).select(*ALERT_COLUMNS)
+    return spark.read.schema(_ALERTS_BY_DAY).parquet(alerts_dir).select(*ALERT_COLUMNS)

@@ -311,3 +311,200 @@ def bar_archive_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickbars.plans import jobs
 
     return jobs.dedup_bar_archive(spark, _bar_archive(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reports
+# ---------------------------------------------------------------------------
+
+BASKET_DAILY_REPORT_SQL = DAILY_REPORT_SQL.replace(
+    "FROM bar_archive WHERE isfinite(avgPrice)",
+    "FROM bar_archive WHERE isfinite(avgPrice) AND symbol IN "
+    "(SELECT symbol FROM watch_baskets WHERE basket = 'core')",
+)
+
+DAILY_REPORT_FROM_TRADES_SQL = f"""
+WITH b AS (
+  SELECT *, CAST(to_timestamp(floor(windowStart / 1000)) AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM ({WINDOW_BARS_SQL})
+), d AS (
+  SELECT day, symbol, stddev_samp(avgPrice) AS volatility, min(minPrice) AS minPrice,
+         max(maxPrice) AS maxPrice, sum(avgPrice * tradeCount) / sum(tradeCount) AS avgPrice,
+         arg_min(avgPrice, bucketStart) AS openPrice, arg_max(avgPrice, bucketStart) AS closePrice
+  FROM b GROUP BY 1, 2
+), m AS (
+  SELECT *, CASE WHEN openPrice = 0 THEN NULL ELSE (closePrice - openPrice) / openPrice * 100 END AS movePercent
+  FROM d
+)
+SELECT day, symbol, volatility, minPrice, maxPrice, avgPrice, openPrice, closePrice, movePercent,
+       CAST(row_number() OVER (PARTITION BY day ORDER BY abs(movePercent) DESC NULLS LAST, symbol) AS INT) AS rank
+FROM m
+"""
+
+
+def daily_report_job(spark: SparkSession, data_dir: str, start_day=None, end_day=None) -> DataFrame:
+    """Daily report of the accumulated bars of a day range, written as CSV and read back."""
+    from tickbars.plans import jobs
+    from tickbars.sources.tables import table_path
+
+    return jobs.daily_report_job(spark, table_path(data_dir, "bar_archive"), None, start_day, end_day)
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report over all days exported as CSV files, read back with the report's types."""
+    from tickbars.plans import jobs
+
+    return jobs.export_report(spark, report.daily_report(_bar_archive(spark, data_dir)))
+
+
+def basket_daily_report(spark: SparkSession, data_dir: str, basket: str = "core") -> DataFrame:
+    """The daily report of the bars of one watch basket's symbols, ranked within the basket."""
+    members = trades.basket_members(read_table(spark, data_dir, "watch_baskets"), basket)
+    return report.daily_report(trades.filter_symbols(_bar_archive(spark, data_dir), members))
+
+
+def daily_report_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report computed from the trade archive through 30-second event-time bars."""
+    from tickbars.functions.timecols import utc_date
+
+    bars = bars_ops.window_bars(_trade_archive(spark, data_dir), 30, "timestamp")
+    return report.report_from_bars(bars.withColumn("day", utc_date("windowStart")), ["bucketStart"])
+
+
+# ---------------------------------------------------------------------------
+# Backfill and incremental alerting
+# ---------------------------------------------------------------------------
+
+TRADE_BACKFILL_SQL = f"""
+WITH c AS (
+  SELECT *, lag(avgPrice) OVER (PARTITION BY symbol ORDER BY bucketStart) AS prevAvgPrice
+  FROM ({WINDOW_BARS_SQL})
+)
+SELECT symbol, bucketStart, windowStart, prevAvgPrice, avgPrice AS currAvgPrice,
+       abs((avgPrice - prevAvgPrice) / prevAvgPrice * 100.0) AS changePercent
+FROM c WHERE prevAvgPrice <> 0 AND abs((avgPrice - prevAvgPrice) / prevAvgPrice * 100.0) >= 2.0
+"""
+
+
+def trade_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars and spike alerts recomputed from the trade archive; both tables written, alerts returned."""
+    from tickbars.plans import jobs
+
+    return jobs.trade_backfill_job(spark, _trade_archive(spark, data_dir))
+
+
+def incremental_daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike alerts computed one day at a time with per-symbol state carried between runs."""
+    from tickbars.plans import jobs
+
+    return jobs.incremental_daily_alerts(spark, _bar_archive(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Archive health
+# ---------------------------------------------------------------------------
+
+CLOCK_BUCKET_DRIFT_SQL = f"""
+SELECT symbol, CAST(to_timestamp(floor("timestamp" / 1000)) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS trades,
+       count(*) FILTER (WHERE arrival_time // 30000 <> "timestamp" // 30000) AS moved,
+       count(*) FILTER (WHERE arrival_time // 30000 < "timestamp" // 30000) AS moved_back,
+       max(abs(arrival_time // 30000 - "timestamp" // 30000)) AS max_shift
+FROM ({_USABLE_TRADES}) GROUP BY 1, 2
+"""
+
+LATE_TRADES_SQL = f"""
+SELECT symbol, to_timestamp(arrival_time // 3600000 * 3600) AS hour, count(*) AS trades,
+       count(*) FILTER (WHERE arrival_time - "timestamp" > 10000) AS late,
+       max(arrival_time - "timestamp") FILTER (WHERE arrival_time - "timestamp" > 10000) AS max_lag_ms,
+       count(*) FILTER (WHERE arrival_time - "timestamp" > 10000
+                         AND arrival_time - ("timestamp" // 30000 * 30000 + 30000) > 10000) AS late_before_window
+FROM ({_DISTINCT_TRADES}) GROUP BY 1, 2 HAVING late > 0
+"""
+
+LANDING_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic_partition, topic_offset FROM trade_archive),
+p AS (SELECT *, lag(topic_offset) OVER (PARTITION BY topic_partition ORDER BY topic_offset) AS prev FROM o)
+SELECT topic_partition, prev + 1 AS gap_start, topic_offset - 1 AS gap_end, topic_offset - prev - 1 AS missing
+FROM p WHERE topic_offset - prev > 1
+"""
+
+TRADE_REJECTS_SQL = f"""
+SELECT topic_partition, topic_offset, symbol,
+       list_filter([CASE WHEN NOT isfinite(price) THEN 'price_not_finite' END,
+                    CASE WHEN NOT isfinite(volume) THEN 'volume_not_finite' END,
+                    CASE WHEN isfinite(volume) AND volume < 0 THEN 'volume_negative' END], lambda x: x IS NOT NULL) AS reasons
+FROM ({_DISTINCT_TRADES})
+WHERE NOT isfinite(price) OR NOT isfinite(volume) OR volume < 0
+"""
+
+SYMBOL_BASKET_SQL = f"""
+SELECT symbol, price, volume, "timestamp", arrival_time, topic_partition, topic_offset
+FROM ({_DISTINCT_TRADES}) WHERE symbol IN (SELECT symbol FROM watch_baskets WHERE basket = 'core')
+"""
+
+BAR_ARCHIVE_DEDUP_SQL = "SELECT DISTINCT * FROM bar_archive"
+
+ALERT_EPISODES_SQL = f"""
+WITH c AS ({BAR_PRICE_CHANGE_SQL.replace("SELECT symbol, windowStart, windowEnd, avgPrice, minPrice, maxPrice, totalVolume, tradeCount, prevAvgPrice,", "SELECT *,", 1)}),
+a AS (
+  SELECT *, coalesce(changePercent >= 2.0, false) AS alert FROM c
+), r AS (
+  SELECT *, sum(CASE WHEN alert THEN 0 ELSE 1 END) OVER (PARTITION BY symbol
+      ORDER BY windowStart, windowEnd, avgPrice, minPrice, maxPrice, totalVolume, tradeCount
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM a
+)
+SELECT symbol, min(windowStart) AS first_windowStart, max(windowStart) AS last_windowStart,
+       count(*) AS alerts, max(changePercent) AS max_change_percent,
+       arg_min(prevAvgPrice, (windowStart, windowEnd, avgPrice, minPrice, maxPrice, totalVolume, tradeCount)) AS start_avg,
+       arg_max(avgPrice, (windowStart, windowEnd, avgPrice, minPrice, maxPrice, totalVolume, tradeCount)) AS end_avg
+FROM r WHERE alert GROUP BY symbol, run
+"""
+
+
+def clock_bucket_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades whose arrival-clock window differs from their exchange-clock window, per symbol and day."""
+    from tickbars.operators import archive
+
+    return archive.clock_bucket_drift(_trade_archive(spark, data_dir))
+
+
+def late_trades(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
+    """How late trades reach the log per symbol and hour, to choose a watermark delay."""
+    from tickbars.operators import archive
+
+    return archive.late_trades(_trade_archive(spark, data_dir), delay_ms)
+
+
+def landing_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges of each log partition that the trade archive lacks."""
+    from tickbars.operators import archive
+
+    return archive.landing_offset_gaps(_trade_archive(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Sketches
+# ---------------------------------------------------------------------------
+
+
+def approx_distinct_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and the estimated number of distinct symbols per hour of arrival."""
+    from tickbars.operators import sketches
+
+    return sketches.approx_distinct_symbols(_trade_archive(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of price per symbol and day."""
+    from tickbars.operators import sketches
+
+    return sketches.approx_price_quantiles(_trade_archive(spark, data_dir))
+
+
+def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols carrying the most trades each day, from bounded-memory frequency summaries."""
+    from tickbars.operators import sketches
+
+    return sketches.heavy_hitter_symbols(_trade_archive(spark, data_dir))
