@@ -161,96 +161,82 @@ def _bits_to_double_sql(bits: str) -> str:
     return f"if({bits} < 0, -{mag}, {mag})"
 
 
-class _Reader:
-    """Sequential reader over a binary column, adding temporary columns."""
-
-    def __init__(self, df: DataFrame, value: str, start: int, prefix: str):
-        self.value = quote(value)
-        self.prefix = prefix
-        self.pos = f"{prefix}pos"
-        self.ok = f"{prefix}ok"
-        self.n = 0
-        self.df = df.withColumn(self.pos, F.lit(start).cast("int")).withColumn(
-            self.ok, F.expr(f"{self.value} is not null")
-        )
-
-    def _tmp(self) -> str:
-        self.n += 1
-        return f"{self.prefix}t{self.n}"
-
-    def _advance(self, width_sql: str, valid_sql: str) -> None:
-        p, ok = quote(self.pos), quote(self.ok)
-        self.df = self.df.withColumn(self.ok, F.expr(f"coalesce({ok} AND ({valid_sql}), false)"))
-        self.df = self.df.withColumn(self.pos, F.expr(f"if({quote(self.ok)}, {p} + {width_sql}, null)"))
-
-    def _varint(self) -> tuple[str, str]:
-        """Read a zigzag varint at the cursor: returns (value column, width column)."""
-        v, p = self.value, quote(self.pos)
-        raw_bytes = self._tmp()
-        self.df = self.df.withColumn(
-            raw_bytes,
-            F.expr(
-                f"transform(sequence(0, 9), lv_k -> cast(conv(substr(hex(substring({v}, {p}, 10)), "
-                f"2 * lv_k + 1, 2), 16, 10) as int))"
-            ),
-        )
-        width = self._tmp()
-        self.df = self.df.withColumn(
-            width, F.expr(f"cast(array_position(transform({quote(raw_bytes)}, lv_b -> lv_b < 128), true) as int)")
-        )
-        value = self._tmp()
-        raw = (
-            f"aggregate(sequence(0, {quote(width)} - 1), 0L, (lv_acc, lv_k) -> lv_acc | "
-            f"shiftleft(cast(element_at({quote(raw_bytes)}, lv_k + 1) & 127 as bigint), lv_k * 7))"
-        )
-        self.df = self.df.withColumn(
-            value,
-            F.expr(
-                f"if({quote(width)} > 0, shiftrightunsigned({raw}, 1) ^ -({raw} & 1), null)"
-            ),
-        )
-        return value, width
-
-    def read_long(self, out: str) -> None:
-        value, width = self._varint()
-        self.df = self.df.withColumn(out, F.expr(f"if({quote(self.ok)}, {quote(value)}, null)"))
-        self._advance(quote(width), f"{quote(width)} > 0")
-
-    def read_double(self, out: str) -> None:
-        v, p = self.value, quote(self.pos)
-        h = f"hex(substring({v}, {p}, 8))"
-        le = ", ".join(f"substr(lv_h, {i}, 2)" for i in range(15, 0, -2))
-        bits = self._tmp()
-        self.df = self.df.withColumn(
-            bits,
-            F.expr(
-                f"if({quote(self.ok)} AND {p} + 7 <= octet_length({v}), "
-                f"transform(array({h}), lv_h -> cast(conv(concat({le}), 16, -10) as bigint))[0], null)"
-            ),
-        )
-        self.df = self.df.withColumn(out, F.expr(_bits_to_double_sql(quote(bits))))
-        self._advance("8", f"{quote(bits)} is not null")
-
-    def read_string(self, out: str) -> None:
-        v, p = self.value, quote(self.pos)
-        length, width = self._varint()
-        L, W = quote(length), quote(width)
-        fits = f"{W} > 0 AND {L} >= 0 AND {p} + {W} + {L} - 1 <= octet_length({v})"
-        self.df = self.df.withColumn(
-            out,
-            F.expr(f"if({quote(self.ok)} AND {fits}, cast(substring({v}, {p} + {W}, {L}) as string), null)"),
-        )
-        self._advance(f"{W} + {L}", fits)
-
-    def finish(self, exact: bool = True) -> tuple[DataFrame, str]:
-        """Mark records with bytes left over as failed; return (df, ok column)."""
-        if exact:
-            v, p = self.value, quote(self.pos)
-            self.df = self.df.withColumn(
-                self.ok, F.expr(f"coalesce({quote(self.ok)} AND {p} = octet_length({v}) + 1, false)")
+def _let(value_sql: str, var: str, body_sql: str) -> str:
+    """Evaluate ``value_sql`` once and bind it to the lambda variable ``var`` in ``body_sql``."""
+    return f"transform(array({value_sql}), {var} -> {body_sql})[0]"
+
+
+def _varint_step(v: str, s: str, i: int, then) -> str:
+    """Read a varint at cursor ``s.pos``; ``then(ok, width, value)`` builds the result."""
+    b, w, r = f"lv_b{i}", f"lv_w{i}", f"lv_r{i}"
+    k, acc = f"lv_k{i}", f"lv_a{i}"
+    raw_bytes = (
+        f"if({s}.ok, transform(sequence(0, 9), {k} -> "
+        f"cast(conv(substr(hex(substring({v}, {s}.pos, 10)), 2 * {k} + 1, 2), 16, 10) as int)), null)"
+    )
+    width = f"coalesce(cast(array_position(transform({b}, {k} -> {k} < 128), true) as int), 0)"
+    ok = f"({s}.ok AND {w} > 0)"
+    raw = (
+        f"aggregate(sequence(0, {w} - 1), 0L, ({acc}, {k}) -> {acc} | "
+        f"shiftleft(cast(element_at({b}, {k} + 1) & 127 as bigint), {k} * 7))"
+    )
+    value = f"if({ok}, {_let(raw, r, f'shiftrightunsigned({r}, 1) ^ -({r} & 1)')}, null)"
+    return _let(raw_bytes, b, _let(width, w, then(ok, w, value)))
+
+
+def _state(carry: list[str], pos: str, ok: str, new: str | None = None) -> str:
+    items = [f"'pos', cast({pos} as int)", f"'ok', coalesce({ok}, false)", *carry]
+    if new is not None:
+        items.append(new)
+    return f"named_struct({', '.join(items)})"
+
+
+def decode_struct_sql(value: str, fields: list[tuple[str, str]], start: int = 6, where: str | None = None) -> str:
+    """One expression reading ``fields`` from byte ``start`` of ``value``.
+
+    Returns a struct ``(pos, ok, f0, f1, ...)``: the cursor after the last
+    field, whether every read succeeded, and the field values.  Every
+    intermediate value is bound once, so the expression grows linearly with
+    the number of fields however the optimizer inlines it.
+    """
+    v = quote(value)
+    ok0 = f"{v} is not null" + (f" AND coalesce({where}, false)" if where else "")
+    state = _state([], str(int(start)), ok0)
+    for i, (_, typ) in enumerate(fields):
+        s = f"lv_s{i}"
+        carry = [f"'f{j}', {s}.f{j}" for j in range(i)]
+        if typ == "long":
+            body = _varint_step(
+                v, s, i, lambda ok, w, val: _state(carry, f"if({ok}, {s}.pos + {w}, null)", ok, f"'f{i}', {val}")
+            )
+        elif typ == "double":
+            h, bits = f"lv_h{i}", f"lv_d{i}"
+            le = ", ".join(f"substr({h}, {j}, 2)" for j in range(15, 0, -2))
+            read = (
+                f"if({s}.ok AND {s}.pos + 7 <= octet_length({v}), "
+                f"{_let(f'hex(substring({v}, {s}.pos, 8))', h, f'cast(conv(concat({le}), 16, -10) as bigint)')}, null)"
             )
-        temps = [f"{self.prefix}t{i}" for i in range(1, self.n + 1)] + [self.pos]
-        return self.df.drop(*temps), self.ok
+            body = _let(
+                read,
+                bits,
+                _state(carry, f"{s}.pos + 8", f"{bits} is not null", f"'f{i}', {_bits_to_double_sql(bits)}"),
+            )
+        elif typ == "string":
+            n = f"lv_n{i}"
+
+            def text(ok, w, val, s=s, carry=carry, n=n, i=i):
+                fits = (
+                    f"(CASE WHEN NOT {ok} THEN false WHEN {n} < 0 OR {n} > octet_length({v}) THEN false "
+                    f"ELSE {s}.pos + {w} + {n} - 1 <= octet_length({v}) END)"
+                )
+                got = f"if({fits}, cast(substring({v}, {s}.pos + {w}, cast({n} as int)) as string), null)"
+                return _let(val, n, _state(carry, f"if({fits}, {s}.pos + {w} + {n}, null)", fits, f"'f{i}', {got}"))
+
+            body = _varint_step(v, s, i, text)
+        else:
+            raise ValueError(f"unsupported Avro type {typ!r}; only {SUPPORTED_TYPES}")
+        state = _let(state, s, body)
+    return state
 
 
 def decode_body(
@@ -260,24 +246,29 @@ def decode_body(
     start: int = 6,
     prefix: str = "_avro_",
     exact: bool = True,
+    where: Column | None = None,
 ) -> tuple[DataFrame, str]:
     """Read an Avro body starting at byte ``start`` (1-based) of ``value``.
 
     Adds one column per ``(name, type)`` field and a boolean column, whose
     name is returned, that is true when the body parsed and, with ``exact``,
-    nothing is left over.  Field columns are null where a read failed.
+    nothing is left over.  Field columns are null unless the body parsed.
+    Rows failing ``where`` are not parsed at all.
     """
-    reader = _Reader(df, value, start, prefix)
-    for name, typ in fields:
-        if typ == "long":
-            reader.read_long(name)
-        elif typ == "double":
-            reader.read_double(name)
-        elif typ == "string":
-            reader.read_string(name)
-        else:
-            raise ValueError(f"unsupported Avro type {typ!r}; only {SUPPORTED_TYPES}")
-    return reader.finish(exact)
+    dec, ok, cond = f"{prefix}dec", f"{prefix}ok", f"{prefix}where"
+    d = df
+    where_sql = None
+    if where is not None:
+        d = d.withColumn(cond, where)
+        where_sql = quote(cond)
+    d = d.withColumn(dec, F.expr(decode_struct_sql(value, fields, start, where_sql)))
+    done = F.col(f"{dec}.ok")
+    if exact:
+        done = done & (F.col(f"{dec}.pos") == F.octet_length(value) + 1)
+    d = d.withColumn(ok, F.coalesce(done, F.lit(False)))
+    for i, (name, _) in enumerate(fields):
+        d = d.withColumn(name, F.when(F.col(ok), F.col(f"{dec}.f{i}")))
+    return d.drop(dec, *([cond] if where is not None else [])), ok
 
 
 def decode_string_key(df: DataFrame, key: str, out: str, prefix: str = "_key_") -> DataFrame:

@@ -236,3 +236,71 @@ def incremental_daily_alerts(
     if not days:
         return spark.createDataFrame([], _ALERTS_BY_DAY).select(*ALERT_COLUMNS)
     return spark.read.schema(_ALERTS_BY_DAY).parquet(alerts_dir).select(*ALERT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Landing the framed trades log
+# ---------------------------------------------------------------------------
+
+
+def append_new(df: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
+    """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not hold yet.
+
+    With ``partition_col`` (a column the table is partitioned by, functionally
+    determined by the keys) it joins the existing keys too, so only the
+    partitions the new rows touch are scanned (dynamic partition pruning).
+    """
+    from pyspark.errors import AnalysisException
+
+    spark = df.sparkSession
+    join_keys = keys + ([partition_col] if partition_col else [])
+    try:
+        existing = spark.read.parquet(path).select(*join_keys)
+        df = df.join(existing, join_keys, "left_anti")
+    except AnalysisException:
+        pass
+    writer = df.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(path)
+
+
+LANDED_TRADES = (
+    "partition int, offset bigint, symbol string, price double, volume double, timestamp bigint, "
+    "venue string, schema_id int, arrival_time bigint, day date"
+)
+DECODE_REJECTS = "partition int, offset bigint, reason string, schema_id int, timestamp timestamp"
+
+
+def land_trades(
+    spark: SparkSession,
+    records: DataFrame,
+    registry: DataFrame,
+    trades_out: str | None = None,
+    rejects_out: str | None = None,
+) -> DataFrame:
+    """Decode framed trade records into a typed table partitioned by day; quarantine the rest.
+
+    Records already landed (by ``partition, offset``) are not added again, so
+    a rerun over the same log adds no rows.  Returns the landed table.
+    """
+    from pyspark import StorageLevel
+
+    from tickbars.operators.topics import decode_rejects, decoded_trades, landed_trades, writer_schemas
+    from tickbars.sources.tables import schema_ids
+
+    base = run_dir(spark, "trade_landing") if not (trades_out and rejects_out) else None
+    trades_out = trades_out or f"{base}/trades"
+    rejects_out = rejects_out or f"{base}/rejects"
+    writers = writer_schemas(schema_ids(registry, "trades-value"))
+    decoded = decoded_trades(records, writers).persist(StorageLevel.DISK_ONLY)
+    try:
+        append_new(landed_trades(decoded), trades_out, ["partition", "offset"], "day")
+        append_new(decode_rejects(decoded), rejects_out, ["partition", "offset"])
+    finally:
+        decoded.unpersist()
+    return spark.read.schema(LANDED_TRADES).parquet(trades_out)
+
+
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DECODE_REJECTS).parquet(path)

@@ -508,3 +508,107 @@ def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickbars.operators import sketches
 
     return sketches.heavy_hitter_symbols(_trade_archive(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The framed trades log
+# ---------------------------------------------------------------------------
+
+
+def _records(spark, data_dir):
+    return read_table(spark, data_dir, "topic_records")
+
+
+def _registry(spark, data_dir):
+    return read_table(spark, data_dir, "schema_registry")
+
+
+def _trade_writers(spark, data_dir):
+    from tickbars.operators.topics import writer_schemas
+    from tickbars.sources.tables import schema_ids
+
+    return writer_schemas(schema_ids(_registry(spark, data_dir), "trades-value"))
+
+
+def trades_decode_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log records read under their writer schema into the version-2 reader schema."""
+    from tickbars.operators import topics
+
+    return topics.decode_versions(_records(spark, data_dir), _trade_writers(spark, data_dir))
+
+
+def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log records that cannot become valid trades, with the first failed check."""
+    from tickbars.operators import topics
+
+    decoded = topics.decoded_trades(_records(spark, data_dir), _trade_writers(spark, data_dir))
+    return topics.decode_rejects(decoded)
+
+
+def trade_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the framed trades log as a typed table partitioned by day, with a quarantine."""
+    from tickbars.plans import jobs
+
+    return jobs.land_trades(spark, _records(spark, data_dir), _registry(spark, data_dir))
+
+
+def schema_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log records per day by the writer schema id in their header."""
+    from tickbars.operators import topics
+
+    return topics.schema_version_mix(_records(spark, data_dir))
+
+
+def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the log spreads over its partitions and which key dominates each."""
+    from tickbars.operators import topics
+
+    return topics.partition_load(_records(spark, data_dir))
+
+
+def topic_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer retries: records repeating an earlier record's key and value in a partition."""
+    from tickbars.operators import topics
+
+    return topics.retry_duplicates(_records(spark, data_dir))
+
+
+def trades_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct archived trades framed for the trades log and published to a log folder."""
+    from tickbars.operators import topics
+    from tickbars.session import run_dir
+    from tickbars.sources.tables import schema_id
+    from tickbars.sources.topics import write_topic
+
+    registry = _registry(spark, data_dir)
+    key_id, value_id = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
+    framed = topics.encode_trades(trades.dedup_trades(_trade_archive(spark, data_dir)), key_id, value_id)
+    out = framed.select("topic_partition", "topic_offset", "key", "value")
+    write_topic(out, run_dir(spark, "trades_log"), "trades")
+    return out
+
+
+def bars_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accumulated bars framed for the price_aggregates log and published unkeyed."""
+    from tickbars.operators import topics
+    from tickbars.session import run_dir
+    from tickbars.sources.tables import schema_id
+    from tickbars.sources.topics import write_topic
+
+    value_id = schema_id(_registry(spark, data_dir), "price_aggregates-value")
+    framed = topics.encode_bars(bars_ops.bar_archive_dedup(_bar_archive(spark, data_dir)), value_id)
+    write_topic(framed.select("value"), run_dir(spark, "price_aggregates_log"), "price_aggregates")
+    return framed.select("symbol", "windowStart", "windowEnd", "day", "value")
+
+
+def alerts_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike alerts of the accumulated bars framed for the alerts log and published unkeyed."""
+    from tickbars.operators import topics
+    from tickbars.session import run_dir
+    from tickbars.sources.tables import schema_id
+    from tickbars.sources.topics import write_topic
+
+    value_id = schema_id(_registry(spark, data_dir), "alerts-value")
+    framed = topics.encode_alerts(changes.spike_alerts(_bar_archive(spark, data_dir)), value_id)
+    write_topic(framed.select("value"), run_dir(spark, "alerts_log"), "alerts")
+    return framed.select("symbol", "windowStart", "value")
