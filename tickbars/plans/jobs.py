@@ -304,3 +304,52 @@ def land_trades(
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DECODE_REJECTS).parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Feed ingest
+# ---------------------------------------------------------------------------
+
+
+def ingest_feed(
+    spark: SparkSession,
+    frames: DataFrame,
+    registry: DataFrame,
+    out: str | None = None,
+) -> DataFrame:
+    """Turn feed messages into trades on the trades log; set bad messages and elements aside.
+
+    Under ``out``: ``trades_log`` receives each accepted element keyed by its
+    symbol, key and value framed with the registered ``trades-key`` and
+    ``trades-value`` (version 1) ids; ``rejects`` receives frame_id,
+    position and reasons of rejected messages and elements; ``trades`` keeps
+    the accepted trades, which are returned.
+    """
+    from pyspark import StorageLevel
+
+    from tickbars.operators.feed import classify, elements
+    from tickbars.operators.topics import encode_trades
+    from tickbars.sources.tables import schema_id
+    from tickbars.sources.topics import write_topic
+
+    out = out or run_dir(spark, "feed_ingest")
+    key_id, value_id = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
+    c = classify(frames)
+    el = elements(c).persist(StorageLevel.DISK_ONLY)
+    try:
+        accepted = el.where(F.size("reasons") == 0).select(
+            "frame_id", "position", "symbol", "price", "volume", "timestamp"
+        )
+        accepted.write.parquet(f"{out}/trades")
+        write_topic(encode_trades(accepted, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades")
+        whole = c.where(F.col("message_reason").isNotNull()).select(
+            "frame_id", F.lit(None).cast("int").alias("position"), F.array("message_reason").alias("reasons")
+        )
+        bad = el.where(F.size("reasons") > 0).select("frame_id", "position", "reasons")
+        whole.unionByName(bad).write.parquet(f"{out}/rejects")
+    finally:
+        el.unpersist()
+    return spark.read.schema(FEED_TRADES).parquet(f"{out}/trades")
+
+
+FEED_TRADES = "frame_id bigint, position int, symbol string, price double, volume double, timestamp bigint"

@@ -612,3 +612,61 @@ def alerts_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     framed = topics.encode_alerts(changes.spike_alerts(_bar_archive(spark, data_dir)), value_id)
     write_topic(framed.select("value"), run_dir(spark, "alerts_log"), "alerts")
     return framed.select("symbol", "windowStart", "value")
+
+
+# ---------------------------------------------------------------------------
+# Raw feed messages
+# ---------------------------------------------------------------------------
+
+
+def _frames(spark, data_dir):
+    return read_table(spark, data_dir, "feed_frames")
+
+
+def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every received message classified as trade, ping, other or malformed, with its array size."""
+    from tickbars.operators import feed
+
+    return feed.parse_summary(_frames(spark, data_dir))
+
+
+def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed quarantine: rejected messages and trade elements with their reasons."""
+    from tickbars.operators import feed
+
+    return feed.feed_rejects(_frames(spark, data_dir))
+
+
+def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages turned into trades published to the trades log, with a quarantine."""
+    from tickbars.plans import jobs
+
+    return jobs.ingest_feed(spark, _frames(spark, data_dir), _registry(spark, data_dir))
+
+
+def feed_window_bars(spark: SparkSession, data_dir: str, window_seconds: int = 30) -> DataFrame:
+    """30-second event-time bars of the trades accepted from the raw feed."""
+    from tickbars.operators import feed
+
+    return bars_ops.aggregate_bars(feed.accepted_trades(_frames(spark, data_dir)), window_seconds)
+
+
+def feed_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag from exchange time to receipt of accepted trades, per symbol and hour."""
+    from tickbars.operators import feed
+
+    return feed.lag_profile(_frames(spark, data_dir))
+
+
+def feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade messages received more than once under different receive ids."""
+    from tickbars.operators import feed
+
+    return feed.replays(_frames(spark, data_dir))
+
+
+def feed_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed connection: span, messages by kind, rejects and trades."""
+    from tickbars.operators import feed
+
+    return feed.session_summary(_frames(spark, data_dir))
