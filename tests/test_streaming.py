@@ -77,3 +77,42 @@ def test_late_drops_side_output(spark, scratch):
     sbars.run_to_end(sbars.start_late_drops(spark, src, out, cp))
     got = sorted((r.topic_offset, r.watermark) for r in sbars.read_late_drops(spark, out).collect())
     assert got == [(1, 40_000), (2, 40_000)]
+
+
+def test_whole_table_streams_equal_batch_jobs(spark, sf_small):
+    from tickbars.plans import queries as q
+
+    def rows(df, cols):
+        return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
+
+    cols = ["partition", "offset", "symbol", "timestamp", "venue", "schema_id", "arrival_time", "day"]
+    assert rows(q.stream_decode_topic(spark, sf_small), cols) == rows(q.trade_landing_job(spark, sf_small), cols)
+    cols = ["frame_id", "position", "symbol", "price", "volume", "timestamp"]
+    assert rows(q.stream_feed_ingest(spark, sf_small), cols) == rows(q.feed_ingest_job(spark, sf_small), cols)
+    cols = ["symbol", "windowStart", "prevAvgPrice", "currAvgPrice", "changePercent"]
+    assert rows(q.stream_spike_alerts(spark, sf_small), cols) == rows(q.spike_alerts(spark, sf_small), cols)
+    raw = q.trades_stream_source(spark, sf_small)
+    assert raw.count() == spark.read.parquet(f"{sf_small}/topic_records.parquet").count()
+
+
+def test_trade_stream_job_alerts_match_batch(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from tickbars.operators.changes import is_alert, with_changes
+    from tickbars.operators.topics import dedup_records, decode_values, with_record_time
+    from tickbars.operators.bars import aggregate_bars
+    from tickbars.functions.numeric import is_finite
+    from tickbars.functions.timecols import ts_millis
+    from tickbars.plans import queries as q
+
+    got = sorted(tuple(r) for r in q.trade_stream_job(spark, sf_small).collect())
+    recs = spark.read.parquet(f"{sf_small}/topic_records.parquet")
+    d = decode_values(dedup_records(with_record_time(recs)), q._trade_writers(spark, sf_small))
+    d = d.where(F.col("body_ok") & is_finite("price") & is_finite("volume")).withColumn("clock", ts_millis("timestamp_record"))
+    top = d.agg(F.max("clock")).first()[0]
+    bars = aggregate_bars(d, 30, "clock").where(F.col("bucketStart") + 30000 <= top)
+    alerts = with_changes(bars, ["bucketStart"]).where(is_alert(2.0)).select(
+        "symbol", "bucketStart", "windowStart", "prevAvgPrice", F.col("avgPrice").alias("currAvgPrice"), "changePercent"
+    )
+    want = sorted(tuple(r) for r in alerts.collect())
+    assert got == want and len(want) > 0

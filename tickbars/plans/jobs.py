@@ -272,6 +272,20 @@ LANDED_TRADES = (
 DECODE_REJECTS = "partition int, offset bigint, reason string, schema_id int, timestamp timestamp"
 
 
+def land_batch(records: DataFrame, writers, trades_out: str, rejects_out: str) -> None:
+    """Decode one batch of log records and append what is new to the trade and reject tables."""
+    from pyspark import StorageLevel
+
+    from tickbars.operators.topics import decode_rejects, decoded_trades, landed_trades
+
+    decoded = decoded_trades(records, writers).persist(StorageLevel.DISK_ONLY)
+    try:
+        append_new(landed_trades(decoded), trades_out, ["partition", "offset"], "day")
+        append_new(decode_rejects(decoded), rejects_out, ["partition", "offset"])
+    finally:
+        decoded.unpersist()
+
+
 def land_trades(
     spark: SparkSession,
     records: DataFrame,
@@ -284,21 +298,13 @@ def land_trades(
     Records already landed (by ``partition, offset``) are not added again, so
     a rerun over the same log adds no rows.  Returns the landed table.
     """
-    from pyspark import StorageLevel
-
-    from tickbars.operators.topics import decode_rejects, decoded_trades, landed_trades, writer_schemas
+    from tickbars.operators.topics import writer_schemas
     from tickbars.sources.tables import schema_ids
 
     base = run_dir(spark, "trade_landing") if not (trades_out and rejects_out) else None
     trades_out = trades_out or f"{base}/trades"
     rejects_out = rejects_out or f"{base}/rejects"
-    writers = writer_schemas(schema_ids(registry, "trades-value"))
-    decoded = decoded_trades(records, writers).persist(StorageLevel.DISK_ONLY)
-    try:
-        append_new(landed_trades(decoded), trades_out, ["partition", "offset"], "day")
-        append_new(decode_rejects(decoded), rejects_out, ["partition", "offset"])
-    finally:
-        decoded.unpersist()
+    land_batch(records, writer_schemas(schema_ids(registry, "trades-value")), trades_out, rejects_out)
     return spark.read.schema(LANDED_TRADES).parquet(trades_out)
 
 

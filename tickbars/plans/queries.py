@@ -670,3 +670,96 @@ def feed_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickbars.operators import feed
 
     return feed.session_summary(_frames(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs over whole tables read as streams
+# ---------------------------------------------------------------------------
+
+
+def _path(data_dir, name):
+    from tickbars.sources.tables import table_path
+
+    return table_path(data_dir, name)
+
+
+def trades_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived trades log read as a stream from the earliest record, keys dropped."""
+    from tickbars.session import run_dir
+    from tickbars.streaming.topics import RAW_RECORDS, start_raw_records
+
+    base = run_dir(spark, "trades_stream_source")
+    start_raw_records(spark, _path(data_dir, "topic_records"), f"{base}/out", f"{base}/cp").awaitTermination()
+    return spark.read.schema(RAW_RECORDS).parquet(f"{base}/out")
+
+
+def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-second arrival-clock bars emitted by a stream over the trade archive as windows close."""
+    from tickbars.session import run_dir
+    from tickbars.streaming import bars as sbars
+
+    base = run_dir(spark, "stream_bars")
+    sbars.run_to_end(sbars.start_bars(spark, _path(data_dir, "trade_archive"), f"{base}/bars", f"{base}/cp"))
+    return sbars.read_bars_table(spark, f"{base}/bars")
+
+
+def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike alerts of the bar archive read as a stream, with per-symbol state."""
+    from tickbars.schemas import BAR_ARCHIVE
+    from tickbars.session import run_dir
+    from tickbars.streaming.alerts import ALERTS, start_spike_alerts
+
+    base = run_dir(spark, "stream_spike_alerts")
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BAR_ARCHIVE.fields)
+    start_spike_alerts(spark, _path(data_dir, "bar_archive"), f"{base}/alerts", f"{base}/cp", ddl).awaitTermination()
+    return spark.read.schema(ALERTS).parquet(f"{base}/alerts")
+
+
+def stream_decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades log landed continuously: decoded trades by day, failures quarantined."""
+    from tickbars.plans.jobs import LANDED_TRADES
+    from tickbars.session import run_dir
+    from tickbars.streaming.topics import start_landing
+
+    base = run_dir(spark, "stream_decode_topic")
+    writers = _trade_writers(spark, data_dir)
+    start_landing(
+        spark, _path(data_dir, "topic_records"), writers, f"{base}/trades", f"{base}/rejects", f"{base}/cp"
+    ).awaitTermination()
+    return spark.read.schema(LANDED_TRADES).parquet(f"{base}/trades")
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages ingested continuously into the trades log, each frame once."""
+    from tickbars.plans.jobs import FEED_TRADES
+    from tickbars.session import run_dir
+    from tickbars.sources.tables import schema_id
+    from tickbars.streaming.topics import start_feed_ingest
+
+    base = run_dir(spark, "stream_feed_ingest")
+    registry = _registry(spark, data_dir)
+    key_id, value_id = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
+    start_feed_ingest(spark, _path(data_dir, "feed_frames"), key_id, value_id, f"{base}/out", f"{base}/cp").awaitTermination()
+    return spark.read.schema(FEED_TRADES).parquet(f"{base}/out/trades")
+
+
+def trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job: log stream to arrival-clock bars and 2% spike alerts, all checkpointed."""
+    from tickbars.session import run_dir
+    from tickbars.sources.tables import schema_id
+    from tickbars.streaming.alerts import KEYED_ALERTS
+    from tickbars.streaming.topics import start_trade_stream
+
+    base = run_dir(spark, "trade_stream_job")
+    registry = _registry(spark, data_dir)
+    queries = start_trade_stream(
+        spark,
+        _path(data_dir, "topic_records"),
+        _trade_writers(spark, data_dir),
+        schema_id(registry, "price_aggregates-value"),
+        schema_id(registry, "alerts-value"),
+        base,
+    )
+    for query in queries:
+        query.awaitTermination()
+    return spark.read.schema(KEYED_ALERTS).parquet(f"{base}/alerts")

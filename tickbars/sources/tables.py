@@ -54,3 +54,22 @@ def schema_id(registry: DataFrame, subject: str, version: int = 1) -> int:
         if ver == version:
             return sid
     raise KeyError(f"{subject} version {version} is not registered")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file (on any Hadoop-compatible file system)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.isFile(jpath)
+
+
+def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
+    """``reader.parquet(path)`` for a stream, also when ``path`` is one archived file.
+
+    The file source watches folders; a single file is read by watching its
+    folder with a file-name filter.
+    """
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
+    return reader.parquet(path)

@@ -91,13 +91,12 @@ def read_topic_stream(
         reader = spark.readStream.format("kafka").options(**(options or {}))
         stream = reader.load()
     else:
+        from tickbars.sources.tables import stream_parquet
+
         reader = spark.readStream.schema(TOPIC_RECORDS)
-        if path.endswith(".parquet"):
-            # a single archived file: its folder anchors partition discovery
-            reader = reader.option("basePath", path.rsplit("/", 1)[0] or "/")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(path)
+        stream = stream_parquet(spark, reader, path)
     if start_offsets:
         cond = F.lit(True)
         for part, first in start_offsets.items():

@@ -104,10 +104,10 @@ def start_spike_alerts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream a bars table (Parquet files) into an alerts table."""
-    reader = spark.readStream.schema(bars_schema)
-    if bars_source.endswith(".parquet"):
-        reader = reader.option("basePath", bars_source.rsplit("/", 1)[0] or "/")
-    alerts = stream_spike_alerts(reader.parquet(bars_source), threshold_pct, order, out_schema)
+    from tickbars.sources.tables import stream_parquet
+
+    bars = stream_parquet(spark, spark.readStream.schema(bars_schema), bars_source)
+    alerts = stream_spike_alerts(bars, threshold_pct, order, out_schema)
     writer = (
         alerts.writeStream.format("parquet")
         .outputMode("append")

@@ -28,12 +28,12 @@ BARS = (
 
 def read_trades_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed trades landing as Parquet files under ``path`` (or one archived file), as a stream."""
+    from tickbars.sources.tables import stream_parquet
+
     reader = spark.readStream.schema(TRADE_ARCHIVE)
-    if path.endswith(".parquet"):
-        reader = reader.option("basePath", path.rsplit("/", 1)[0] or "/")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return stream_parquet(spark, reader, path)
 
 
 def stream_bars(
