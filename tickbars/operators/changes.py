@@ -66,17 +66,15 @@ def spike_alerts(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> D
 def alert_episodes(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Maximal runs of consecutive alerting bars of a symbol; one calm bar ends a run.
 
-    A run starts at an alert whose preceding bar did not alert.  Each alert
-    is tagged with the order key of its run's first bar (the last start at or
-    before it), and runs are then ordinary groups, aggregated with partial
-    aggregation however long they are.
+    A symbol's first bar never alerts, so every run follows a calm bar, and
+    the order key of the last calm bar at or before an alert names its run.
+    Runs are then ordinary groups, aggregated with partial aggregation
+    however long they are.
     """
     order = list(BAR_ORDER)
     d = with_changes(clean_bars(bars), order).withColumn("_alert", is_alert(threshold_pct))
-    d = previous_value(d, ["symbol"], order, "_alert", _day_split(order[0]), "_prevAlert")
-    start = F.col("_alert") & ~F.coalesce(F.col("_prevAlert"), F.lit(False))
-    d = d.withColumn("_start", F.when(start, F.struct(*order)))
-    d = last_non_null(d, ["symbol"], order, "_start", _day_split(order[0]), "_episode")
+    d = d.withColumn("_calm", F.when(~F.col("_alert"), F.struct(*order)))
+    d = last_non_null(d, ["symbol"], order, "_calm", _day_split(order[0]), "_episode")
     key = F.struct(*order)
     return (
         d.where("_alert")

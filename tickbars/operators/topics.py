@@ -40,6 +40,17 @@ def writer_schemas(schemas: dict[int, tuple[int, str]]) -> dict[int, list[tuple[
     return {sid: avro.record_fields(text) for sid, (_, text) in schemas.items()}
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition on ``keys`` into the session's shuffle partition count.
+
+    Used before CPU-heavy per-record work (decoding, encoding, JSON parsing):
+    the byte size of such input says little about its cost, so the
+    partition count is fixed rather than coalesced by size.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def decode_values(
     records: DataFrame,
     writers: dict[int, list[tuple[str, str, object]]],
@@ -47,50 +58,70 @@ def decode_values(
 ) -> DataFrame:
     """Decode framed values under their writer schemas into the reader's fields.
 
-    Adds ``schema_id`` (header id, null when the header is bad),
-    ``known`` (the id is one of ``writers``), ``body_ok`` (the body is exactly
-    one record of that schema) and one column per reader field.
+    Adds ``schema_id`` (header id, null when the header is bad), ``known``
+    (the id is one of ``writers``), ``body_ok`` (the body is exactly one
+    record of that schema), one column per reader field (null unless
+    ``body_ok``) and ``reason``, the first failed check of a trade (null when
+    valid).  Everything comes from one struct expression, so a predicate
+    pushed below it carries a single copy of the decoding.
     """
     d = records.withColumn("_sid", avro.header_schema_id("value"))
-    d = d.withColumn("schema_id", F.col("_sid").try_cast("int"))
-    ok_cols = {}
-    for sid, fields in writers.items():
-        prefix = f"_w{sid}_"
-        named = [(f"{prefix}{name}", typ) for name, typ, _ in fields]
-        d, ok = avro.decode_body(d, "value", named, prefix=prefix, where=F.col("_sid") == F.lit(sid))
-        ok_cols[sid] = ok
-    known = F.col("_sid").isin(list(writers)) if writers else F.lit(False)
-    body_ok = F.lit(False)
-    for sid, ok in ok_cols.items():
-        body_ok = F.when(F.col("_sid") == F.lit(sid), F.col(ok)).otherwise(body_ok)
-    d = d.withColumn("known", F.coalesce(known, F.lit(False))).withColumn("body_ok", body_ok)
+    structs = [f"'w{sid}', {avro.decode_struct_sql('value', [(n, t) for n, t, _ in fields], 6, f'_sid = {sid}')}"
+               for sid, fields in writers.items()]
+    end = "octet_length(value) + 1"
+    oks = {sid: f"(lv_x.w{sid}.ok AND lv_x.w{sid}.pos = {end})" for sid in writers}
+    body_ok = "CASE " + " ".join(f"WHEN _sid = {sid} THEN {ok}" for sid, ok in oks.items()) + " ELSE false END" \
+        if writers else "false"
+    items = [f"'body_ok', coalesce({body_ok}, false)"]
+    spark_types = {"string": "string", "double": "double", "long": "bigint"}
     for name, typ, default in reader:
-        value = F.lit(None)
+        branches = []
         for sid, fields in writers.items():
             names = [f[0] for f in fields]
-            src = F.col(f"_w{sid}_{name}") if name in names else F.lit(default)
-            value = F.when(F.col("_sid") == F.lit(sid), src).otherwise(value)
-        spark_type = {"string": "string", "double": "double", "long": "bigint"}[typ]
-        d = d.withColumn(name, F.when(F.col("body_ok"), value).cast(spark_type))
-    temps = [c for c in d.columns if c.startswith("_w") or c == "_sid"]
-    return d.drop(*temps)
+            src = f"lv_x.w{sid}.f{names.index(name)}" if name in names else _sql_literal(default)
+            branches.append(f"WHEN _sid = {sid} AND {oks[sid]} THEN {src}")
+        expr = "CASE " + " ".join(branches) + " END" if branches else "NULL"
+        items.append(f"'{name}', cast({expr} as {spark_types[typ]})")
+    combined = f"transform(array(named_struct({', '.join(structs)})), lv_x -> named_struct({', '.join(items)}))[0]" \
+        if writers else f"named_struct({', '.join(items)})"
+    known = f"_sid IN ({', '.join(str(x) for x in writers)})" if writers else "false"
+    finite = "NOT isnan(lv_y.{c}) AND abs(lv_y.{c}) != double('Infinity')"
+    reason = (
+        "CASE WHEN value IS NULL THEN 'null_value' "
+        "WHEN NOT coalesce(octet_length(value) >= 5 AND substring(value, 1, 1) = X'00', false) THEN 'bad_magic' "
+        f"WHEN NOT coalesce({known}, false) THEN 'unknown_schema' "
+        "WHEN NOT lv_y.body_ok THEN 'bad_body' "
+        f"WHEN NOT ({finite.format(c='price')} AND {finite.format(c='volume')}) THEN 'non_finite' END"
+    )
+    fields_out = ", ".join(f"'{n}', lv_y.{n}" for n in ["body_ok", *[r[0] for r in reader]])
+    whole = f"transform(array({combined}), lv_y -> named_struct({fields_out}, 'reason', {reason}))[0]"
+    d = d.withColumn("_dec", F.expr(whole))
+    d = (
+        d.withColumn("schema_id", F.col("_sid").try_cast("int"))
+        .withColumn("known", F.coalesce(F.expr(known), F.lit(False)))
+        .withColumn("body_ok", F.col("_dec.body_ok"))
+    )
+    for name, _, _ in reader:
+        d = d.withColumn(name, F.col(f"_dec.{name}"))
+    return d.withColumn("reason", F.col("_dec.reason")).drop("_dec", "_sid")
+
+
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
 
 
 def decode_reason():
-    """First failed check of a decoded record, null when it is a valid trade."""
-    return (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~avro.header_ok("value"), F.lit("bad_magic"))
-        .when(~F.col("known"), F.lit("unknown_schema"))
-        .when(~F.col("body_ok"), F.lit("bad_body"))
-        .when(~(is_finite("price") & is_finite("volume")), F.lit("non_finite"))
-    )
+    """First failed check of a decoded record (see :func:`decode_values`)."""
+    return F.col("reason")
 
 
 def decoded_trades(records: DataFrame, writers) -> DataFrame:
     """Distinct records decoded, with ``reason`` (null for valid trades)."""
-    d = decode_values(dedup_records(with_record_time(records)), writers)
-    return d.withColumn("reason", decode_reason())
+    return decode_values(spread(dedup_records(with_record_time(records)), ["partition", "offset"]), writers)
 
 
 def landed_trades(decoded: DataFrame) -> DataFrame:
@@ -129,7 +160,7 @@ def with_record_time(records: DataFrame) -> DataFrame:
 
 def decode_versions(records: DataFrame, writers) -> DataFrame:
     """Records whose body parses under its writer schema, projected onto the reader schema."""
-    d = decode_values(dedup_records(with_record_time(records)), writers)
+    d = decode_values(spread(dedup_records(with_record_time(records)), ["partition", "offset"]), writers)
     return d.where("body_ok").select(
         "partition",
         "offset",
