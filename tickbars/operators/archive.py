@@ -63,7 +63,7 @@ def late_trades(trades: DataFrame, delay_ms: int = 10_000, window_seconds: int =
 
 def landing_offset_gaps(trades: DataFrame) -> DataFrame:
     """Missing offset ranges of each log partition between its least and greatest offset."""
-    offsets = trades.select("topic_partition", "topic_offset").distinct()
+    offsets = trades.select("topic_partition", "topic_offset")
     d = previous_value(
         offsets,
         ["topic_partition"],
@@ -71,6 +71,7 @@ def landing_offset_gaps(trades: DataFrame) -> DataFrame:
         "topic_offset",
         F.floor(F.col("topic_offset") / F.lit(OFFSET_BLOCK)),
         "_prev",
+        distinct=True,
     )
     return d.where(F.col("topic_offset") - F.col("_prev") > 1).select(
         "topic_partition",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.numeric import change_percent
 from tickbars.functions.timecols import MS_PER_DAY, utc_date
-from tickbars.operators.bars import clean_bars
+from tickbars.functions.numeric import is_finite
 from tickbars.operators.sequence import last_non_null, previous_value
 from tickbars.schemas import ALERT_COLUMNS, BAR_COLUMNS, BAR_ORDER
 
@@ -26,18 +26,26 @@ DEFAULT_THRESHOLD = 2.0
 DEFAULT_SWEEP = (0.5, 1.0, 2.0, 5.0, 10.0)
 
 
+def finite_bars(bars: DataFrame) -> DataFrame:
+    """Bars whose average is a finite number (duplicates are removed by the scan)."""
+    return bars.where(is_finite("avgPrice"))
+
+
 def _day_split(col: str):
     return F.floor(F.col(col) / F.lit(MS_PER_DAY))
 
 
-def with_changes(bars: DataFrame, order: Sequence[str] = tuple(BAR_ORDER)) -> DataFrame:
-    """Add ``prevAvgPrice`` and ``changePercent`` to bars already cleaned.
+def with_changes(bars: DataFrame, order: Sequence[str] = tuple(BAR_ORDER), distinct: bool = False) -> DataFrame:
+    """Add ``prevAvgPrice`` and ``changePercent`` to bars with finite averages.
 
     ``order`` starts with the column the days split on (``windowStart`` for
     accumulated bars, ``bucketStart`` for freshly built ones), so each symbol
-    is scanned one day per task and only day summaries cross days.
+    is scanned one day per task and only day summaries cross days.  With
+    ``distinct``, exact duplicate bars are dropped in the same shuffle.
     """
-    d = previous_value(bars, ["symbol"], list(order), "avgPrice", _day_split(order[0]), "prevAvgPrice")
+    d = previous_value(
+        bars, ["symbol"], list(order), "avgPrice", _day_split(order[0]), "prevAvgPrice", distinct=distinct
+    )
     return d.withColumn("changePercent", change_percent("avgPrice", "prevAvgPrice"))
 
 
@@ -48,7 +56,7 @@ def is_alert(threshold_pct: float):
 
 def bar_price_change(bars: DataFrame) -> DataFrame:
     """Every distinct accumulated bar with a finite average, its previous average and change."""
-    return with_changes(clean_bars(bars)).select(*BAR_COLUMNS, "prevAvgPrice", "changePercent")
+    return with_changes(finite_bars(bars), distinct=True).select(*BAR_COLUMNS, "prevAvgPrice", "changePercent")
 
 
 def alerts_from_changes(changes: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -60,7 +68,7 @@ def alerts_from_changes(changes: DataFrame, threshold_pct: float = DEFAULT_THRES
 
 def spike_alerts(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Alerts of accumulated bars."""
-    return alerts_from_changes(with_changes(clean_bars(bars)), threshold_pct).select(*ALERT_COLUMNS)
+    return alerts_from_changes(with_changes(finite_bars(bars), distinct=True), threshold_pct).select(*ALERT_COLUMNS)
 
 
 def alert_episodes(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -72,7 +80,7 @@ def alert_episodes(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) ->
     however long they are.
     """
     order = list(BAR_ORDER)
-    d = with_changes(clean_bars(bars), order).withColumn("_alert", is_alert(threshold_pct))
+    d = with_changes(finite_bars(bars), order, distinct=True).withColumn("_alert", is_alert(threshold_pct))
     d = d.withColumn("_calm", F.when(~F.col("_alert"), F.struct(*order)))
     d = last_non_null(d, ["symbol"], order, "_calm", _day_split(order[0]), "_episode")
     key = F.struct(*order)
@@ -93,7 +101,7 @@ def alert_episodes(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) ->
 
 def alerts_daily_counts(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per UTC day of ``windowStart`` and symbol: bars, alerts and the largest change."""
-    d = with_changes(clean_bars(bars))
+    d = with_changes(finite_bars(bars), distinct=True)
     return d.groupBy(utc_date("windowStart").alias("day"), "symbol").agg(
         F.count(F.lit(1)).alias("bars"),
         F.count_if(is_alert(threshold_pct)).alias("alerts"),
@@ -108,7 +116,7 @@ def spike_threshold_sweep(bars: DataFrame, thresholds: Sequence[float] = DEFAULT
     and the per-symbol row is then unpivoted into one row per threshold.
     """
     ts = [float(t) for t in thresholds]
-    d = with_changes(clean_bars(bars))
+    d = with_changes(finite_bars(bars), distinct=True)
     wide = d.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bars"),
         *[F.count_if(is_alert(t)).alias(f"a{i}") for i, t in enumerate(ts)],
@@ -127,8 +135,7 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
     Ties go to the earliest gap.
     """
     order = ["windowStart", "windowEnd"]
-    d = bars.dropDuplicates()
-    d = previous_value(d, ["symbol"], order, "windowEnd", _day_split("windowStart"), "_prevEnd")
+    d = previous_value(bars, ["symbol"], order, "windowEnd", _day_split("windowStart"), "_prevEnd", distinct=True)
     d = d.withColumn("_gap", F.col("windowStart") - F.col("_prevEnd"))
     rank = F.struct(F.col("_gap"), -F.col("windowStart"), -F.col("windowEnd"))
     return (

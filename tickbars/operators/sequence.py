@@ -33,19 +33,24 @@ def previous_value(
     value,
     split: Column,
     out: str,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the preceding row of the same key in ``order``.
 
     The first row of a key gets null, however far back or on whichever split
     its predecessor lies.  ``split`` must be non-decreasing along ``order``
-    within a key.  ``value`` must not be null.
+    within a key.  ``value`` must not be null.  With ``distinct``, exact
+    duplicate rows are removed first, inside the same partitioning (no
+    extra shuffle).
     """
     val = F.col(value) if isinstance(value, str) else value
     order_cols = _cols(order)
     w = Window.partitionBy(*keys, _SPLIT).orderBy(*order_cols)
+    base = df.withColumn(_SPLIT, split)
+    if distinct:
+        base = base.repartition(*keys, _SPLIT).dropDuplicates()
     d = (
-        df.withColumn(_SPLIT, split)
-        .withColumn(out, F.lag(val).over(w))
+        base.withColumn(out, F.lag(val).over(w))
         .withColumn(_FIRST, F.row_number().over(w) == 1)
     )
     last = d.groupBy(*keys, _SPLIT).agg(F.max_by(val, F.struct(*order_cols)).alias(_LAST))
