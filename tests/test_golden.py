@@ -88,3 +88,11 @@ def test_hot_symbol_spans_days(spark):
     got = with_changes(aggregate_bars(trades, 30), ["bucketStart"]).orderBy("bucketStart").collect()
     assert got[0].prevAvgPrice is None
     assert [r.prevAvgPrice for r in got[1:]] == [r.avgPrice for r in got[:-1]]
+
+
+def test_as_trades_projects_and_casts(spark):
+    from tickbars.operators.trades import as_trades
+
+    df = spark.createDataFrame([("A", "1.5", 2, 7, "x")], "s string, p string, volume int, t int, other string")
+    row = as_trades(df, {"symbol": "s", "price": "p", "timestamp": "t"}).first()
+    assert tuple(row) == ("A", 1.5, 2.0, 7) and row.__fields__ == ["symbol", "price", "volume", "timestamp"]

@@ -46,14 +46,18 @@ def _zigzag_sql(n: str) -> str:
 
 
 def _varint_sql(z: str) -> str:
-    """Binary varint of the unsigned 64-bit value ``z``."""
-    count = f"(1 + size(filter(sequence(1, 9), lv_j -> shiftrightunsigned({z}, lv_j * 7) != 0)))"
-    group = f"(shiftrightunsigned({z}, lv_k * 7) & 127)"
-    byte = f"({group} | if(lv_k < {count} - 1, 128, 0))"
-    return (
-        f"unhex(array_join(transform(sequence(0, {count} - 1), "
-        f"lv_k -> lpad(hex({byte}), 2, '0')), ''))"
-    )
+    """Binary varint of the unsigned 64-bit value ``z``.
+
+    Plain arithmetic per 7-bit group (no lambda functions), so the expression
+    compiles with whole-stage code generation.
+    """
+    groups = []
+    for k in range(10):
+        rest = f"shiftrightunsigned({z}, {7 * k})"
+        more = f"shiftrightunsigned({z}, {7 * (k + 1)}) != 0" if k < 9 else "false"
+        byte = f"lpad(hex(({rest} & 127) | if({more}, 128, 0)), 2, '0')"
+        groups.append(byte if k == 0 else f"if({rest} != 0, {byte}, null)")
+    return f"unhex(concat_ws('', {', '.join(groups)}))"
 
 
 def long_sql(n: str) -> str:

@@ -77,3 +77,18 @@ def symbol_day_activity(trades: DataFrame) -> DataFrame:
             F.sum(F.col("price") * F.col("volume")).alias("notional"),
         )
     )
+
+
+TRADE_TYPES = {"symbol": "string", "price": "double", "volume": "double", "timestamp": "bigint"}
+
+
+def as_trades(records: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Project generic records onto the four typed trade columns.
+
+    ``columns`` maps a trade column to the source column holding it (by
+    default the same name); values are cast to the trade types.
+    """
+    columns = columns or {}
+    return records.select(
+        *[F.col(columns.get(name, name)).cast(typ).alias(name) for name, typ in TRADE_TYPES.items()]
+    )
