@@ -10,27 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.numeric import move_percent
-from tickbars.operators.bars import clean_bars
+from tickbars.functions.numeric import is_finite, move_percent
 from tickbars.schemas import REPORT_COLUMNS
 
 OPEN_CLOSE_ORDER = ["windowStart", "windowEnd", "avgPrice"]
 
 
+def daily_clean_bars(bars: DataFrame) -> DataFrame:
+    """Finite-average bars, duplicates once, partitioned by ``(day, symbol)``.
+
+    Removing duplicates inside the partitioning the daily aggregation needs
+    costs no second shuffle; a symbol-day holds a bounded number of bars
+    (one per window of the day), so the partitioning stays even.
+    """
+    return bars.where(is_finite("avgPrice")).repartition("day", "symbol").dropDuplicates()
+
+
 def _weighted_avg():
     return F.sum(F.col("avgPrice") * F.col("tradeCount")) / F.sum("tradeCount")
 
 
 def daily_volatility(bars: DataFrame) -> DataFrame:
     """Sample standard deviation of bar averages per ``(day, symbol)``; null for one bar."""
-    return clean_bars(bars).groupBy("day", "symbol").agg(
+    return daily_clean_bars(bars).groupBy("day", "symbol").agg(
         F.count(F.lit(1)).alias("bars"), F.stddev_samp("avgPrice").alias("volatility")
     )
 
 
 def daily_price_stats(bars: DataFrame) -> DataFrame:
     """Lowest, highest and trade-weighted average price, trades and volume per ``(day, symbol)``."""
-    return clean_bars(bars).groupBy("day", "symbol").agg(
+    return daily_clean_bars(bars).groupBy("day", "symbol").agg(
         F.min("minPrice").alias("minPrice"),
         F.max("maxPrice").alias("maxPrice"),
         _weighted_avg().alias("avgPrice"),
@@ -65,7 +74,7 @@ def report_from_bars(bars: DataFrame, order=OPEN_CLOSE_ORDER) -> DataFrame:
 
 def daily_report(bars: DataFrame) -> DataFrame:
     """One summary row per ``(day, symbol)`` of accumulated bars."""
-    return report_from_bars(clean_bars(bars))
+    return report_from_bars(daily_clean_bars(bars))
 
 
 def top_movers(bars: DataFrame, n: int = 3) -> DataFrame:
@@ -75,7 +84,7 @@ def top_movers(bars: DataFrame, n: int = 3) -> DataFrame:
     (a window group limit) instead of ranking every symbol.
     """
     key = F.struct(*OPEN_CLOSE_ORDER)
-    daily = clean_bars(bars).groupBy("day", "symbol").agg(
+    daily = daily_clean_bars(bars).groupBy("day", "symbol").agg(
         F.min_by("avgPrice", key).alias("openPrice"), F.max_by("avgPrice", key).alias("closePrice")
     )
     return (
