@@ -763,3 +763,29 @@ def trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for query in queries:
         query.awaitTermination()
     return spark.read.schema(KEYED_ALERTS).parquet(f"{base}/alerts")
+
+
+# ---------------------------------------------------------------------------
+# Models of bar behaviour
+# ---------------------------------------------------------------------------
+
+
+def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars scored by how unusual their return is for the symbol, beside the fixed 2% rule."""
+    from tickbars.operators import models
+
+    return models.price_anomaly_scores(_bar_archive(spark, data_dir))
+
+
+def spike_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic-regression forecasts of next-bar alerts on the held-out last day, with its AUC."""
+    from tickbars.operators import models
+
+    return models.spike_forecast(_bar_archive(spark, data_dir))
+
+
+def symbol_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols clustered by the co-movement of their hourly returns."""
+    from tickbars.operators import models
+
+    return models.return_clusters(_bar_archive(spark, data_dir))
