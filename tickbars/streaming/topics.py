@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.functions.timecols import ts_millis
-from tickbars.operators.bars import BAR_OUT, bar_measures
-from tickbars.operators.topics import RECORD_KEY, decode_values, encode_alerts, encode_bars, with_record_time
+from tickbars.operators.topics import encode_alerts, encode_bars
 from tickbars.plans.jobs import append_new, land_batch
 from tickbars.sources.topics import read_topic_stream, write_topic
 from tickbars.streaming.alerts import KEYED_ALERTS, stream_spike_alerts
@@ -118,30 +116,6 @@ STREAM_BARS = (
 )
 
 
-def log_bars(records: DataFrame, writers, window_seconds: int = 30, delay: str = "0 seconds") -> DataFrame:
-    """Bars of decoded log records, windowed on the record time (the arrival clock).
-
-    Each ``(topic, partition, offset)`` counts once (a producer retry, at a
-    new offset, counts again); undecodable or non-finite records are left
-    out.  ``windowStart`` / ``windowEnd`` are trade timestamps of the bodies.
-    """
-    from tickbars.functions.numeric import is_finite
-
-    r = (
-        with_record_time(records)
-        .withColumn("_clock", F.timestamp_millis(ts_millis("timestamp_record")))
-        .withWatermark("_clock", delay)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-    )
-    d = decode_values(r, writers).where(F.col("body_ok") & is_finite("price") & is_finite("volume"))
-    return (
-        d.groupBy("symbol", F.window("_clock", f"{int(window_seconds)} seconds").alias("_w"))
-        .agg(*bar_measures())
-        .withColumn("bucketStart", F.unix_millis(F.col("_w.start")))
-        .select(*BAR_OUT)
-    )
-
-
 def start_trade_stream(
     spark: SparkSession,
     source: str,
@@ -156,52 +130,62 @@ def start_trade_stream(
 ) -> list[StreamingQuery]:
     """Start the live job; returns its three queries.
 
-    1. log records -> decoded trades -> bars on the arrival clock, appended
-       to ``out/bars`` and published unkeyed to ``out/price_aggregates``;
-    2. log records -> undecodable records into ``out/rejects``;
+    1. log records -> decoded once: valid trades into ``out/trades``
+       (partitioned by day), undecodable records into ``out/rejects``;
+    2. ``out/trades`` as a stream -> bars on the arrival clock (the record
+       time), appended to ``out/bars`` and published unkeyed to
+       ``out/price_aggregates``;
     3. ``out/bars`` as a stream -> spike alerts with per-symbol state,
        appended to ``out/alerts`` and published unkeyed to ``out/alerts_log``.
 
     Streaming queries cannot share a subplan, and Spark rejects a stateful
-    Python step after an append-mode aggregation in one query, so the bars
-    table links the two halves.  With ``available_now`` the first two run to
-    completion before the third starts.
+    Python step after an append-mode aggregation in one query, so stored
+    tables link the stages; each record is decoded once.  With
+    ``available_now`` each stage runs to completion before the next starts.
     """
+    from tickbars.plans.jobs import LANDED_TRADES
+    from tickbars.streaming.bars import stream_bars
+
     cp = f"{out}/_checkpoints"
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, writers, f"{out}/trades", f"{out}/rejects")
+
     def bars_batch(batch: DataFrame, batch_id: int) -> None:
         append_new(batch, f"{out}/bars", ["symbol", "bucketStart"])
         write_topic(encode_bars(batch, bars_id).select("value"), f"{out}/price_aggregates", "price_aggregates")
 
-    def rejects_batch(batch: DataFrame, batch_id: int) -> None:
-        from tickbars.operators.topics import decode_reason, dedup_records
-
-        d = decode_values(dedup_records(with_record_time(batch)), writers).withColumn("reason", decode_reason())
-        rejects = d.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-        append_new(rejects, f"{out}/rejects", ["partition", "offset"])
-
     def alerts_batch(batch: DataFrame, batch_id: int) -> None:
         append_new(batch, f"{out}/alerts", ["symbol", "bucketStart"])
         write_topic(encode_alerts(batch, alerts_id).select("value"), f"{out}/alerts_log", "alerts")
 
-    bars = log_bars(read_topic_stream(spark, source), writers, window_seconds, delay)
+    def ensure(path: str, ddl: str) -> None:
+        try:
+            spark.read.parquet(path)
+        except AnalysisException:
+            spark.createDataFrame([], ddl).write.parquet(path)
+
     q1 = _available_now(
-        bars.writeStream.outputMode("append").foreachBatch(bars_batch).option("checkpointLocation", f"{cp}/bars"),
+        read_topic_stream(spark, source).writeStream.foreachBatch(land).option("checkpointLocation", f"{cp}/land"),
         available_now,
     ).start()
+    if available_now:
+        q1.awaitTermination()
+    ensure(f"{out}/trades", LANDED_TRADES)
+    trades = (
+        spark.readStream.schema(LANDED_TRADES)
+        .parquet(f"{out}/trades")
+        .withColumnRenamed("partition", "topic_partition")
+        .withColumnRenamed("offset", "topic_offset")
+    )
+    bars = stream_bars(trades, window_seconds, "arrival_time", delay)
     q2 = _available_now(
-        read_topic_stream(spark, source).writeStream.foreachBatch(rejects_batch).option(
-            "checkpointLocation", f"{cp}/rejects"
-        ),
+        bars.writeStream.outputMode("append").foreachBatch(bars_batch).option("checkpointLocation", f"{cp}/bars"),
         available_now,
     ).start()
     if available_now:
-        q1.awaitTermination()
         q2.awaitTermination()
-    try:
-        spark.read.parquet(f"{out}/bars")
-    except AnalysisException:
-        spark.createDataFrame([], STREAM_BARS).write.parquet(f"{out}/bars")
+    ensure(f"{out}/bars", STREAM_BARS)
     bar_stream = spark.readStream.schema(STREAM_BARS).parquet(f"{out}/bars")
     alerts = stream_spike_alerts(bar_stream, threshold_pct, ["bucketStart"], KEYED_ALERTS)
     q3 = _available_now(
