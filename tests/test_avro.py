@@ -60,6 +60,7 @@ def py_encode(values, fields):
 
 
 def test_golden_trade_key_and_value(spark):
+    # a made-up trade; the expected bytes follow the Avro specification
     df = spark.createDataFrame([("BINANCE:BTCUSDT", 50000.0, 0.1, 1000000)], "symbol string, price double, volume double, timestamp bigint")
     row = df.select(avro.framed(1, TRADE).alias("v"), avro.framed_string(1, "symbol").alias("k")).first()
     assert bytes(row.k).hex() == "0000000001" + "1e42494e414e43453a42544355534454"
@@ -92,7 +93,7 @@ ODD_TRADES = [
 ]
 
 
-def test_round_trip_matches_reference_encoder(spark):
+def test_round_trip_matches_plain_encoder(spark):
     df = spark.createDataFrame(ODD_TRADES, "symbol string, price double, volume double, timestamp bigint")
     enc = df.select("*", avro.framed(7, TRADE).alias("value"))
     for row in enc.collect():

@@ -158,7 +158,7 @@ def _frames(spark, payloads):
     return spark.createDataFrame(rows, "frame_id bigint, session_id bigint, received_at timestamp, payload string")
 
 
-def test_reference_frame_cases(spark):
+def test_basic_frame_cases(spark):
     from tickbars.operators import feed
 
     frames = _frames(spark, [

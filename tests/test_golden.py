@@ -10,6 +10,7 @@ from tickbars.operators.changes import alerts_from_changes, with_changes
 from tickbars.operators.report import report_from_bars
 
 BTC, ETH, ZERO, ONE = "BINANCE:BTCUSDT", "BINANCE:ETHUSDT", "TEST:ZERO", "TEST:ONE"
+# made-up trades for the test
 TRADES = [
     (BTC, 99.0, 1.0, 1000),  # windowStart is the first trade, not the window start
     (BTC, 101.0, 2.0, 29999),  # last millisecond of the window
