@@ -17,10 +17,11 @@ _CSV = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -31,9 +32,13 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read report CSV files back with the report's column types."""
+    # The writer leaves null unquoted and empty text as "" ; on read only an
+    # unquoted empty field should be null, so the null marker is a character
+    # report text never holds.
     return (
         spark.read.schema(REPORT)
         .options(**_CSV)
+        .option("nullValue", "\u0000")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
