@@ -102,9 +102,10 @@ def trade_backfill_job(
 
     Bars and alerts are written partitioned by the UTC day of
     ``bucketStart`` with dynamic partition overwrite, so rerunning days
-    replaces their rows and never duplicates them.  With a day range, bars
-    of earlier days still serve as the previous bar of the first day, and
-    only the range's days are written.  Returns the alerts.
+    replaces their rows and never duplicates them.  With a day range only
+    the range's days are rebuilt; alerts are computed from the stored bars
+    table, so the first day of a range compares with the stored bars of
+    earlier days.  Returns the alerts.
     """
     from tickbars.functions.timecols import day_bounds_ms
     from tickbars.operators.bars import window_bars
@@ -117,7 +118,15 @@ def trade_backfill_job(
     if end is not None:
         trades = trades.where(F.col(clock) < F.lit(day_bounds_ms(end)[1]))
     bars = window_bars(trades, window_seconds, clock).withColumn("day", utc_date("bucketStart"))
-    alerts = with_changes(bars, ["bucketStart"]).where(is_alert(threshold_pct)).select(
+    if start is not None:
+        bars = bars.where(F.col("day") >= F.lit(start))
+    if end is not None:
+        bars = bars.where(F.col("day") <= F.lit(end))
+    _overwrite_days(bars, bars_out)
+    # alerts come from the stored bars: no second pass over the trades, and a
+    # rerun of some days finds its previous bars among the days kept
+    stored = spark.read.parquet(bars_out)
+    alerts = with_changes(stored, ["bucketStart"]).where(is_alert(threshold_pct)).select(
         "symbol",
         "bucketStart",
         "windowStart",
@@ -127,19 +136,18 @@ def trade_backfill_job(
         "day",
     )
     if start is not None:
-        bars, alerts = bars.where(F.col("day") >= F.lit(start)), alerts.where(F.col("day") >= F.lit(start))
+        alerts = alerts.where(F.col("day") >= F.lit(start))
     if end is not None:
-        bars, alerts = bars.where(F.col("day") <= F.lit(end)), alerts.where(F.col("day") <= F.lit(end))
-    for df, path in ((bars, bars_out), (alerts, alerts_out)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(path)
-        )
+        alerts = alerts.where(F.col("day") <= F.lit(end))
+    _overwrite_days(alerts, alerts_out)
     return spark.read.schema(_BACKFILL_ALERTS).parquet(alerts_out).drop("day")
 
 
+def _overwrite_days(df: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by day, replacing only the days it holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Spike detection one day at a time
 # ---------------------------------------------------------------------------
@@ -340,8 +348,8 @@ def ingest_feed(
 
     out = out or run_dir(spark, "feed_ingest")
     key_id, value_id = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
-    c = classify(frames)
-    el = elements(c).persist(StorageLevel.DISK_ONLY)
+    c = classify(frames).persist(StorageLevel.DISK_ONLY)
+    el = elements(c)
     try:
         accepted = el.where(F.size("reasons") == 0).select(
             "frame_id", "position", "symbol", "price", "volume", "timestamp"
@@ -354,7 +362,7 @@ def ingest_feed(
         bad = el.where(F.size("reasons") > 0).select("frame_id", "position", "reasons")
         whole.unionByName(bad).write.parquet(f"{out}/rejects")
     finally:
-        el.unpersist()
+        c.unpersist()
     return spark.read.schema(FEED_TRADES).parquet(f"{out}/trades")
 
 

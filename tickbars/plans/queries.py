@@ -582,10 +582,17 @@ def trades_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     registry = _registry(spark, data_dir)
     key_id, value_id = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
-    framed = topics.encode_trades(trades.dedup_trades(_trade_archive(spark, data_dir)), key_id, value_id)
-    out = framed.select("topic_partition", "topic_offset", "key", "value")
-    write_topic(out, run_dir(spark, "trades_log"), "trades")
-    return out
+    framed = topics.encode_trades(
+        topics.spread(trades.dedup_trades(_trade_archive(spark, data_dir)), ["topic_partition", "topic_offset"]),
+        key_id,
+        value_id,
+    )
+    base = run_dir(spark, "trades_encode")
+    # encode once: the framed rows are stored, then published from the stored copy
+    framed.select("topic_partition", "topic_offset", "symbol", "key", "value").write.parquet(f"{base}/framed")
+    stored = spark.read.parquet(f"{base}/framed")
+    write_topic(stored.select("key", "value"), f"{base}/trades_log", "trades")
+    return stored.select("topic_partition", "topic_offset", "key", "value")
 
 
 def bars_encode(spark: SparkSession, data_dir: str) -> DataFrame:
