@@ -191,12 +191,14 @@ def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7, hours: int | Non
     )
     z = z.withColumn("_h", ((F.col("bucketStart") - F.lit(first)) / F.lit(MS_PER_HOUR)).cast("int"))
     series = z.groupBy("symbol", "returns").agg(F.map_from_entries(F.collect_list(F.struct("_h", "_z"))).alias("_m"))
-    vectors = series.withColumn(
-        "features",
-        array_to_vector(
-            F.transform(F.sequence(F.lit(0), F.lit(grid - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
-        ),
-    )
-    n = vectors.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, maxIter=50).fit(vectors)
+    dense = series.withColumn(
+        "_series",
+        F.transform(F.sequence(F.lit(0), F.lit(grid - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))),
+    ).drop("_m")
+    # k-means needs at least as many distinct series as clusters
+    distinct = dense.select("_series").distinct().count()
+    if distinct <= 1:
+        return dense.select("symbol", F.lit(0).alias("cluster"), "returns")
+    vectors = dense.withColumn("features", array_to_vector("_series"))
+    model = KMeans(k=min(k, distinct), seed=seed, maxIter=50).fit(vectors)
     return model.transform(vectors).select("symbol", F.col("prediction").cast("int").alias("cluster"), "returns")
