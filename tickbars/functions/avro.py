@@ -171,21 +171,19 @@ def _let(value_sql: str, var: str, body_sql: str) -> str:
 
 
 def _varint_step(v: str, s: str, i: int, then) -> str:
-    """Read a varint at cursor ``s.pos``; ``then(ok, width, value)`` builds the result."""
-    b, w, r = f"lv_b{i}", f"lv_w{i}", f"lv_r{i}"
-    k, acc = f"lv_k{i}", f"lv_a{i}"
-    raw_bytes = (
-        f"if({s}.ok, transform(sequence(0, 9), {k} -> "
-        f"cast(conv(substr(hex(substring({v}, {s}.pos, 10)), 2 * {k} + 1, 2), 16, 10) as int)), null)"
-    )
-    width = f"coalesce(cast(array_position(transform({b}, {k} -> {k} < 128), true) as int), 0)"
+    """Read a varint at cursor ``s.pos``; ``then(ok, width, value)`` builds the result.
+
+    The ten candidate bytes are read once into an array; width and value are
+    plain expressions over it (no per-byte lambda calls).
+    """
+    h, b, w, r = f"lv_h{i}", f"lv_b{i}", f"lv_w{i}", f"lv_r{i}"
+    hex_text = f"if({s}.ok, hex(substring({v}, {s}.pos, 10)), null)"
+    raw_bytes = "array(" + ", ".join(f"cast(conv(substr({h}, {2 * k + 1}, 2), 16, 10) as int)" for k in range(10)) + ")"
+    width = "CASE " + " ".join(f"WHEN {b}[{k}] < 128 THEN {k + 1}" for k in range(10)) + " ELSE 0 END"
     ok = f"({s}.ok AND {w} > 0)"
-    raw = (
-        f"aggregate(sequence(0, {w} - 1), 0L, ({acc}, {k}) -> {acc} | "
-        f"shiftleft(cast(element_at({b}, {k} + 1) & 127 as bigint), {k} * 7))"
-    )
+    raw = " | ".join(f"if({w} > {k}, shiftleft(cast({b}[{k}] & 127 as bigint), {7 * k}), 0L)" for k in range(10))
     value = f"if({ok}, {_let(raw, r, f'shiftrightunsigned({r}, 1) ^ -({r} & 1)')}, null)"
-    return _let(raw_bytes, b, _let(width, w, then(ok, w, value)))
+    return _let(hex_text, h, _let(raw_bytes, b, _let(width, w, then(ok, w, value))))
 
 
 def _state(carry: list[str], pos: str, ok: str, new: str | None = None) -> str:
@@ -243,6 +241,18 @@ def decode_struct_sql(value: str, fields: list[tuple[str, str]], start: int = 6,
     return state
 
 
+def barrier(df: DataFrame, name: str) -> DataFrame:
+    """Stop filters from being pushed below this point, and count the rows passing it.
+
+    Spark does not push predicates through an observation node, so a filter
+    on decoded columns runs on the decoded rows instead of carrying another
+    copy of the decoder.  The row count is published as the observed metric.
+    """
+    import uuid
+
+    return df.observe(f"{name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+
+
 def decode_body(
     df: DataFrame,
     value: str,

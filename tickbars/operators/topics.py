@@ -103,7 +103,8 @@ def decode_values(
     )
     for name, _, _ in reader:
         d = d.withColumn(name, F.col(f"_dec.{name}"))
-    return d.withColumn("reason", F.col("_dec.reason")).drop("_dec", "_sid")
+    d = d.withColumn("reason", F.col("_dec.reason")).drop("_dec", "_sid")
+    return avro.barrier(d, "decoded_records")
 
 
 def _sql_literal(value) -> str:
