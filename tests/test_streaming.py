@@ -116,3 +116,24 @@ def test_trade_stream_job_alerts_match_batch(spark, sf_small):
     )
     want = sorted(tuple(r) for r in alerts.collect())
     assert got == want and len(want) > 0
+
+
+def test_raw_log_stream_resumes_and_honours_start_offsets(spark, sf_small, scratch):
+    from tickbars.streaming.topics import RAW_RECORDS, start_raw_records
+
+    recs = spark.read.parquet(f"{sf_small}/topic_records.parquet")
+    src, out, cp = f"{scratch}/log", f"{scratch}/out", f"{scratch}/cp"
+    first, second = recs.where("offset % 2 = 0"), recs.where("offset % 2 = 1")
+    first.write.parquet(src)
+    start_raw_records(spark, src, out, cp).awaitTermination()
+    second.write.mode("append").parquet(src)
+    start_raw_records(spark, src, out, cp).awaitTermination()
+    got = spark.read.schema(RAW_RECORDS).parquet(out)
+    assert got.count() == recs.count()
+    assert got.exceptAll(recs.select(*got.columns)).count() == 0
+    # a start offset per partition skips the records below it
+    starts = {int(r.partition): int(r.m) for r in recs.groupBy("partition").agg(F.expr("percentile_disc(0.5) within group (order by offset)").alias("m")).collect()}
+    start_raw_records(spark, src, f"{scratch}/out2", f"{scratch}/cp2", starts).awaitTermination()
+    kept = spark.read.schema(RAW_RECORDS).parquet(f"{scratch}/out2")
+    want = sum(1 for r in recs.collect() if r.offset >= starts[r.partition])
+    assert kept.count() == want and kept.where(F.col("offset") < 0).count() == 0
