@@ -3,7 +3,6 @@
 import math
 import struct
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tickbars.functions import avro

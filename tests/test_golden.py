@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tickbars.functions.timecols import utc_date
 from tickbars.operators.bars import aggregate_bars
 from tickbars.operators.changes import alerts_from_changes, with_changes

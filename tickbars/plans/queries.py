@@ -13,7 +13,6 @@ result over the tables registered as views; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbars.operators import bars as bars_ops
 from tickbars.operators import changes, report, trades
