@@ -44,6 +44,7 @@ MORE = [
     ("symbol_basket", q.symbol_basket, q.SYMBOL_BASKET_SQL),
     ("bar_archive_dedup", q.bar_archive_dedup, q.BAR_ARCHIVE_DEDUP_SQL),
     ("alert_episodes", q.alert_episodes, q.ALERT_EPISODES_SQL),
+    ("bar_archive_validate", q.bar_archive_validate, q.BAR_ARCHIVE_VALIDATE_SQL),
 ]
 
 

@@ -795,3 +795,25 @@ def symbol_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickbars.operators import models
 
     return models.return_clusters(_bar_archive(spark, data_dir))
+
+
+BAR_ARCHIVE_VALIDATE_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bar_archive),
+c AS (
+  SELECT *,
+    isfinite(avgPrice) AND isfinite(minPrice) AND isfinite(maxPrice) AS prices_finite,
+    1e-9 * greatest(abs(avgPrice), abs(minPrice), abs(maxPrice)) AS tol
+  FROM b
+)
+SELECT symbol, windowStart, windowEnd, day, reasons FROM (
+  SELECT *, list_filter([
+      CASE WHEN NOT (prices_finite AND isfinite(totalVolume)) THEN 'non_finite' END,
+      CASE WHEN tradeCount < 1 THEN 'count' END,
+      CASE WHEN windowStart > windowEnd THEN 'order' END,
+      CASE WHEN prices_finite AND (minPrice - avgPrice > tol OR avgPrice - maxPrice > tol) THEN 'range' END,
+      CASE WHEN tradeCount = 1 AND NOT (minPrice = avgPrice AND avgPrice = maxPrice) THEN 'single' END,
+      CASE WHEN day <> CAST(to_timestamp(floor(windowStart / 1000)) AT TIME ZONE 'UTC' AS DATE) THEN 'day' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM c
+) WHERE len(reasons) > 0
+"""
