@@ -95,3 +95,34 @@ def test_as_trades_projects_and_casts(spark):
     df = spark.createDataFrame([("A", "1.5", 2, 7, "x")], "s string, p string, volume int, t int, other string")
     row = as_trades(df, {"symbol": "s", "price": "p", "timestamp": "t"}).first()
     assert tuple(row) == ("A", 1.5, 2.0, 7) and row.__fields__ == ["symbol", "price", "volume", "timestamp"]
+
+
+def test_bar_checks_each_reason(spark):
+    from tickbars.operators.bars import bar_archive_validate
+
+    nan = float("nan")
+    d1 = dt.date(1970, 1, 1)
+    # made-up bars, one per broken invariant, plus a clean one and an exact copy
+    rows = [
+        ("ok", 0, 10, 5.0, 4.0, 6.0, 1.0, 3, d1),
+        ("ok", 0, 10, 5.0, 4.0, 6.0, 1.0, 3, d1),
+        ("nan", 0, 10, nan, 4.0, 6.0, 1.0, 3, d1),
+        ("count", 0, 10, 5.0, 4.0, 6.0, 1.0, 0, d1),
+        ("order", 20, 10, 5.0, 4.0, 6.0, 1.0, 3, d1),
+        ("range", 0, 10, 7.0, 4.0, 6.0, 1.0, 3, d1),
+        ("single", 0, 10, 5.0, 5.0, 6.0, 1.0, 1, d1),
+        ("day", 0, 10, 5.0, 4.0, 6.0, 1.0, 3, dt.date(1970, 1, 2)),
+        ("many", 20, 10, 7.0, 4.0, 6.0, float("inf"), 1, dt.date(1970, 1, 2)),
+    ]
+    ddl = ("symbol string, windowStart bigint, windowEnd bigint, avgPrice double, minPrice double, maxPrice double, "
+           "totalVolume double, tradeCount bigint, day date")
+    got = {r.symbol: list(r.reasons) for r in bar_archive_validate(spark.createDataFrame(rows, ddl)).collect()}
+    assert got == {
+        "nan": ["non_finite"],
+        "count": ["count"],
+        "order": ["order"],
+        "range": ["range"],
+        "single": ["single"],
+        "day": ["day"],
+        "many": ["non_finite", "order", "range", "single", "day"],
+    }
