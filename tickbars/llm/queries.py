@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickbars.llm.decontamination import contamination
 from tickbars.llm.packing import pack_sequences
 from tickbars.llm.simhash import near_duplicates
+from tickbars.llm.substrings import repeated_words
 from tickbars.llm.token_store import checksums, write_store
 from tickbars.session import run_dir
 from tickbars.sources.tables import read_table
@@ -37,3 +40,23 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     return pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_path(), END_OF_PIECE, 4096)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document when passages of 13 words or more that an earlier one holds are removed."""
+    found = repeated_words(read_table(spark, data_dir, "documents"), width=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, by windows of ten words."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), width=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
