@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.decontamination import contamination
+from tickbars.llm.lines import without_repeated_blocks
 from tickbars.llm.packing import pack_sequences
+from tickbars.llm.quality import measured, passes
 from tickbars.llm.simhash import near_duplicates
 from tickbars.llm.substrings import repeated_words
 from tickbars.llm.token_store import checksums, write_store
@@ -60,3 +62,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def texts_without_repeated_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one holds."""
+    found = without_repeated_blocks(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "text", "n_chunks_removed")
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements of every document, the rules it fails, and whether it stays under the current policy."""
+    facts = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return measured(read_table(spark, data_dir, "documents")).select(
+        *facts, (~passes("base")).alias("base_failed"), passes().alias("kept"), "failures"
+    )
