@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.decontamination import contamination
+from tickbars.llm.licenses import license_scan
 from tickbars.llm.lines import without_repeated_blocks
 from tickbars.llm.packing import pack_sequences
+from tickbars.llm.personal_data import KINDS, personal_data
 from tickbars.llm.quality import measured, passes
 from tickbars.llm.simhash import near_duplicates
 from tickbars.llm.substrings import repeated_words
 from tickbars.llm.token_store import checksums, write_store
+from tickbars.llm.toxicity import toxicity
 from tickbars.session import run_dir
 from tickbars.sources.tables import read_table
 
@@ -76,3 +79,39 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured(read_table(spark, data_dir, "documents")).select(
         *facts, (~passes("base")).alias("base_failed"), passes().alias("kept"), "failures"
     )
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License labels of every document: those of fixed phrases, and those of all signature rules."""
+    found = license_scan(read_table(spark, data_dir, "documents"))
+    first, named = F.transform("phrases", lambda p: p["first"]), F.transform("phrases", lambda p: p["label"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.concat(named, F.transform("detections", lambda d: d["label"]))).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["confidence"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: by fixed patterns, and with the learned identifiers."""
+    found = personal_data(read_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(of_kind, KINDS),
+        F.sha2(listed(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.concat("fixed", "learned")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones that are not held out."""
+    found = toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
