@@ -260,9 +260,9 @@ def rules() -> tuple[Rule, ...]:
 
 #: Phrases that always count, whatever stands around them, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
-#: A text with none of these words has no signature.
+#: A text in which no word starts like these has no signature.
 GATE = (
-    r"(?i)licen[sc]|lizenz|copyright|warrant|public domain|redistribut|creative commons|\bcc[ -]by\b|cc0|spdx|gpl|"
+    r"(?i)(?<![a-z])(?:licen[sc]|lizenz|copyright|warrant|public domain|redistribut|creative commons|cc[ -]by|cc0|spdx|gpl|agpl|lgpl|"
     "without fee|misrepresented|advertising materials|rights reserved|unauthorized copying|buy me a beer|eric young|"
-    "jpeg group|good not evil|openrail|notice and disclaimer|cecill|mulan|endorse or promote|terms as perl|nasa open source"
+    "jpeg group|good not evil|openrail|notice and disclaimer|cecill|mulan|endorse or promote|terms as perl|nasa open source)"
 )

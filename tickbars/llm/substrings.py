@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tickbars.llm.text import parts_of, text_rows
 
 _FAR = np.int64(1) << 40
+_AT_ONCE = 1 << 14
 _ASK = "bucket int, part int, names binary, docs binary"
 _ANSWER = "part int, bucket int, kind int, bits binary"
 
@@ -104,13 +105,17 @@ def anchors(words: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
     for level in reversed(levels):
         name, low, high = np.full(count + width, top), np.full(count + width, -_FAR), np.full(count + width, _FAR)
         name[level.first], low[level.first], high[level.first] = level.name, level.low, level.high
-        found = np.full(count, top)
-        for k in range(width):
-            settled = (low[k : k + count] >= place) & (high[k : k + count] <= place + width)
-            np.minimum(found, np.where(settled, name[k : k + count], top), out=found)
-        best = np.where(best == top, found, best)
-        if (best != top).all():
-            break
+        # blocks that stay in the processor's cache while each start is compared with its window's symbols
+        for at in range(0, count, _AT_ONCE):
+            mine = best[at : at + _AT_ONCE]
+            if (mine != top).all():
+                continue
+            place, found = np.arange(at, at + len(mine)), np.full(len(mine), top)
+            for k in range(width):
+                here = slice(at + k, at + k + len(mine))
+                settled = (low[here] >= place) & (high[here] <= place + width)
+                np.minimum(found, name[here], out=found, where=settled)
+            np.copyto(mine, found, where=mine == top)
     return best
 
 
@@ -130,8 +135,11 @@ class Part:
         #: first words of all windows
         self.starts = np.flatnonzero(np.arange(len(ends)) + width <= ends)
         self.docs = self.doc_ids[self.text[self.starts]]
-        self.anchors = anchors(self.names, self.text, width)[self.starts]
         self.width = width
+        #: anchors, each once for the windows in a row that have it, and which of them each window has
+        found, new = anchors(self.names, self.text, width)[self.starts], np.ones(len(self.starts), bool)
+        new[1:] = (found[1:] != found[:-1]) | (self.docs[1:] != self.docs[:-1])
+        self.anchors, self.anchor_docs, self.anchor = found[new], self.docs[new], np.cumsum(new) - 1
 
     def windows(self) -> np.ndarray:
         return window_names(self.names, self.width)[self.starts] if len(self.starts) else np.zeros(0, np.uint64)
@@ -193,7 +201,7 @@ def repeated_words(documents: DataFrame, width: int = 13, part_bytes: int = 8 <<
 
     def reveal(table: pa.Table) -> pa.Table:
         part = Part(table, width)
-        names, low, high, _ = _asked(part.anchors, part.docs)
+        names, low, high, _ = _asked(part.anchors, part.anchor_docs)
         # an anchor that one document holds alone matters only if another part has it too
         return _ask(table["part"][0].as_py(), names, (low != high).astype(np.int8), parts)
 
@@ -213,8 +221,8 @@ def repeated_words(documents: DataFrame, width: int = 13, part_bytes: int = 8 <<
 
     def _suspects(part: Part, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows whose anchors several documents share: places, names, documents."""
-        unique, _, _, back = _asked(part.anchors, part.docs)
-        at = np.flatnonzero(_told(unique, _answers(answers, 0), parts)[back])
+        unique, _, _, back = _asked(part.anchors, part.anchor_docs)
+        at = np.flatnonzero(_told(unique, _answers(answers, 0), parts)[back][part.anchor])
         return at, part.windows()[at], part.docs[at]
 
     def earlier(table: pa.Table) -> pa.Table:
