@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.timecols import bucket_index, bucket_start, utc_date, utc_hour
 from tickbars.operators.sequence import previous_value
-from tickbars.operators.trades import dedup_trades, usable
+from tickbars.operators.trades import dedup_trades, finite
 
 # Offsets are scanned in blocks of this many positions per task, so one busy
 # log partition is spread over many tasks.
@@ -17,7 +17,7 @@ OFFSET_BLOCK = 1 << 20
 def clock_bucket_drift(trades: DataFrame, window_seconds: int = 30) -> DataFrame:
     """Per symbol and UTC day: trades whose arrival-clock window differs from their event window."""
     length = int(window_seconds) * 1000
-    d = usable(dedup_trades(trades)).select(
+    d = finite(dedup_trades(trades)).select(
         "symbol",
         utc_date("timestamp").alias("day"),
         (bucket_index("arrival_time", length) - bucket_index("timestamp", length)).alias("_shift"),

@@ -38,18 +38,20 @@ def _last_day(df: DataFrame) -> int | None:
     return df.agg(F.max("dayNumber")).first()[0]
 
 
-def price_anomaly_scores(bars: DataFrame, threshold: float = 6.0, accuracy: int = 10_000) -> DataFrame:
+def price_anomaly_scores(
+    bars: DataFrame, threshold: float = 6.0, accuracy: int = 10_000, least_scale: float = 0.001
+) -> DataFrame:
     """Robust z-score of every bar's log return against its symbol's training days.
 
-    Training uses every day but the last (all days when there is one); a bar
-    is flagged when its score reaches ``threshold``.  ``spike`` shows the
-    fixed percent rule beside it.
+    Training uses every day but the last; a symbol that is new on that day has
+    no score.  A bar is flagged when its score reaches ``threshold``.  No
+    symbol's deviation counts as less than ``least_scale``, so the first
+    ordinary step of a price that never moved is not flagged.  A fall to zero
+    or below scores infinity.  ``spike`` shows the fixed percent rule beside it.
     """
     r = bar_returns(bars)
     last = _last_day(r)
-    train = r.where(F.col("logReturn").isNotNull())
-    if last is not None and train.where(F.col("dayNumber") < F.lit(last)).limit(1).count():
-        train = train.where(F.col("dayNumber") < F.lit(last))
+    train = r.where(F.col("logReturn").isNotNull() & (F.col("dayNumber") < F.lit(last)))
     med = train.groupBy("symbol").agg(F.percentile_approx("logReturn", 0.5, accuracy).alias("_med"))
     mad = (
         train.join(med, "symbol")
@@ -60,8 +62,11 @@ def price_anomaly_scores(bars: DataFrame, threshold: float = 6.0, accuracy: int
             F.count(F.lit(1)).alias("trainReturns"),
         )
     )
-    scale = F.greatest(F.col("_mad") * F.lit(MAD_SCALE), F.lit(1e-12))
-    scored = r.join(mad, "symbol", "left").withColumn("score", F.abs(F.col("logReturn") - F.col("_med")) / scale)
+    scale = F.greatest(F.col("_mad") * F.lit(MAD_SCALE), F.lit(least_scale))
+    gone = (F.col("prevAvgPrice") > 0) & (F.col("avgPrice") <= 0)
+    scored = r.join(mad, "symbol", "left").withColumn(
+        "score", F.when(gone, F.lit(float("inf"))).otherwise(F.abs(F.col("logReturn") - F.col("_med")) / scale)
+    )
     return scored.select(
         "symbol",
         "windowStart",
@@ -83,13 +88,21 @@ FORECAST_FEATURES = ["chg0", "chg1", "chg2", "absRet", "logCount", "relRange", "
 def spike_features(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per bar: features of it and its two predecessors of the day, and whether the next bar alerts.
 
-    Features and labels look only within a symbol-day, so the scan is
-    partitioned by ``(symbol, day)``; the last bar of a day has no label.
+    Features look only within a symbol-day, so the scan is partitioned by
+    ``(symbol, day)``.  The label of a day's last bar comes from the symbol's
+    next day with bars; a symbol's newest bar has none.
     """
     d = with_changes(finite_bars(bars), distinct=True).withColumn("dayNumber", day_number("windowStart"))
     d = d.withColumn("_alert", is_alert(threshold_pct).cast("double"))
     w = Window.partitionBy("symbol", "dayNumber").orderBy(*BAR_ORDER)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    # one row per symbol and day
+    opening = d.groupBy("symbol", "dayNumber").agg(F.min_by("_alert", F.struct(*BAR_ORDER)).alias("_opening"))
+    following = opening.select(
+        "symbol",
+        "dayNumber",
+        F.lead("_opening").over(Window.partitionBy("symbol").orderBy("dayNumber")).alias("_following"),
+    )
     chg = F.coalesce(F.col("changePercent"), F.lit(0.0))
     return (
         d.withColumn("chg0", chg)
@@ -102,12 +115,21 @@ def spike_features(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) ->
             F.coalesce(F.try_divide(F.col("maxPrice") - F.col("minPrice"), F.abs(F.col("avgPrice"))), F.lit(0.0)),
         )
         .withColumn("alertsBefore", F.coalesce(F.avg("_alert").over(prior), F.lit(0.0)))
-        .withColumn("label", F.lead("_alert", 1).over(w))
+        .withColumn("_next", F.lead("_alert", 1).over(w))
+        .join(following, ["symbol", "dayNumber"])
+        .withColumn("label", F.coalesce("_next", "_following"))
+        .drop("_next", "_following")
     )
 
 
 def spike_forecast(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Train on all days but the last, predict the last; returns its predictions and the held-out AUC."""
+    """Train on all days but the last, predict every bar of the last; returns its predictions and the held-out AUC.
+
+    ``label`` is null for bars that no other follows yet; these have a
+    forecast too.  Two made-up bars join the training rows, a calm one before
+    a calm bar and one before an alert, so that both outcomes are always known.
+    The AUC is null when the last day shows one outcome only.
+    """
     from pyspark import StorageLevel
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -115,46 +137,37 @@ def spike_forecast(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) ->
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = spike_features(bars, threshold_pct).where(F.col("label").isNotNull())
+    feats = spike_features(bars, threshold_pct)
     for c in FORECAST_FEATURES:
         feats = feats.withColumn(c, F.when(F.isnan(c) | (F.abs(c) == float("inf")), 0.0).otherwise(F.col(c)))
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         last = _last_day(feats)
-        train = feats.where(F.col("dayNumber") < F.lit(last))
-        test = feats.where(F.col("dayNumber") == F.lit(last))
-        classes = train.agg(F.count(F.lit(1)), F.countDistinct("label"), F.avg("label")).first()
-        if classes[1] < 2:
-            # one class only (or no training days): the base rate is the forecast
-            rate = float(classes[2]) if classes[2] is not None else 0.0
-            out = test.select(
-                "symbol",
-                "windowStart",
-                F.col("label").cast("int").alias("label"),
-                F.lit(rate).alias("probability"),
-                F.lit(int(rate >= 0.5)).alias("prediction"),
-                F.lit(None).cast("double").alias("heldout_auc"),
-            )
-        else:
-            pipeline = Pipeline(
-                stages=[
-                    VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="_raw"),
-                    StandardScaler(inputCol="_raw", outputCol="features"),
-                    LogisticRegression(labelCol="label", maxIter=100, regParam=0.01),
-                ]
-            )
-            pred = pipeline.fit(train).transform(test)
-            auc = None
-            if test.select("label").distinct().count() == 2:
-                auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(pred)
-            out = pred.select(
-                "symbol",
-                "windowStart",
-                F.col("label").cast("int").alias("label"),
-                vector_to_array("probability")[1].alias("probability"),
-                F.col("prediction").cast("int").alias("prediction"),
-                F.lit(auc).cast("double").alias("heldout_auc"),
-            )
+        columns = [*FORECAST_FEATURES, "label"]
+        made_up = feats.sparkSession.createDataFrame(
+            [(0.0,) * len(FORECAST_FEATURES) + (float(k),) for k in (0, 1)], ", ".join(f"{c} double" for c in columns)
+        )
+        train = feats.where((F.col("dayNumber") < F.lit(last)) & F.col("label").isNotNull()).select(*columns)
+        pipeline = Pipeline(
+            stages=[
+                VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="_raw"),
+                StandardScaler(inputCol="_raw", outputCol="features"),
+                LogisticRegression(labelCol="label", maxIter=100, regParam=0.01),
+            ]
+        )
+        pred = pipeline.fit(train.union(made_up)).transform(feats.where(F.col("dayNumber") == F.lit(last)))
+        known = pred.where(F.col("label").isNotNull())
+        auc = None
+        if known.select("label").distinct().count() == 2:
+            auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(known)
+        out = pred.select(
+            "symbol",
+            "windowStart",
+            F.col("label").cast("int").alias("label"),
+            vector_to_array("probability")[1].alias("probability"),
+            F.col("prediction").cast("int").alias("prediction"),
+            F.lit(auc).cast("double").alias("heldout_auc"),
+        )
         from tickbars.session import shared_dir
 
         shared_dir(out.sparkSession)
@@ -163,31 +176,33 @@ def spike_forecast(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) ->
         feats.unpersist()
 
 
-def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7, hours: int | None = None) -> DataFrame:
+def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster symbols by the co-movement of their hourly log returns (k-means on normalized series).
 
     Bars roll up to hourly bars; each symbol's hourly log returns are
     normalized to zero mean and unit variance and laid out on the common
-    hour grid (missing hours count as zero) as one vector per symbol.
+    hour grid (missing hours count as zero) as one vector per symbol.  A
+    symbol without a return has a series of zeros.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     hourly = rollup_bars(finite_bars(bars).dropDuplicates(), 3600)
-    r = with_changes(hourly, ["bucketStart"])
-    r = r.where((F.col("avgPrice") > 0) & (F.col("prevAvgPrice") > 0)).withColumn(
-        "_r", F.log(F.col("avgPrice") / F.col("prevAvgPrice"))
+    positive = (F.col("avgPrice") > 0) & (F.col("prevAvgPrice") > 0)
+    r = with_changes(hourly, ["bucketStart"]).withColumn(
+        "_r", F.when(positive, F.log(F.col("avgPrice") / F.col("prevAvgPrice")))
     )
     span = r.agg(F.min("bucketStart"), F.max("bucketStart")).first()
     if span[0] is None:
         return r.sparkSession.createDataFrame([], "symbol string, cluster int, returns bigint")
     first = span[0]
-    grid = hours or int((span[1] - first) // MS_PER_HOUR) + 1
+    grid = int((span[1] - first) // MS_PER_HOUR) + 1
     stats = r.groupBy("symbol").agg(
-        F.avg("_r").alias("_mu"), F.stddev_pop("_r").alias("_sd"), F.count(F.lit(1)).alias("returns")
+        F.avg("_r").alias("_mu"), F.stddev_pop("_r").alias("_sd"), F.count("_r").alias("returns")
     )
     z = r.join(stats, "symbol").withColumn(
-        "_z", F.when(F.col("_sd") > 0, (F.col("_r") - F.col("_mu")) / F.col("_sd")).otherwise(F.lit(0.0))
+        "_z",
+        F.coalesce(F.when(F.col("_sd") > 0, (F.col("_r") - F.col("_mu")) / F.col("_sd")), F.lit(0.0)),
     )
     z = z.withColumn("_h", ((F.col("bucketStart") - F.lit(first)) / F.lit(MS_PER_HOUR)).cast("int"))
     series = z.groupBy("symbol", "returns").agg(F.map_from_entries(F.collect_list(F.struct("_h", "_z"))).alias("_m"))
@@ -195,10 +210,6 @@ def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7, hours: int | Non
         "_series",
         F.transform(F.sequence(F.lit(0), F.lit(grid - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))),
     ).drop("_m")
-    # k-means needs at least as many distinct series as clusters
-    distinct = dense.select("_series").distinct().count()
-    if distinct <= 1:
-        return dense.select("symbol", F.lit(0).alias("cluster"), "returns")
     vectors = dense.withColumn("features", array_to_vector("_series"))
-    model = KMeans(k=min(k, distinct), seed=seed, maxIter=50).fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=50).fit(vectors)
     return model.transform(vectors).select("symbol", F.col("prediction").cast("int").alias("cluster"), "returns")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, DateType
 
 from tickbars.functions.timecols import utc_date, utc_hour
-from tickbars.operators.trades import dedup_trades, usable
+from tickbars.operators.trades import dedup_trades, finite
 
 
 def approx_distinct_symbols(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -28,7 +28,7 @@ def approx_price_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFra
     """
     q = F.percentile_approx("price", [0.5, 0.95], accuracy)
     return (
-        usable(dedup_trades(trades))
+        finite(dedup_trades(trades))
         .groupBy("symbol", utc_date("timestamp").alias("day"))
         .agg(F.count(F.lit(1)).alias("trades"), q.alias("_q"))
         .select("symbol", "day", "trades", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))

@@ -31,6 +31,11 @@ def usable(trades: DataFrame) -> DataFrame:
     return trades.where(is_finite("price") & is_finite("volume") & (F.col("volume") >= 0))
 
 
+def finite(trades: DataFrame) -> DataFrame:
+    """Trades with finite price and volume; negative volumes stay."""
+    return trades.where(is_finite("price") & is_finite("volume"))
+
+
 def trade_rejects(trades: DataFrame) -> DataFrame:
     """Distinct trades no bar may use, with every failed reason in fixed order."""
     reasons = F.array_compact(
@@ -65,7 +70,7 @@ def filter_symbols(trades: DataFrame, members: DataFrame) -> DataFrame:
 def symbol_day_activity(trades: DataFrame) -> DataFrame:
     """Per UTC day of the trade time and symbol: count, volume, first/last time, range, notional."""
     return (
-        usable(dedup_trades(trades))
+        finite(dedup_trades(trades))
         .groupBy(utc_date("timestamp").alias("day"), "symbol")
         .agg(
             F.count(F.lit(1)).alias("trades"),

@@ -7,6 +7,8 @@ downstream work starts from the stored table rather than from lineage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,7 +124,8 @@ def trade_backfill_job(
         bars = bars.where(F.col("day") >= F.lit(start))
     if end is not None:
         bars = bars.where(F.col("day") <= F.lit(end))
-    _overwrite_days(bars, bars_out)
+    days = _days(start, end)
+    _overwrite_days(bars, bars_out, days)
     # alerts come from the stored bars: no second pass over the trades, and a
     # rerun of some days finds its previous bars among the days kept
     stored = spark.read.parquet(bars_out)
@@ -135,16 +138,37 @@ def trade_backfill_job(
         "changePercent",
         "day",
     )
-    if start is not None:
-        alerts = alerts.where(F.col("day") >= F.lit(start))
-    if end is not None:
-        alerts = alerts.where(F.col("day") <= F.lit(end))
-    _overwrite_days(alerts, alerts_out)
+    if days is not None:
+        # a symbol's first bar after the range is compared with a bar that may have changed
+        after = stored.where(F.col("day") > F.lit(max(days))).groupBy("symbol").agg(F.min("day").alias("day"))
+        days = sorted({*days, *(r.day for r in after.select("day").distinct().collect())})
+        alerts = alerts.where(F.col("day").isin(days))
+    _overwrite_days(alerts, alerts_out, days)
     return spark.read.schema(_BACKFILL_ALERTS).parquet(alerts_out).drop("day")
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by day, replacing only the days it holds."""
+def _days(start: dt.date | None, end: dt.date | None) -> list[dt.date] | None:
+    """All days of a closed range; None for an open one, which a rerun replaces whole."""
+    if start is None or end is None:
+        return None
+    return [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+
+
+def _overwrite_days(df: DataFrame, path: str, days: list[dt.date] | None) -> None:
+    """Write ``df`` partitioned by day, replacing ``days``, or all days when None.
+
+    Days are emptied first, since Spark leaves alone what no new row falls in.
+    A run that stops halfway is mended by running it again.
+    """
+    from tickbars.sources.tables import exists
+
+    if days is None:
+        df.write.mode("overwrite").partitionBy("day").parquet(path)
+        return
+    nothing = df.sparkSession.createDataFrame([], df.drop("day").schema)
+    for day in days:
+        if exists(df.sparkSession, f"{path}/day={day}"):
+            nothing.write.mode("overwrite").parquet(f"{path}/day={day}")
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
@@ -200,9 +224,7 @@ def detect_day(
     ).select(
         "symbol", "windowStart", "prevAvgPrice", F.col("avgPrice").alias("currAvgPrice"), "changePercent"
     )
-    alerts.withColumn("day", F.lit(day)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day").parquet(alerts_dir)
+    _overwrite_days(alerts.withColumn("day", F.lit(day)), alerts_dir, [day])
     state = rows.groupBy("symbol").agg(F.max_by("avgPrice", F.col("k")).alias("avgPrice"), F.max("k").alias("k"))
     state.withColumn("day", F.lit(day)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
@@ -258,15 +280,14 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_col: str | N
     determined by the keys) it joins the existing keys too, so only the
     partitions the new rows touch are scanned (dynamic partition pruning).
     """
-    from pyspark.errors import AnalysisException
+    from tickbars.sources.tables import exists
 
     spark = df.sparkSession
     join_keys = keys + ([partition_col] if partition_col else [])
-    try:
-        existing = spark.read.parquet(path).select(*join_keys)
-        df = df.join(existing, join_keys, "left_anti")
-    except AnalysisException:
-        pass
+    if exists(spark, path):
+        held, new = spark.read.parquet(path).select(*join_keys), df
+        same = [new[k].eqNullSafe(held[k]) for k in join_keys]
+        df = new.join(held, same, "left_anti")
     writer = df.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)

@@ -56,6 +56,12 @@ def schema_id(registry: DataFrame, subject: str, version: int = 1) -> int:
     raise KeyError(f"{subject} version {version} is not registered")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there (on any Hadoop-compatible file system)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file (on any Hadoop-compatible file system)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickbars.schemas import TOPIC_RECORDS
 
 DEFAULT_PARTITIONS = 4
+TOPIC_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
 def assign_partitions(records: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
@@ -27,11 +28,11 @@ def assign_partitions(records: DataFrame, partitions: int = DEFAULT_PARTITIONS)
     return records.withColumn("partition", F.pmod(h, F.lit(partitions)).cast("int"))
 
 
-def topic_frame(records: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+def topic_frame(records: DataFrame, topic: str, partitions: int = DEFAULT_PARTITIONS, first_offset: int = 0) -> DataFrame:
     """Records with ``key`` and ``value`` put into log layout for ``topic``.
 
-    Offsets are assigned by the broker on publish; a file log leaves them
-    null.  The timestamp is the publish time.
+    Offsets are unique and increase from ``first_offset`` on, with gaps: every
+    task numbers its own records.  The timestamp is the publish time.
     """
     if "key" not in records.columns:
         records = records.withColumn("key", F.lit(None).cast("binary"))
@@ -41,12 +42,20 @@ def topic_frame(records: DataFrame, topic: str, partitions: int = DEFAULT_PARTIT
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        F.lit(None).cast("bigint").alias("offset"),
+        (F.lit(first_offset) + F.monotonically_increasing_id()).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
 
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the batches that a log folder holds; lists names, reads no file."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith("batch="))
+
+
 def write_topic(
     records: DataFrame,
     path: str | None,
@@ -54,8 +63,14 @@ def write_topic(
     partitions: int = DEFAULT_PARTITIONS,
     fmt: str = "parquet",
     options: dict | None = None,
+    batch: int | None = None,
 ) -> None:
-    """Publish framed records: to a broker with ``fmt="kafka"``, else append to a log folder."""
+    """Publish framed records: to a broker with ``fmt="kafka"``, else to a log folder.
+
+    A log folder keeps each call's records as one batch, after those of
+    earlier batches.  A caller that may repeat a batch, such as a streaming
+    query, names it: the repetition replaces what the first try wrote.
+    """
     if fmt == "kafka":
         (
             records.select("key", "value")
@@ -65,12 +80,24 @@ def write_topic(
             .save()
         )
         return
-    topic_frame(records, topic, partitions).write.mode("append").partitionBy("partition").parquet(path)
+    spark = records.sparkSession
+    known = _batches(spark, path)
+    batch = batch if batch is not None else max(known, default=-1) + 1
+    # only the batch before this one is read
+    first = 0
+    for earlier in reversed([b for b in known if b < batch]):
+        last = spark.read.schema(TOPIC_RECORDS).parquet(f"{path}/batch={earlier}").agg(F.max("offset")).first()[0]
+        if last is not None:
+            first = last + 1
+            break
+    topic_frame(records, topic, partitions, first).write.mode("overwrite").partitionBy("partition").parquet(
+        f"{path}/batch={batch}"
+    )
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A log folder (or archived log file) as a batch table."""
-    return spark.read.schema(TOPIC_RECORDS).parquet(path)
+    return spark.read.schema(TOPIC_RECORDS).parquet(path).select(*TOPIC_COLUMNS)
 
 
 def read_topic_stream(
@@ -96,7 +123,7 @@ def read_topic_stream(
         reader = spark.readStream.schema(TOPIC_RECORDS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = stream_parquet(spark, reader, path)
+        stream = stream_parquet(spark, reader, path).select(*TOPIC_COLUMNS)
     if start_offsets:
         cond = F.lit(True)
         for part, first in start_offsets.items():

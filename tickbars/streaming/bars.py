@@ -50,9 +50,9 @@ def stream_bars(
     even when its window is still open, so a late trade never changes a bar
     in part; the query progress counts them in ``numRowsDroppedByWatermark``.
     """
-    t = (
-        usable(trades)
-        .withColumn("_clock", F.timestamp_millis(F.col(clock)))
+    # unusable trades move the watermark like any other, so they go after it
+    t = usable(
+        trades.withColumn("_clock", F.timestamp_millis(F.col(clock)))
         .withWatermark("_clock", delay)
         .dropDuplicatesWithinWatermark(TRADE_KEY)
     )

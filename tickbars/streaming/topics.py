@@ -91,9 +91,9 @@ def start_feed_ingest(
             "frame_id", "position", "symbol", "price", "volume", "timestamp"
         )
         append_new(accepted, f"{out}/trades", ["frame_id", "position"])
-        write_topic(encode_trades(accepted, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades")
+        write_topic(encode_trades(accepted, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades", batch=batch_id)
         whole = c.where(F.col("message_reason").isNotNull()).select(
-            "frame_id", F.lit(-1).alias("position"), F.array("message_reason").alias("reasons")
+            "frame_id", F.lit(None).cast("int").alias("position"), F.array("message_reason").alias("reasons")
         )
         bad = el.where(F.size("reasons") > 0).select("frame_id", "position", "reasons")
         append_new(whole.unionByName(bad), f"{out}/rejects", ["frame_id", "position"])
@@ -153,11 +153,11 @@ def start_trade_stream(
 
     def bars_batch(batch: DataFrame, batch_id: int) -> None:
         append_new(batch, f"{out}/bars", ["symbol", "bucketStart"])
-        write_topic(encode_bars(batch, bars_id).select("value"), f"{out}/price_aggregates", "price_aggregates")
+        write_topic(encode_bars(batch, bars_id).select("value"), f"{out}/price_aggregates", "price_aggregates", batch=batch_id)
 
     def alerts_batch(batch: DataFrame, batch_id: int) -> None:
         append_new(batch, f"{out}/alerts", ["symbol", "bucketStart"])
-        write_topic(encode_alerts(batch, alerts_id).select("value"), f"{out}/alerts_log", "alerts")
+        write_topic(encode_alerts(batch, alerts_id).select("value"), f"{out}/alerts_log", "alerts", batch=batch_id)
 
     def ensure(path: str, ddl: str) -> None:
         try:
