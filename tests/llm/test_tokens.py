@@ -22,9 +22,10 @@ ODD = ["It's don't!! we'll.", "x<|endoftext|>y", "É́ ́x İ ΣΑΣ ſ", "12 34
 
 def test_words_give_the_ids_of_the_text(path):
     encoder, library = tokens.WordEncoder(tokens.read_tokenizer(path)), Tokenizer.from_file(path)
-    for text in [t or "" for t in rows.texts(7)] + ODD:
-        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
-        assert ids == library.encode(text, add_special_tokens=False).ids
+    texts = [t or "" for t in rows.texts(7)] + ODD
+    for _ in range(2):
+        found = encoder.encode([t.encode() for t in texts])
+        assert [x.tolist() for x in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_packed_numbers_come_back():

@@ -83,8 +83,9 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, end_id: int, capac
         words, task, seen = encoder(), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = words.encode(text.as_py()) + end
+            texts = words.encode(batch.column(1).to_pylist())
+            for doc, found in zip(batch.column(0).to_pylist(), texts, strict=True):
+                ids = found.tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     length = len(part) // 4

@@ -53,13 +53,9 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(found) > len(total):
-                found[: len(total)] += total
-                total = found
-            else:
-                total[: len(found)] += found
+        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+        found[: len(total)] += total
+        total = found
     token = np.flatnonzero(total)
     yield pa.record_batch([pa.array(token), pa.array(total[token])], ["token", "count"])
 
@@ -75,7 +71,7 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tail = encoder(), end.tobytes()
         for batch in batches:
-            ids = [words.encode(t.as_py()) + tail for t in batch.column(1)]
+            ids = [x.tobytes() + tail for x in words.encode(batch.column(1).to_pylist())]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     work = run_dir(spark, "token_store")

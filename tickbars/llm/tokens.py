@@ -4,76 +4,110 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 _PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
+_PUNCTUATION = b".,;:!?"
 #: Words a task remembers; beyond it, it starts afresh.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 4_000_000
+_TEXTS_AT_ONCE = 1000
 _encoders: dict[int, WordEncoder] = {}
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
     For tokenizers that lower-case, drop white space, and split letters from
     digits and punctuation, so that a text's ids are those of its words in
-    turn.  Only words that were not met before go through the library.
+    turn.  Only words that were not met before go through the library.  Words
+    are known by 64-bit hashes; their ids lie one after another in one array.
     """
 
     def __init__(self, tokenizer_json: str, end_of_word: str = "</w>"):
         self.library = Tokenizer.from_str(tokenizer_json)
-        ends = np.zeros(self.library.get_vocab_size(with_added_tokens=True), bool)
+        self.ends = np.zeros(self.library.get_vocab_size(with_added_tokens=True), bool)
         for token, number in self.library.get_vocab().items():
-            ends[number] = token.endswith(end_of_word)
-        self.ends = ends
-        self.known: dict[bytes, bytes] = {}
-
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words: those of plain letters together, one token with a word's end closing each."""
-        plain, tails = [], []
+            self.ends[number] = token.endswith(end_of_word)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids = pd.Index(np.zeros(0, np.uint64)), np.zeros(0, "<u4")
+        self.edges = np.zeros(1, np.int64)
+
+    def _whole(self, text: bytes) -> np.ndarray:
+        return np.array(self.library.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+
+    def _library_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Words of plain letters go through the library together; a token with a word's end closes each."""
+        letters = [w for w in words if _PLAIN(w.decode())]
+        text = b" ".join(letters).decode()
+        ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        stops, packed = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
+        found = {w: packed[a:b] for w, a, b in zip(letters, [0, *stops[:-1]], stops, strict=True)} if letters else {}
+        return found | {w: self._whole(w).tobytes() for w in words if w not in found}
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add new, distinct words, and what is left of them without punctuation at the end."""
+        cores = []
         for word in words:
-            # ASCII punctuation after a letter or digit is encoded apart from it
-            core = word.rstrip(b".,;:!?")
-            if core != word and core and (core[-1:].isalnum() or core.decode()[-1].isalpha()):
-                tails.append((word, core, word[len(core) :]))
-                pieces = (core, word[len(core) :])
-            else:
-                pieces = (word,)
-            plain += [p for p in pieces if p not in self.known]
-        letters = [w for w in dict.fromkeys(plain) if _PLAIN(w.decode())]
-        if letters:
-            ids = np.array(self.library.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0].ids, "<u4")
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            packed, start = ids.tobytes(), 0
-            for word, stop in zip(letters, (4 * stops).tolist(), strict=True):
-                self.known[word] = packed[start:stop]
-                start = stop
-        for word in plain:
-            if word not in self.known:
-                self.known[word] = self._whole(word.decode()).tobytes()
-        for word, core, tail in tails:
-            self.known[word] = self.known[core] + self.known[tail]
-
-    def encode(self, text: bytes | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; null and blank texts have none."""
-        if not text:
-            return b""
-        if b"<|" in text:  # may hold a special token, which the library finds before it lower-cases
-            return self._whole(text.decode()).tobytes()
-        words, known = text.lower().split(), self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _REMEMBERED:
-                known.clear()
-            self._learn({w for w in words if w not in known})
-            return b"".join([known[w] for w in words])
+            core = word.rstrip(_PUNCTUATION)
+            # punctuation after a letter or digit is encoded apart from it
+            apart = core and len(core) < len(word) and (core[-1:].isalnum() or core.decode()[-1].isalpha())
+            cores.append(core if apart else word)
+        place = self.known.get_indexer(_hashes(cores)).tolist()
+        tails = {w[len(c) :] for w, c in zip(words, cores, strict=True)} - {b""}
+        new = self._library_ids(list(dict.fromkeys([c for c, at in zip(cores, place, strict=True) if at < 0])))
+        tail_ids = {b"": b""} | {t: self._whole(t).tobytes() for t in tails}
+        packed, edges = self.ids.tobytes(), (4 * self.edges).tolist()
+        found = [
+            (new[c] if at < 0 else packed[edges[at] : edges[at + 1]]) + tail_ids[w[len(c) :]]
+            for w, c, at in zip(words, cores, place, strict=True)
+        ]
+        listed = set(words)
+        more = [c for c in new if c not in listed]
+        found += [new[c] for c in more]
+        self.known = pd.Index(np.concatenate([self.known.to_numpy(), _hashes(words + more)]))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum([len(x) // 4 for x in found])])
+
+    def encode(self, texts: list[bytes | None]) -> Iterator[np.ndarray]:
+        """Each text's ids as unsigned 32-bit integers; null and blank texts have none."""
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            yield from self._encode([t or b"" for t in texts[at : at + _TEXTS_AT_ONCE]])
+
+    def _encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        # may hold a special token, which the library finds before it lower-cases
+        special = [b"<|" in t for t in texts]
+        split = [[] if s else t.lower().split() for t, s in zip(texts, special, strict=True)]
+        words = [w for mine in split for w in mine]
+        hashes = _hashes(words)
+        place = self.known.get_indexer(hashes)
+        missing = np.flatnonzero(place < 0)
+        if len(missing):
+            if len(self.known) > _REMEMBERED:
+                self._forget()
+                missing = np.arange(len(words))
+            _, first = np.unique(hashes[missing], return_index=True)
+            self._learn([words[i] for i in missing[first].tolist()])
+            place = self.known.get_indexer(hashes)
+        start = self.edges[place]
+        many = self.edges[place + 1] - start
+        ends = np.cumsum(many)
+        ids = self.ids[np.arange(many.sum()) + np.repeat(start - ends + many, many)]
+        stops = np.concatenate([[0], ends])[np.cumsum([len(w) for w in split])].tolist()
+        for text, whole, a, b in zip(texts, special, [0, *stops[:-1]], stops, strict=True):
+            yield self._whole(text) if whole else ids[a:b]
 
 
 def read_tokenizer(path: str) -> str:
@@ -82,15 +116,16 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def _kept(key: int, tokenizer_json: str) -> WordEncoder:
+    """This process's encoder.  Tasks import this function, so they find what earlier tasks left here."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(tokenizer_json)
+    return _encoders[key]
+
+
 def shared_encoder(spark: SparkSession, path: str):
     """A function for tasks that gives the encoder; a Python worker keeps it, with its words, between tasks."""
     text = spark.sparkContext.broadcast(read_tokenizer(path))
-    key = hash((path, os.path.getsize(path)))
-
-    def encoder() -> WordEncoder:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(text.value)
-        return _encoders[key]
-
-    return encoder
+    key = zlib.crc32(text.value.encode())
+    return lambda: _kept(key, text.value)
