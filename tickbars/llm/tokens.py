@@ -65,14 +65,16 @@ class WordEncoder:
             # punctuation after a letter or digit is encoded apart from it
             apart = core and len(core) < len(word) and (core[-1:].isalnum() or core.decode()[-1].isalpha())
             cores.append(core if apart else word)
-        place = self.known.get_indexer(_hashes(cores)).tolist()
+        place = self.known.get_indexer(_hashes(cores))
+        # of words that are not known, these are not used
+        starts, ends = (4 * self.edges[place]).tolist(), (4 * self.edges[np.minimum(place + 1, len(self.known))]).tolist()
         tails = {w[len(c) :] for w, c in zip(words, cores, strict=True)} - {b""}
-        new = self._library_ids(list(dict.fromkeys([c for c, at in zip(cores, place, strict=True) if at < 0])))
+        new = self._library_ids(list(dict.fromkeys([c for c, at in zip(cores, place.tolist(), strict=True) if at < 0])))
         tail_ids = {b"": b""} | {t: self._whole(t).tobytes() for t in tails}
-        packed, edges = self.ids.tobytes(), (4 * self.edges).tolist()
+        packed = self.ids.tobytes()
         found = [
-            (new[c] if at < 0 else packed[edges[at] : edges[at + 1]]) + tail_ids[w[len(c) :]]
-            for w, c, at in zip(words, cores, place, strict=True)
+            (new[c] if c in new else packed[a:b]) + tail_ids[w[len(c) :]]
+            for w, c, a, b in zip(words, cores, starts, ends, strict=True)
         ]
         listed = set(words)
         more = [c for c in new if c not in listed]
