@@ -41,20 +41,26 @@ def without_repeated_blocks(documents: DataFrame, every: int = 3) -> DataFrame:
     are but ``text``; a null text stays null.  Repeated rows are treated alike.
     Rows without ``doc_id`` come before all others.
     """
-    rows = documents.select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text").alias("row"), line_chunks(F.col("text"), every).alias("chunks"))
-    chunks = rows.select("id", "row", F.posexplode("chunks").alias("nth", "chunk")).where(
-        F.col("chunk").contains("\n") & F.col("chunk").rlike(SPACE.replace("[", "[^", 1))
-    )
+    keyed = documents.withColumn("__row", F.xxhash64("doc_id", "text"))
+    several = F.col("chunk").contains("\n") & F.col("chunk").rlike(SPACE.replace("[", "[^", 1))
     place = F.struct("id", "nth", "row")
-    named = chunks.withColumn("name", F.xxhash64("chunk"))
+    chunks = keyed.select(F.col("doc_id").alias("id"), F.col("__row").alias("row"), F.posexplode(line_chunks(F.col("text"), every)).alias("nth", "chunk"))
+    named = chunks.where(several).select("id", "row", "nth", F.xxhash64("chunk").alias("name"))
     repeated = named.groupBy("name").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
-    copies = named.join(repeated.select("name", "first"), "name")
+
+    # only now are texts moved, and of these only the chunks that may be copies
+    wanted = named.join(repeated, "name", "left_semi").groupBy("id", "row").agg(F.collect_set("nth").alias("wanted"))
+    k, w = keyed.alias("k"), wanted.alias("w")
+    holding = k.join(w, (F.col("k.__row") == F.col("w.row")) & F.col("k.doc_id").eqNullSafe(F.col("w.id")))
+    some = let(line_chunks(F.col("k.text"), every), lambda parts: F.transform("w.wanted", lambda i: F.struct(i.alias("nth"), F.get(parts, i).alias("chunk"))))
+    texts = holding.select("w.id", "w.row", F.explode(some).alias("c")).select("id", "row", "c.nth", "c.chunk", F.xxhash64("c.chunk").alias("name"))
+    copies = texts.join(repeated.select("name", "first"), "name")
     originals = copies.where(place == F.col("first")).select("name", F.col("chunk").alias("original")).distinct()
     # the original itself, and another document's chunk that only has the same hash, stay
     extra = copies.where(place != F.col("first")).join(originals, "name").where("chunk = original")
     gone = extra.groupBy("id", "row").agg(F.collect_set("nth").alias("gone"))
 
-    d, g = documents.withColumn("__row", F.xxhash64("doc_id", "text")).alias("d"), gone.alias("g")
+    d, g = keyed.alias("d"), gone.alias("g")
     joined = d.join(g, (F.col("d.__row") == F.col("g.row")) & F.col("d.doc_id").eqNullSafe(F.col("g.id")), "left")
     text = let(
         line_chunks(F.col("d.text"), every),
