@@ -13,7 +13,7 @@ def _alerts(df):
 
 
 def test_stream_alerts_by_day_with_restarts_equal_batch(spark, sf_small, scratch):
-    from tickbars.streaming.alerts import ALERTS, start_spike_alerts
+    from tickbars.streaming.alerts import read_alerts, start_spike_alerts
 
     bars = spark.read.parquet(f"{sf_small}/bar_archive.parquet")
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in bars.schema.fields)
@@ -24,7 +24,7 @@ def test_stream_alerts_by_day_with_restarts_equal_batch(spark, sf_small, scratch
     # a copy of an earlier day delivered again changes nothing
     bars.where(F.col("day") == F.lit(days[0])).write.mode("append").parquet(f"{scratch}/src")
     start_spike_alerts(spark, f"{scratch}/src", f"{scratch}/alerts", f"{scratch}/cp", ddl).awaitTermination()
-    got = _alerts(spark.read.schema(ALERTS).parquet(f"{scratch}/alerts"))
+    got = _alerts(read_alerts(spark, f"{scratch}/alerts"))
     assert got == _alerts(q.spike_alerts(spark, sf_small))
 
 

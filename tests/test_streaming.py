@@ -137,3 +137,43 @@ def test_raw_log_stream_resumes_and_honours_start_offsets(spark, sf_small, scrat
     kept = spark.read.schema(RAW_RECORDS).parquet(f"{scratch}/out2")
     want = sum(1 for r in recs.collect() if r.offset >= starts[r.partition])
     assert kept.count() == want and kept.where(F.col("offset") < 0).count() == 0
+
+
+def test_live_job_closes_windows_of_a_quiet_feed_and_restarts(spark, sf_small):
+    from tickbars.operators.bars import window_bars
+    from tickbars.operators.changes import is_alert, with_changes
+    from tickbars.plans import queries as q
+
+    got = q.live_trade_job(spark, sf_small)
+    landed = q.trade_landing_job(spark, sf_small).withColumnRenamed("partition", "topic_partition").withColumnRenamed("offset", "topic_offset")
+    bars = window_bars(landed, 30, "arrival_time")
+    changes = with_changes(bars, ["bucketStart"]).withColumn("changePercent", F.when(is_alert(2.0), F.col("changePercent")))
+    cols = ["symbol", "bucketStart", "windowStart", "windowEnd", "minPrice", "maxPrice", "tradeCount"]
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select(*cols, F.round("avgPrice", 6), F.round("changePercent", 6)).collect())
+
+    assert rows(got) == rows(changes)
+    assert got.agg(F.sum("tradeCount")).first()[0] == landed.count()
+
+
+def test_a_repeated_batch_adds_nothing(spark, scratch):
+    from tickbars.sources.tables import write_batch
+
+    for _ in range(2):
+        write_batch(spark.range(3), f"{scratch}/t", 0)
+    write_batch(spark.range(2), f"{scratch}/t", 1)
+    assert spark.read.parquet(f"{scratch}/t").count() == 5
+
+
+def test_landing_reads_only_the_days_of_new_records(spark, scratch):
+    from tickbars.plans.jobs import append_new, on_days
+
+    old = spark.sql("SELECT 1 AS k, DATE'2026-05-01' AS day UNION ALL SELECT 2, DATE'2026-05-02'")
+    new = spark.sql("SELECT 2 AS k, DATE'2026-05-02' AS day UNION ALL SELECT 3, DATE'2026-05-02'")
+    for _ in range(2):
+        append_new(old, f"{scratch}/t", ["k"])
+        append_new(new, f"{scratch}/t", ["k"])
+    held = spark.read.parquet(f"{scratch}/t")
+    assert sorted(r.k for r in held.collect()) == [1, 2, 3]
+    assert all("day=2026-05-02" in f for f in on_days(held, new).select(F.input_file_name()).distinct().toPandas().iloc[:, 0])

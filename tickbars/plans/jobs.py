@@ -117,8 +117,11 @@ def trade_backfill_job(
     bars_out = bars_out or run_dir(spark, "backfill_bars")
     alerts_out = alerts_out or run_dir(spark, "backfill_alerts")
     start, end = _as_date(start_day), _as_date(end_day)
+    if start is not None:
+        trades = trades.where(F.col(clock) >= F.lit(day_bounds_ms(start)[0]))
     if end is not None:
-        trades = trades.where(F.col(clock) < F.lit(day_bounds_ms(end)[1]))
+        # a window that starts on the last day may end on the next one
+        trades = trades.where(F.col(clock) < F.lit(day_bounds_ms(end)[1] + window_seconds * 1000))
     bars = window_bars(trades, window_seconds, clock).withColumn("day", utc_date("bucketStart"))
     if start is not None:
         bars = bars.where(F.col("day") >= F.lit(start))
@@ -273,25 +276,27 @@ def incremental_daily_alerts(
 # ---------------------------------------------------------------------------
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
+def on_days(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a table partitioned by ``day`` that lies on the days of ``rows``.
+
+    The few days are collected and become literals, so other days' files are not read.
+    """
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    return table.where(F.col("day").isin(days) | F.col("day").isNull())
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not hold yet.
 
-    With ``partition_col`` (a column the table is partitioned by, functionally
-    determined by the keys) it joins the existing keys too, so only the
-    partitions the new rows touch are scanned (dynamic partition pruning).
+    The table is partitioned by ``day``, which the keys determine: only the days of ``df`` are read.
     """
     from tickbars.sources.tables import exists
 
     spark = df.sparkSession
-    join_keys = keys + ([partition_col] if partition_col else [])
     if exists(spark, path):
-        held, new = spark.read.parquet(path).select(*join_keys), df
-        same = [new[k].eqNullSafe(held[k]) for k in join_keys]
-        df = new.join(held, same, "left_anti")
-    writer = df.write.mode("append")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+        held = on_days(spark.read.parquet(path), df).select(*keys, "day")
+        df = df.join(held, [df[k].eqNullSafe(held[k]) for k in (*keys, "day")], "left_anti")
+    df.write.mode("append").partitionBy("day").parquet(path)
 
 
 LANDED_TRADES = (
@@ -309,8 +314,9 @@ def land_batch(records: DataFrame, writers, trades_out: str, rejects_out: str) -
 
     decoded = decoded_trades(records, writers).persist(StorageLevel.DISK_ONLY)
     try:
-        append_new(landed_trades(decoded), trades_out, ["partition", "offset"], "day")
-        append_new(decode_rejects(decoded), rejects_out, ["partition", "offset"])
+        append_new(landed_trades(decoded), trades_out, ["partition", "offset"])
+        rejects = decode_rejects(decoded).withColumn("day", utc_date(F.unix_millis("timestamp")))
+        append_new(rejects, rejects_out, ["partition", "offset"])
     finally:
         decoded.unpersist()
 
@@ -338,7 +344,7 @@ def land_trades(
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DECODE_REJECTS).parquet(path)
+    return spark.read.schema(DECODE_REJECTS).parquet(path).drop("day")
 
 
 # ---------------------------------------------------------------------------

@@ -13,6 +13,7 @@ result over the tables registered as views; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickbars.operators import bars as bars_ops
 from tickbars.operators import changes, report, trades
@@ -713,12 +714,12 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spike alerts of the bar archive read as a stream, with per-symbol state."""
     from tickbars.schemas import BAR_ARCHIVE
     from tickbars.session import run_dir
-    from tickbars.streaming.alerts import ALERTS, start_spike_alerts
+    from tickbars.streaming.alerts import read_alerts, start_spike_alerts
 
     base = run_dir(spark, "stream_spike_alerts")
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BAR_ARCHIVE.fields)
     start_spike_alerts(spark, _path(data_dir, "bar_archive"), f"{base}/alerts", f"{base}/cp", ddl).awaitTermination()
-    return spark.read.schema(ALERTS).parquet(f"{base}/alerts")
+    return read_alerts(spark, f"{base}/alerts")
 
 
 def stream_decode_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -746,29 +747,48 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = _registry(spark, data_dir)
     key_id, value_id = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
     start_feed_ingest(spark, _path(data_dir, "feed_frames"), key_id, value_id, f"{base}/out", f"{base}/cp").awaitTermination()
-    return spark.read.schema(FEED_TRADES).parquet(f"{base}/out/trades")
+    return spark.read.schema(FEED_TRADES).parquet(f"{base}/out/trades").drop("batch")
 
 
-def trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job: log stream to arrival-clock bars and 2% spike alerts, all checkpointed."""
-    from tickbars.session import run_dir
+def _live_job(spark: SparkSession, data_dir: str, base: str) -> None:
     from tickbars.sources.tables import schema_id
-    from tickbars.streaming.alerts import KEYED_ALERTS
     from tickbars.streaming.topics import start_trade_stream
 
-    base = run_dir(spark, "trade_stream_job")
     registry = _registry(spark, data_dir)
-    queries = start_trade_stream(
-        spark,
-        _path(data_dir, "topic_records"),
-        _trade_writers(spark, data_dir),
-        schema_id(registry, "price_aggregates-value"),
-        schema_id(registry, "alerts-value"),
-        base,
-    )
-    for query in queries:
+    ids = [schema_id(registry, f"{log}-value") for log in ("price_aggregates", "alerts")]
+    for query in start_trade_stream(spark, _path(data_dir, "topic_records"), _trade_writers(spark, data_dir), *ids, base):
         query.awaitTermination()
-    return spark.read.schema(KEYED_ALERTS).parquet(f"{base}/alerts")
+
+
+def trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live job: log stream to arrival-clock bars and 2% spike alerts, all checkpointed."""
+    from tickbars.session import run_dir
+    from tickbars.streaming.alerts import KEYED_ALERTS, read_alerts
+
+    base = run_dir(spark, "trade_stream_job")
+    _live_job(spark, data_dir, base)
+    return read_alerts(spark, f"{base}/alerts", KEYED_ALERTS)
+
+
+def live_trade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bars of the live job with the change of those that alert, after the feed fell silent.
+
+    The log is read to its end; then the clock moves on by one window without
+    new trades, and a second run closes the windows that were still open.
+    """
+    from tickbars.session import run_dir
+    from tickbars.streaming.alerts import KEYED_ALERTS, read_alerts
+    from tickbars.streaming.bars import BARS
+    from tickbars.streaming.topics import mark_clock
+
+    base = run_dir(spark, "live_trade_job")
+    _live_job(spark, data_dir, base)
+    last = spark.read.parquet(f"{base}/trades").agg(F.max("arrival_time")).first()[0]
+    if last is not None:
+        mark_clock(spark, base, last + 30_000)
+        _live_job(spark, data_dir, base)
+    alerts = read_alerts(spark, f"{base}/alerts", KEYED_ALERTS).select("symbol", "bucketStart", "changePercent")
+    return spark.read.schema(BARS).parquet(f"{base}/bars").drop("batch").join(alerts, ["symbol", "bucketStart"], "left")
 
 
 # ---------------------------------------------------------------------------

@@ -79,3 +79,16 @@ def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch: int, partition_by: str | None = None) -> None:
+    """Write a micro-batch's rows to its own part of a table, ``batch=<number>``.
+
+    A batch that was written completely is left as it is, so repeating it after
+    a failure adds nothing, and no earlier batch is read.
+    """
+    folder = f"{path}/batch={batch}"
+    if exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(folder)

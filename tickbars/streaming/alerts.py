@@ -1,20 +1,26 @@
-"""Streaming spike detection with per-symbol state across micro-batches.
+"""Streaming spike detection that keeps each symbol's last bar between micro-batches.
 
-State per symbol is the last processed bar's order key and its average.
-Within a micro-batch a symbol's bars are sorted by that key; exact copies
-and bars at or before the state's key are skipped (a replay or a duplicate
-delivery), so every bar is the baseline of the next exactly once.
+A micro-batch's bars are compared with the same day-split scan as in batch
+jobs, after the last bar of every symbol known so far, so no task holds a
+symbol's whole history.  Exact copies and bars at or before a symbol's last one
+are skipped: every bar is the baseline of the next exactly once.
+
+The last bars are stored in two folders that batches use in turn.  A batch that
+is repeated after a failure still finds what the batch before it left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tickbars.operators.changes import finite_bars, is_alert, with_changes
 from tickbars.schemas import BAR_ORDER
+from tickbars.sources.tables import stream_parquet, write_batch
 
 ALERTS = "symbol string, windowStart bigint, prevAvgPrice double, currAvgPrice double, changePercent double"
 KEYED_ALERTS = (
@@ -23,73 +29,13 @@ KEYED_ALERTS = (
 )
 
 
-def _detector(order: Sequence[str], threshold_pct: float, out_cols: Sequence[str]):
-    order = list(order)
-    n = len(order)
-
-    def detect(key, chunks, state):
-        import math
-
-        import pandas as pd
-
-        bars = pd.concat(list(chunks), ignore_index=True)
-        bars = bars[bars["avgPrice"].map(lambda x: x is not None and math.isfinite(x))]
-        bars = bars.drop_duplicates(subset=order + ["avgPrice"]).sort_values(order, kind="mergesort")
-        last_key, prev = None, None
-        if state.exists:
-            saved = state.get
-            last_key, prev = tuple(saved[:n]), saved[n]
-        rows = []
-        for bar in bars.itertuples(index=False):
-            k = tuple(getattr(bar, c) for c in order)
-            if last_key is not None and k <= last_key:
-                continue
-            curr = float(bar.avgPrice)
-            if prev is not None and prev != 0.0:
-                change = abs((curr - prev) / prev * 100.0)
-                if change >= threshold_pct:
-                    rec = {"symbol": key[0], "prevAvgPrice": prev, "currAvgPrice": curr, "changePercent": change}
-                    for c in out_cols:
-                        if c not in rec:
-                            rec[c] = getattr(bar, c)
-                    rows.append(rec)
-            last_key, prev = k, curr
-        if last_key is not None:
-            state.update((*last_key, prev))
-        yield pd.DataFrame(rows, columns=list(out_cols))
-
-    return detect
-
-
-def _state_schema(bars: DataFrame, order: Sequence[str]) -> str:
-    types = dict(bars.dtypes)
-    return ", ".join([f"{c} {types[c]}" for c in order] + ["prevAvg double"])
-
-
-def stream_spike_alerts(
-    bars: DataFrame,
-    threshold_pct: float = 2.0,
-    order: Sequence[str] = tuple(BAR_ORDER),
-    out_schema: str = ALERTS,
-) -> DataFrame:
-    """Alerts of a stream of bars, keeping each symbol's last average across batches.
-
-    Only this stateful step runs in Python: the bars of one symbol in one
-    micro-batch arrive as Arrow batches and are scanned in order.
-    """
-    out_cols = [f.split()[0] for f in out_schema.split(",")]
-    cols = list(dict.fromkeys(["symbol", *order, "avgPrice", *[c for c in out_cols if c in bars.columns]]))
-    return (
-        bars.select(*cols)
-        .groupBy("symbol")
-        .applyInPandasWithState(
-            _detector(order, float(threshold_pct), out_cols),
-            out_schema,
-            _state_schema(bars, order),
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
+def _after_last(bars: DataFrame, last: DataFrame | None, order: Sequence[str]) -> DataFrame:
+    """New bars (``_new``) and, before them, the last bar of each symbol."""
+    if last is None:
+        return bars.withColumn("_new", F.lit(True))
+    reached = last.select("symbol", F.struct(*order).alias("_reached"))
+    new = bars.join(reached, "symbol", "left").where(F.col("_reached").isNull() | (F.struct(*order) > F.col("_reached")))
+    return new.drop("_reached").withColumn("_new", F.lit(True)).unionByName(last.withColumn("_new", F.lit(False)))
 
 
 def start_spike_alerts(
@@ -102,17 +48,39 @@ def start_spike_alerts(
     order: Sequence[str] = tuple(BAR_ORDER),
     out_schema: str = ALERTS,
     available_now: bool = True,
+    publish: Callable[[DataFrame, int], None] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream a bars table (Parquet files) into an alerts table."""
-    from tickbars.sources.tables import stream_parquet
-
-    bars = stream_parquet(spark, spark.readStream.schema(bars_schema), bars_source)
-    alerts = stream_spike_alerts(bars, threshold_pct, order, out_schema)
-    writer = (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", alerts_out)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Stream a bars table (Parquet files) into an alerts table, read with :func:`read_alerts`.
+
+    ``publish`` gets each batch's stored alerts and the batch's number.
+    """
+    names = [c.split()[0] for c in out_schema.split(",")]
+    kept = list(dict.fromkeys(["symbol", *order, "avgPrice", "windowStart"]))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        s, bars = batch.sparkSession, finite_bars(batch).select(*kept).dropDuplicates()
+        states = [f"{checkpoint}/last_bars/{(batch_id + k) % 2}" for k in (0, 1)]
+        last = s.read.schema(bars.schema).parquet(states[1]) if batch_id else None
+        rows = _after_last(bars, last, order).persist(StorageLevel.DISK_ONLY)
+        try:
+            alerts = with_changes(rows, order).where(F.col("_new") & is_alert(threshold_pct))
+            write_batch(alerts.withColumn("currAvgPrice", F.col("avgPrice")).select(*names), alerts_out, batch_id)
+            newest = rows.groupBy("symbol").agg(F.max_by(F.struct(*kept), F.struct(*order)).alias("bar"))
+            newest.select("bar.*").write.mode("overwrite").parquet(states[0])
+        finally:
+            rows.unpersist()
+        if publish:
+            publish(s.read.schema(out_schema).parquet(f"{alerts_out}/batch={batch_id}"), batch_id)
+
+    reader = spark.readStream.schema(bars_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = stream_parquet(spark, reader, bars_source).writeStream.foreachBatch(per_batch)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def read_alerts(spark: SparkSession, path: str, schema: str = ALERTS) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).drop("batch")

@@ -74,13 +74,16 @@ def start_bars(
     clock: str = "arrival_time",
     delay: str = "0 seconds",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the bars query: trade files under ``source`` to a Parquet bars table.
 
+    ``max_files_per_trigger`` limits a micro-batch, so that a backlog is read in parts.
+
     With ``available_now`` it processes everything new and stops (a
     scheduled run); otherwise it keeps running.
     """
-    bars = stream_bars(read_trades_stream(spark, source), window_seconds, clock, delay)
+    bars = stream_bars(read_trades_stream(spark, source, max_files_per_trigger), window_seconds, clock, delay)
     writer = (
         bars.writeStream.format("parquet")
         .outputMode("append")
@@ -101,8 +104,13 @@ def dropped_rows(progress) -> int:
 
 def run_to_end(query: StreamingQuery) -> int:
     """Wait for an available-now query; return the trades its watermark dropped."""
-    query.awaitTermination()
-    return sum(dropped_rows(p) for p in query.recentProgress)
+    dropped, ended = {}, False
+    while not ended:
+        # Spark keeps only the newest reports, so they are gathered while the query runs
+        ended = query.awaitTermination(1)
+        for report in query.recentProgress:
+            dropped[report["batchId"]] = max(dropped.get(report["batchId"], 0), dropped_rows(report))
+    return sum(dropped.values())
 
 
 def read_bars_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,22 +1,32 @@
 """Streaming jobs over the framed trades log and the raw feed.
 
-Sinks that must hold each record once use ``foreachBatch`` with an
-anti-join against what is already stored, so a micro-batch replayed after a
-failure, or a record delivered twice, adds nothing.  Offsets (files read)
-are checkpointed, so a restarted query resumes where it stopped.
+Every sink keeps a micro-batch's rows under the batch's number, so a batch
+repeated after a failure adds nothing.  Records that may be delivered again in a
+later batch are compared with what is stored of the same days only.  Offsets
+(files read) are checkpointed, so a restarted query resumes where it stopped.
+
+``read`` and ``publish`` are further arguments of ``read_topic_stream`` and
+``write_topic``: ``{"fmt": "kafka", "options": {...}}`` for a broker, the size of
+micro-batches, where to start, or the number of log partitions.  A broker may
+get a batch again that failed after it was sent.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.operators.topics import encode_alerts, encode_bars
-from tickbars.plans.jobs import append_new, land_batch
+from tickbars.functions.timecols import utc_date
+from tickbars.operators.feed import classify, elements
+from tickbars.operators.topics import encode_alerts, encode_bars, encode_trades
+from tickbars.plans.jobs import LANDED_TRADES, land_batch, on_days
+from tickbars.schemas import FEED_FRAMES
+from tickbars.sources.tables import exists, stream_parquet, write_batch
 from tickbars.sources.topics import read_topic_stream, write_topic
-from tickbars.streaming.alerts import KEYED_ALERTS, stream_spike_alerts
+from tickbars.streaming.alerts import KEYED_ALERTS, start_spike_alerts
+from tickbars.streaming.bars import BARS, stream_bars
 
 RAW_RECORDS = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
@@ -47,13 +57,14 @@ def start_landing(
     rejects_out: str,
     checkpoint: str,
     available_now: bool = True,
+    read: dict | None = None,
 ) -> StreamingQuery:
     """Continuously decode log records into the landed trade table and the quarantine."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, writers, trades_out, rejects_out)
 
-    writer = read_topic_stream(spark, source).writeStream.foreachBatch(per_batch).option(
+    writer = read_topic_stream(spark, source, **(read or {})).writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", checkpoint
     )
     return _available_now(writer, available_now).start()
@@ -67,53 +78,57 @@ def start_feed_ingest(
     out: str,
     checkpoint: str,
     available_now: bool = True,
+    publish: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Continuously ingest feed messages: trades to the log and a table, rejects to quarantine.
 
     A ``frame_id`` is ingested once, also when its copy arrives in a later
-    micro-batch: frames already recorded under ``out/frames`` are skipped.
+    micro-batch: frames that other batches recorded under ``out/frames`` are
+    skipped.  Copies have the same receive time, so only its days are read.
     """
-    from tickbars.operators.feed import classify, elements
-    from tickbars.operators.topics import encode_trades
-    from tickbars.schemas import FEED_FRAMES
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        frames = batch.dropDuplicates(["frame_id"])
+        frames = batch.withColumn("day", utc_date(F.unix_millis("received_at"))).dropDuplicates(["frame_id"])
+        if exists(s, f"{out}/frames"):
+            others = s.read.parquet(f"{out}/frames").where(F.col("batch") != batch_id)
+            frames = frames.join(on_days(others, frames).select("frame_id"), "frame_id", "left_anti")
+        c = classify(frames).persist(StorageLevel.DISK_ONLY)
         try:
-            seen = s.read.parquet(f"{out}/frames")
-            frames = frames.join(seen, "frame_id", "left_anti")
-        except AnalysisException:
-            pass
-        c = classify(frames)
-        el = elements(c)
-        accepted = el.where(F.size("reasons") == 0).select(
-            "frame_id", "position", "symbol", "price", "volume", "timestamp"
-        )
-        append_new(accepted, f"{out}/trades", ["frame_id", "position"])
-        write_topic(encode_trades(accepted, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades", batch=batch_id)
-        whole = c.where(F.col("message_reason").isNotNull()).select(
-            "frame_id", F.lit(None).cast("int").alias("position"), F.array("message_reason").alias("reasons")
-        )
-        bad = el.where(F.size("reasons") > 0).select("frame_id", "position", "reasons")
-        append_new(whole.unionByName(bad), f"{out}/rejects", ["frame_id", "position"])
-        append_new(frames.select("frame_id"), f"{out}/frames", ["frame_id"])
-
-    from tickbars.sources.tables import stream_parquet
-
-    frames = stream_parquet(spark, spark.readStream.schema(FEED_FRAMES), source)
-    writer = frames.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _available_now(writer, available_now).start()
+            el = elements(c)
+            accepted = el.where(F.size("reasons") == 0).select("frame_id", "position", "symbol", "price", "volume", "timestamp")
+            write_batch(accepted, f"{out}/trades", batch_id)
+            whole = c.where(F.col("message_reason").isNotNull()).select(
+                "frame_id", F.lit(None).cast("int").alias("position"), F.array("message_reason").alias("reasons")
+            )
+            bad = el.where(F.size("reasons") > 0).select("frame_id", "position", "reasons")
+            write_batch(whole.unionByName(bad), f"{out}/rejects", batch_id)
+        finally:
+            c.unpersist()
+        stored = s.read.schema(accepted.schema).parquet(f"{out}/trades/batch={batch_id}")
+        write_topic(encode_trades(stored, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades", batch=batch_id, **(publish or {}))
+        write_batch(frames.select("frame_id", "day"), f"{out}/frames", batch_id, "day")
+
+    reader = spark.readStream.schema(FEED_FRAMES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = stream_parquet(spark, reader, source).writeStream.foreachBatch(per_batch)
+    return _available_now(writer.option("checkpointLocation", checkpoint), available_now).start()
 
 
 # ---------------------------------------------------------------------------
 # The whole live job: log -> bars -> alerts
 # ---------------------------------------------------------------------------
 
-STREAM_BARS = (
-    "symbol string, bucketStart bigint, windowStart bigint, windowEnd bigint, avgPrice double, "
-    "minPrice double, maxPrice double, totalVolume double, tradeCount bigint"
-)
+
+def mark_clock(spark: SparkSession, out: str, clock_ms: int) -> None:
+    """Tell the live job under ``out`` that the clock has reached ``clock_ms``, with or without trades.
+
+    On a quiet feed a scheduler calls this with the current time; the job then
+    closes the windows that end by then.
+    """
+    spark.createDataFrame([(clock_ms,)], "arrival_time bigint").write.mode("append").parquet(f"{out}/clock")
 
 
 def start_trade_stream(
@@ -127,71 +142,61 @@ def start_trade_stream(
     threshold_pct: float = 2.0,
     delay: str = "0 seconds",
     available_now: bool = True,
+    read: dict | None = None,
+    publish: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start the live job; returns its three queries.
 
     1. log records -> decoded once: valid trades into ``out/trades``
        (partitioned by day), undecodable records into ``out/rejects``;
     2. ``out/trades`` as a stream -> bars on the arrival clock (the record
-       time), appended to ``out/bars`` and published unkeyed to
-       ``out/price_aggregates``;
-    3. ``out/bars`` as a stream -> spike alerts with per-symbol state,
-       appended to ``out/alerts`` and published unkeyed to ``out/alerts_log``.
-
-    Streaming queries cannot share a subplan, and Spark rejects a stateful
-    Python step after an append-mode aggregation in one query, so stored
-    tables link the stages; each record is decoded once.  With
-    ``available_now`` each stage runs to completion before the next starts.
+       time), stored in ``out/bars`` and published unkeyed to
+       ``out/price_aggregates``; :func:`mark_clock` moves the clock too;
+    3. ``out/bars`` as a stream -> spike alerts with each symbol's last bar
+       kept, stored in ``out/alerts`` and published unkeyed to ``out/alerts_log``.
+
+    Stored tables link the stages, so each record is decoded once and each bar
+    built once.  With ``available_now`` each stage runs to completion before the
+    next starts.
     """
-    from tickbars.plans.jobs import LANDED_TRADES
-    from tickbars.streaming.bars import stream_bars
-
-    cp = f"{out}/_checkpoints"
+    cp, publish = f"{out}/_checkpoints", publish or {}
 
     def land(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, writers, f"{out}/trades", f"{out}/rejects")
 
     def bars_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, f"{out}/bars", ["symbol", "bucketStart"])
-        write_topic(encode_bars(batch, bars_id).select("value"), f"{out}/price_aggregates", "price_aggregates", batch=batch_id)
+        write_batch(batch, f"{out}/bars", batch_id)
+        stored = batch.sparkSession.read.schema(BARS).parquet(f"{out}/bars/batch={batch_id}")
+        write_topic(encode_bars(stored, bars_id).select("value"), f"{out}/price_aggregates", "price_aggregates", batch=batch_id, **publish)
 
-    def alerts_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, f"{out}/alerts", ["symbol", "bucketStart"])
-        write_topic(encode_alerts(batch, alerts_id).select("value"), f"{out}/alerts_log", "alerts", batch=batch_id)
+    def publish_alerts(alerts: DataFrame, batch_id: int) -> None:
+        write_topic(encode_alerts(alerts, alerts_id).select("value"), f"{out}/alerts_log", "alerts", batch=batch_id, **publish)
 
-    def ensure(path: str, ddl: str) -> None:
-        try:
-            spark.read.parquet(path)
-        except AnalysisException:
-            spark.createDataFrame([], ddl).write.parquet(path)
-
-    q1 = _available_now(
-        read_topic_stream(spark, source).writeStream.foreachBatch(land).option("checkpointLocation", f"{cp}/land"),
-        available_now,
-    ).start()
+    def ensure(path: str, ddl: str, folder: str) -> None:
+        """A stream's folder must exist, in the layout of its later files."""
+        if not exists(spark, path):
+            spark.createDataFrame([], ddl).write.parquet(f"{path}{folder}")
+
+    landing = read_topic_stream(spark, source, **(read or {})).writeStream.foreachBatch(land)
+    q1 = _available_now(landing.option("checkpointLocation", f"{cp}/land"), available_now).start()
     if available_now:
         q1.awaitTermination()
-    ensure(f"{out}/trades", LANDED_TRADES)
+    ensure(f"{out}/trades", LANDED_TRADES.replace(", day date", ""), "/day=1970-01-01")
+    ensure(f"{out}/clock", "arrival_time bigint", "")
     trades = (
         spark.readStream.schema(LANDED_TRADES)
         .parquet(f"{out}/trades")
         .withColumnRenamed("partition", "topic_partition")
         .withColumnRenamed("offset", "topic_offset")
     )
-    bars = stream_bars(trades, window_seconds, "arrival_time", delay)
-    q2 = _available_now(
-        bars.writeStream.outputMode("append").foreachBatch(bars_batch).option("checkpointLocation", f"{cp}/bars"),
-        available_now,
-    ).start()
+    marks = spark.readStream.schema("arrival_time bigint").parquet(f"{out}/clock")
+    bars = stream_bars(trades.unionByName(marks, allowMissingColumns=True), window_seconds, "arrival_time", delay)
+    building = bars.writeStream.outputMode("append").foreachBatch(bars_batch)
+    q2 = _available_now(building.option("checkpointLocation", f"{cp}/bars"), available_now).start()
     if available_now:
         q2.awaitTermination()
-    ensure(f"{out}/bars", STREAM_BARS)
-    bar_stream = spark.readStream.schema(STREAM_BARS).parquet(f"{out}/bars")
-    alerts = stream_spike_alerts(bar_stream, threshold_pct, ["bucketStart"], KEYED_ALERTS)
-    q3 = _available_now(
-        alerts.writeStream.outputMode("append").foreachBatch(alerts_batch).option(
-            "checkpointLocation", f"{cp}/alerts"
-        ),
-        available_now,
-    ).start()
+    ensure(f"{out}/bars", BARS, "/batch=-1")
+    q3 = start_spike_alerts(
+        spark, f"{out}/bars", f"{out}/alerts", f"{cp}/alerts", BARS, threshold_pct, ["bucketStart"], KEYED_ALERTS, available_now, publish_alerts
+    )
     return [q1, q2, q3]
