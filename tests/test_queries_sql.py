@@ -45,6 +45,10 @@ MORE = [
     ("bar_archive_dedup", q.bar_archive_dedup, q.BAR_ARCHIVE_DEDUP_SQL),
     ("alert_episodes", q.alert_episodes, q.ALERT_EPISODES_SQL),
     ("bar_archive_validate", q.bar_archive_validate, q.BAR_ARCHIVE_VALIDATE_SQL),
+    ("alert_outcomes", q.alert_outcomes, q.ALERT_OUTCOMES_SQL),
+    ("symbol_ticker_24h", q.symbol_ticker_24h, q.SYMBOL_TICKER_24H_SQL),
+    ("basket_audit", q.basket_audit, q.BASKET_AUDIT_SQL),
+    ("misprint_alert_job", q.misprint_alert_job, q.MISPRINT_ALERTS_SQL),
 ]
 
 
@@ -53,3 +57,18 @@ def test_more_jobs_match_sql(spark, sf_mid, name, job, sql):
     from tests.oracle import assert_same
 
     assert_same(job(spark, sf_mid), sf_mid, sql)
+
+
+def test_report_of_published_bars_equals_that_of_the_bars(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from tickbars.functions.timecols import utc_date
+    from tickbars.operators.report import daily_report
+
+    bars = spark.read.parquet(f"{sf_small}/bar_archive.parquet").withColumn("day", utc_date("windowStart"))
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("day", "symbol", "rank", "openPrice", "closePrice", F.round("avgPrice", 6)).collect())
+
+    got = rows(q.published_bars_report_job(spark, sf_small))
+    assert got == rows(daily_report(bars)) and got

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.numeric import change_percent
@@ -148,3 +148,31 @@ def bar_gaps(bars: DataFrame) -> DataFrame:
         )
         .where(F.col("bars") >= 2)
     )
+
+
+def alert_outcomes(bars: DataFrame, horizon_minutes: int = 15, threshold_pct: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """How much of each alert's move was undone by the last bar that follows within the horizon.
+
+    ``undonePercent`` is 0 when the new price held, 100 when it went all the
+    way back and negative when the move went on; null when no bar follows in
+    time.  A symbol is split into days (or longer blocks for longer horizons);
+    the bars that begin a block are also given to the block before, whose last
+    alerts need them.
+    """
+    reach = horizon_minutes * 60_000
+    block = max(reach, MS_PER_DAY)
+    own, before = (F.floor((F.col("windowStart") - F.lit(back)) / F.lit(block)) for back in (0, reach))
+    placed = with_changes(finite_bars(bars), distinct=True).withColumn("_own", own)
+    placed = placed.withColumn("_block", F.explode(F.array_distinct(F.array("_own", before))))
+    near = Window.partitionBy("symbol", "_block").orderBy("windowStart").rangeBetween(0, reach)
+    order = F.struct(*BAR_ORDER)
+    alerts = placed.withColumn("_later", F.max(order).over(near)).where((F.col("_block") == F.col("_own")) & is_alert(threshold_pct))
+    curr, prev, later = F.col("avgPrice"), F.col("prevAvgPrice"), F.col("laterAvgPrice")
+    return alerts.withColumn("laterAvgPrice", F.when(F.col("_later") > order, F.col("_later.avgPrice"))).select(
+        "symbol",
+        "windowStart",
+        "prevAvgPrice",
+        curr.alias("currAvgPrice"),
+        "laterAvgPrice",
+        ((curr - later) / (curr - prev) * 100.0).alias("undonePercent"),
+    )

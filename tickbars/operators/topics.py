@@ -54,14 +54,15 @@ def decode_values(
     records: DataFrame,
     writers: dict[int, list[tuple[str, str, object]]],
     reader: list[tuple[str, str, object]] = TRADE_READER,
+    finite_fields: tuple[str, ...] = ("price", "volume"),
 ) -> DataFrame:
     """Decode framed values under their writer schemas into the reader's fields.
 
     Adds ``schema_id`` (header id, null when the header is bad), ``known``
     (the id is one of ``writers``), ``body_ok`` (the body is exactly one
     record of that schema), one column per reader field (null unless
-    ``body_ok``) and ``reason``, the first failed check of a trade (null when
-    valid).  Everything comes from one struct expression, so a predicate
+    ``body_ok``) and ``reason``, the first failed check (null when valid);
+    ``finite_fields`` must be finite numbers.  Everything comes from one struct expression, so a predicate
     pushed below it carries a single copy of the decoding.
     """
     d = records.withColumn("_sid", avro.header_schema_id("value"))
@@ -84,13 +85,14 @@ def decode_values(
     combined = f"transform(array(named_struct({', '.join(structs)})), lv_x -> named_struct({', '.join(items)}))[0]" \
         if writers else f"named_struct({', '.join(items)})"
     known = f"_sid IN ({', '.join(str(x) for x in writers)})" if writers else "false"
-    finite = "NOT isnan(lv_y.{c}) AND abs(lv_y.{c}) != double('Infinity')"
+    finite = " AND ".join(f"NOT isnan(lv_y.{c}) AND abs(lv_y.{c}) != double('Infinity')" for c in finite_fields)
     reason = (
         "CASE WHEN value IS NULL THEN 'null_value' "
         "WHEN NOT coalesce(octet_length(value) >= 5 AND substring(value, 1, 1) = X'00', false) THEN 'bad_magic' "
         f"WHEN NOT coalesce({known}, false) THEN 'unknown_schema' "
         "WHEN NOT lv_y.body_ok THEN 'bad_body' "
-        f"WHEN NOT ({finite.format(c='price')} AND {finite.format(c='volume')}) THEN 'non_finite' END"
+        + (f"WHEN NOT ({finite}) THEN 'non_finite' " if finite else "")
+        + "END"
     )
     fields_out = ", ".join(f"'{n}', lv_y.{n}" for n in ["body_ok", *[r[0] for r in reader]])
     whole = f"transform(array({combined}), lv_y -> named_struct({fields_out}, 'reason', {reason}))[0]"
@@ -114,14 +116,15 @@ def _sql_literal(value) -> str:
     return repr(value)
 
 
-def decode_reason():
-    """First failed check of a decoded record (see :func:`decode_values`)."""
-    return F.col("reason")
-
-
 def decoded_trades(records: DataFrame, writers) -> DataFrame:
     """Distinct records decoded, with ``reason`` (null for valid trades)."""
-    return decode_values(spread(dedup_records(with_record_time(records)), ["partition", "offset"]), writers)
+    return decode_values(dedup_records(spread(with_record_time(records), RECORD_KEY)), writers)
+
+
+def decoded_bars(records: DataFrame, writers) -> DataFrame:
+    """Distinct records of a bars log decoded, with ``reason`` (null for valid bars)."""
+    reader = [(name, kind, None) for name, kind in BAR_FIELDS]
+    return decode_values(dedup_records(spread(with_record_time(records), RECORD_KEY)), writers, reader, finite_fields=())
 
 
 def landed_trades(decoded: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ def with_record_time(records: DataFrame) -> DataFrame:
 
 def decode_versions(records: DataFrame, writers) -> DataFrame:
     """Records whose body parses under its writer schema, projected onto the reader schema."""
-    d = decode_values(spread(dedup_records(with_record_time(records)), ["partition", "offset"]), writers)
+    d = decode_values(dedup_records(spread(with_record_time(records), RECORD_KEY)), writers)
     return d.where("body_ok").select(
         "partition",
         "offset",

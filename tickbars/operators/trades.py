@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numeric import is_finite
-from tickbars.functions.timecols import utc_date
+from tickbars.functions.timecols import MS_PER_DAY, utc_date
 
 TRADE_KEY = ["topic_partition", "topic_offset"]
 
@@ -97,3 +99,74 @@ def as_trades(records: DataFrame, columns: dict[str, str] | None = None) -> Data
     return records.select(
         *[F.col(columns.get(name, name)).cast(typ).alias(name) for name, typ in TRADE_TYPES.items()]
     )
+
+
+def symbol_ticker(trades: DataFrame, span_ms: int = MS_PER_DAY) -> DataFrame:
+    """Per symbol: last price, and change, range, volume and volume-weighted price of the last 24 hours.
+
+    The hours end at the newest trade of all symbols.  A symbol's change starts
+    from its last trade before them, however old.
+    """
+    kept = finite(trades)
+    newest = kept.agg(F.max("timestamp")).first()[0]
+    since = F.lit(newest).cast("bigint") - F.lit(span_ms)
+    recent, place = F.col("timestamp") > since, F.struct("timestamp", *TRADE_KEY)
+    price, volume = F.when(recent, F.col("price")), F.when(recent, F.col("volume"))
+    board = dedup_trades(kept).groupBy("symbol").agg(
+        F.max_by("price", place).alias("lastPrice"),
+        F.max("timestamp").alias("lastTime"),
+        F.max_by("price", F.when(~recent, place)).alias("openPrice"),
+        F.min(price).alias("low"),
+        F.max(price).alias("high"),
+        F.coalesce(F.sum(volume), F.lit(0.0)).alias("volume"),
+        F.count(price).alias("trades"),
+        F.sum(price * volume).alias("_value"),
+    )
+    opened = F.nullif(F.col("openPrice"), F.lit(0.0))
+    return board.select(
+        "symbol",
+        "lastPrice",
+        "lastTime",
+        "openPrice",
+        ((F.col("lastPrice") - opened) / opened * 100.0).alias("changePercent"),
+        "low",
+        "high",
+        "volume",
+        "trades",
+        (F.col("_value") / F.nullif(F.col("volume"), F.lit(0.0))).alias("vwap"),
+    )
+
+
+def _spelling(symbol: str):
+    """A symbol without outer spaces and with A-Z in lower case; other characters stay."""
+    return F.translate(F.trim(symbol), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def basket_audit(baskets: DataFrame, trades: DataFrame) -> DataFrame:
+    """Trades of every basket member, and traded symbols that differ from it only in case or outer spaces."""
+    members = baskets.groupBy("basket", "symbol").agg(F.count(F.lit(1)).alias("listed"))
+    traded = dedup_trades(trades).groupBy("symbol").agg(F.count(F.lit(1)).alias("n"))
+    spelled = traded.select(F.col("symbol").alias("other"), "n", _spelling("symbol").alias("_spelling"))
+    same = F.col("symbol") == F.col("other")
+    return (
+        members.withColumn("_spelling", _spelling("symbol"))
+        .join(spelled, "_spelling", "left")
+        .groupBy("basket", "symbol", "listed")
+        .agg(
+            F.coalesce(F.sum(F.when(same, F.col("n"))), F.lit(0)).alias("trades"),
+            F.sort_array(F.collect_list(F.when(~same, F.col("other")))).alias("similar"),
+        )
+    )
+
+
+def with_misprints(trades: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Distinct usable trades with ``misprint``: priced beyond ``factor`` times the day's median, or below its share.
+
+    The median is exact, per symbol and UTC day; Spark counts equal prices
+    before the shuffle, so a task holds a day's distinct prices, not its trades.
+    """
+    kept = usable(dedup_trades(trades)).withColumn("_day", utc_date("timestamp"))
+    middle = kept.groupBy("symbol", "_day").agg(F.median("price").alias("_median"))
+    price, median = F.col("price"), F.col("_median")
+    far = (price > median * F.lit(factor)) | (price < median / F.lit(factor))
+    return kept.join(middle, ["symbol", "_day"]).withColumn("misprint", far).drop("_day", "_median")

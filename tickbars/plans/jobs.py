@@ -175,6 +175,49 @@ def _overwrite_days(df: DataFrame, path: str, days: list[dt.date] | None) -> Non
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
+def misprint_alerts(spark: SparkSession, trades: DataFrame, out: str | None = None, threshold_pct: float = 2.0) -> DataFrame:
+    """Alerts that exist only because of misprinted prices (``false``), and those that misprints hide (``hidden``).
+
+    Under ``out``: ``misprints`` names each misprinted trade by its place in the
+    log, ``bars`` holds the bars made without them.
+    """
+    from tickbars.operators.bars import window_bars
+    from tickbars.operators.changes import is_alert, with_changes
+    from tickbars.operators.trades import TRADE_KEY, with_misprints
+
+    out = out or run_dir(spark, "misprints")
+    with_misprints(trades).write.parquet(f"{out}/trades")
+    marked = spark.read.parquet(f"{out}/trades")
+    marked.where("misprint").select(*TRADE_KEY, "symbol", "price", "timestamp").write.parquet(f"{out}/misprints")
+    window_bars(marked.where("NOT misprint")).write.parquet(f"{out}/bars")
+
+    def alerts(bars: DataFrame, status: str) -> DataFrame:
+        found = with_changes(bars, ["bucketStart"]).where(is_alert(threshold_pct))
+        return found.select(
+            "symbol", "bucketStart", F.lit(status).alias("status"), "prevAvgPrice", F.col("avgPrice").alias("currAvgPrice"), "changePercent"
+        )
+
+    both = alerts(window_bars(marked), "false").unionByName(alerts(spark.read.parquet(f"{out}/bars"), "hidden"))
+    values = ["status", "prevAvgPrice", "currAvgPrice", "changePercent"]
+    alone = both.groupBy("symbol", "bucketStart").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*values)).alias("alert"))
+    return alone.where("n = 1").select("symbol", "bucketStart", "alert.*")
+
+
+def report_published_bars(spark: SparkSession, log: str, registry: DataFrame, rejects_out: str | None = None) -> DataFrame:
+    """The daily report of the bars in a published log; records that do not decode are set aside."""
+    from tickbars.operators.report import daily_report
+    from tickbars.operators.topics import decoded_bars, writer_schemas
+    from tickbars.sources.tables import schema_ids
+    from tickbars.sources.topics import read_topic
+
+    base = run_dir(spark, "published_bars")
+    decoded_bars(read_topic(spark, log), writer_schemas(schema_ids(registry, "price_aggregates-value"))).write.parquet(f"{base}/decoded")
+    decoded = spark.read.parquet(f"{base}/decoded")
+    decoded.where("reason IS NOT NULL").select("partition", "offset", "reason").write.parquet(rejects_out or f"{base}/rejects")
+    bars = decoded.where("reason IS NULL").withColumn("day", utc_date("windowStart"))
+    return daily_report(bars.select(*BAR_ARCHIVE_COLUMNS))
+
+
 # ---------------------------------------------------------------------------
 # Spike detection one day at a time
 # ---------------------------------------------------------------------------

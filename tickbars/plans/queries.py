@@ -791,6 +791,123 @@ def live_trade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(BARS).parquet(f"{base}/bars").drop("batch").join(alerts, ["symbol", "bucketStart"], "left")
 
 
+# ---------------------------------------------------------------------------
+# Questions of the market desk
+# ---------------------------------------------------------------------------
+
+ALERT_OUTCOMES_SQL = """
+WITH b AS (
+  SELECT *, row_number() OVER w AS n, lag(avgPrice) OVER w AS prev
+  FROM (SELECT DISTINCT * FROM bar_archive WHERE isfinite(avgPrice))
+  WINDOW w AS (PARTITION BY symbol ORDER BY windowStart, windowEnd, avgPrice, minPrice, maxPrice, totalVolume, tradeCount)
+),
+a AS (SELECT * FROM b WHERE prev <> 0 AND abs((avgPrice - prev) / prev * 100.0) >= 2.0),
+j AS (
+  SELECT a.symbol, a.n, a.windowStart, a.prev, a.avgPrice, arg_max(l.avgPrice, l.n) AS later
+  FROM a LEFT JOIN b l ON l.symbol = a.symbol AND l.n > a.n AND l.windowStart <= a.windowStart + 900000
+  GROUP BY ALL
+)
+SELECT symbol, windowStart, prev AS prevAvgPrice, avgPrice AS currAvgPrice, later AS laterAvgPrice,
+       (avgPrice - later) / (avgPrice - prev) * 100.0 AS undonePercent
+FROM j
+"""
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each spike alert's move was undone within 15 minutes."""
+    return changes.alert_outcomes(_bar_archive(spark, data_dir))
+
+
+SYMBOL_TICKER_24H_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (topic_partition, topic_offset) * FROM trade_archive WHERE isfinite(price) AND isfinite(volume)
+),
+s AS (SELECT max("timestamp") - 86400000 AS since FROM t),
+g AS (
+  SELECT symbol,
+    last(price ORDER BY "timestamp", topic_partition, topic_offset) AS lastPrice, max("timestamp") AS lastTime,
+    last(price ORDER BY "timestamp", topic_partition, topic_offset) FILTER ("timestamp" <= since) AS openPrice,
+    min(price) FILTER ("timestamp" > since) AS low, max(price) FILTER ("timestamp" > since) AS high,
+    coalesce(sum(volume) FILTER ("timestamp" > since), 0) AS volume, count(*) FILTER ("timestamp" > since) AS trades,
+    sum(price * volume) FILTER ("timestamp" > since) AS value
+  FROM t, s GROUP BY symbol
+)
+SELECT symbol, lastPrice, lastTime, openPrice, (lastPrice - openPrice) / nullif(openPrice, 0) * 100 AS changePercent,
+       low, high, volume, trades, value / nullif(volume, 0) AS vwap
+FROM g
+"""
+
+
+def symbol_ticker_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market board: last price, 24-hour change, range, volume and volume-weighted price."""
+    return trades.symbol_ticker(_trade_archive(spark, data_dir))
+
+
+BASKET_AUDIT_SQL = """
+WITH t AS (
+  SELECT symbol AS other, count(*) AS n, translate(trim(symbol, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS spelling
+  FROM (SELECT DISTINCT ON (topic_partition, topic_offset) * FROM trade_archive) GROUP BY symbol
+),
+m AS (
+  SELECT basket, symbol, count(*) AS listed, translate(trim(symbol, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS spelling
+  FROM watch_baskets GROUP BY basket, symbol
+)
+SELECT basket, symbol, listed, CAST(coalesce(sum(n) FILTER (other = symbol), 0) AS BIGINT) AS trades,
+       coalesce(list(other ORDER BY other) FILTER (other <> symbol), []) AS similar
+FROM m LEFT JOIN t USING (spelling) GROUP BY basket, symbol, listed
+"""
+
+
+def basket_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch-basket members with their trades, and traded symbols they may have been meant to name."""
+    return trades.basket_audit(read_table(spark, data_dir, "watch_baskets"), _trade_archive(spark, data_dir))
+
+
+_MARKED_TRADES_SQL = """
+  SELECT t.*, price > 10 * m OR price < m / 10 AS misprint
+  FROM (
+    SELECT *, median(price) OVER (PARTITION BY symbol, floor("timestamp" / 86400000)) AS m
+    FROM (SELECT DISTINCT ON (topic_partition, topic_offset) * FROM trade_archive WHERE isfinite(price) AND isfinite(volume) AND volume >= 0)
+  ) t
+"""
+_ALERTS_OF_SQL = """
+  SELECT * FROM (
+    SELECT *, abs((currAvgPrice - prevAvgPrice) / nullif(prevAvgPrice, 0) * 100.0) AS changePercent FROM (
+      SELECT symbol, bucketStart, currAvgPrice, lag(currAvgPrice) OVER (PARTITION BY symbol ORDER BY bucketStart) AS prevAvgPrice
+      FROM (SELECT symbol, CAST(floor("timestamp" / 30000) * 30000 AS BIGINT) AS bucketStart, avg(price) AS currAvgPrice FROM {trades} GROUP BY ALL)
+    )
+  ) WHERE changePercent >= 2.0
+"""
+MISPRINT_ALERTS_SQL = f"""
+WITH t AS ({_MARKED_TRADES_SQL}), clean AS (SELECT * FROM t WHERE NOT misprint),
+a AS ({_ALERTS_OF_SQL.format(trades="t")}), b AS ({_ALERTS_OF_SQL.format(trades="clean")})
+SELECT symbol, bucketStart, 'false' AS status, prevAvgPrice, currAvgPrice, changePercent FROM a ANTI JOIN b USING (symbol, bucketStart)
+UNION ALL
+SELECT symbol, bucketStart, 'hidden', prevAvgPrice, currAvgPrice, changePercent FROM b ANTI JOIN a USING (symbol, bucketStart)
+"""
+
+
+def misprint_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts that misprinted prices cause or hide; bars are rebuilt without misprints."""
+    from tickbars.plans import jobs
+
+    return jobs.misprint_alerts(spark, _trade_archive(spark, data_dir))
+
+
+def published_bars_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accumulated bars published to their log, read back from it and reported by day."""
+    from tickbars.operators import topics
+    from tickbars.plans import jobs
+    from tickbars.session import run_dir
+    from tickbars.sources.tables import schema_id
+    from tickbars.sources.topics import write_topic
+
+    log, registry = run_dir(spark, "price_aggregates_log"), _registry(spark, data_dir)
+    framed = topics.encode_bars(bars_ops.bar_archive_dedup(_bar_archive(spark, data_dir)), schema_id(registry, "price_aggregates-value"))
+    write_topic(framed.select("value"), log, "price_aggregates")
+    return jobs.report_published_bars(spark, log, registry)
+
+
 # ---------------------------------------------------------------------------
 # Models of bar behaviour
 # ---------------------------------------------------------------------------
