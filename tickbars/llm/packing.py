@@ -83,7 +83,7 @@ def pack_sequences(documents: DataFrame, tokenizer_path: str, end_id: int, capac
         words, task, seen = encoder(), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
-            texts = words.encode(batch.column(1).to_pylist())
+            texts = words.encode(batch.column(1))
             for doc, found in zip(batch.column(0).to_pylist(), texts, strict=True):
                 ids = found.tobytes() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):

@@ -50,16 +50,6 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
-        found[: len(total)] += total
-        total = found
-    token = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(token), pa.array(total[token])], ["token", "count"])
-
-
 def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every text, end each document with ``end_id``, and write the store to ``path``.
 
@@ -67,18 +57,28 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
     each; rows without ``doc_id`` come first.
     """
     spark, encoder, end = documents.sparkSession, shared_encoder(documents.sparkSession, tokenizer_path), np.array([end_id], "<u4")
+    names, used = ["doc_id", "ids", "used"], pa.list_(pa.struct([("token", pa.int64()), ("count", pa.int64())]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, tail = encoder(), end.tobytes()
+        words, tail, total = encoder(), end.tobytes(), np.zeros(0, np.int64)
         for batch in batches:
-            ids = [x.tobytes() + tail for x in words.encode(batch.column(1).to_pylist())]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids = [x.tobytes() + tail for x in words.encode(batch.column(1))]
+            found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), used)], names)
+        # the last row of a task holds how often it met each token
+        token = np.flatnonzero(total)
+        pairs = pa.StructArray.from_arrays([pa.array(token), pa.array(total[token])], fields=list(used.value_type))
+        counted = pa.ListArray.from_arrays(pa.array([0, len(token)], pa.int32()), pairs, type=used)
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), counted], names)
 
     work = run_dir(spark, "token_store")
-    text_rows(documents).mapInArrow(encode, "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{work}/ids")
+    rows = text_rows(documents).mapInArrow(encode, "doc_id long, ids binary, used array<struct<token: long, count: long>>")
+    rows.write.option("compression", "zstd").parquet(f"{work}/ids")
     encoded = spark.read.parquet(f"{work}/ids")
 
-    counts = encoded.select("ids").mapInArrow(_counts, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
+    counts = encoded.select(F.inline("used")).groupBy("token").agg(F.sum("count").alias("count"))
     # one row per token of the vocabulary, whatever the corpus's size
     ranks = sorted(((r["count"], r["token"]) for r in counts.collect()), key=lambda x: (-x[0], x[1]))
     table = [(i, token, count) for i, (count, token) in enumerate(ranks)]
@@ -87,24 +87,20 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
     rank[[t for _, t, _ in table]] = np.arange(len(table))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
             control, data = zip(*(pack(rank[x]) for x in ids), strict=True) if ids else ((), ())
-            sizes = pa.array([len(x) for x in ids], pa.int64())
-            yield pa.record_batch([batch.column(0), sizes, pa.array(control, pa.binary()), pa.array(data, pa.binary())], ["doc_id", "n_tokens", "control", "data"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, at = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ends = at + np.cumsum(batch.column(1).to_numpy())
-            starts = np.concatenate([[at], ends])[:-1].astype(np.int64)
+            sizes = np.array([len(x) for x in ids], np.int64)
+            ends = at + np.cumsum(sizes)
+            columns = [np.full(len(ids), shard), ends - sizes, batch.column(0), sizes, pa.array(control, pa.binary()), pa.array(data, pa.binary())]
             at = int(ends[-1]) if len(ends) else at
-            fixed = [pa.array(np.full(len(ends), shard, np.int64)), pa.array(starts)]
-            yield pa.record_batch(fixed + batch.columns, ["shard", "place", *batch.schema.names])
+            yield pa.record_batch([pa.array(x) for x in columns], ["shard", "place", "doc_id", "n_tokens", "control", "data"])
 
-    packed = "doc_id long, n_tokens long, control binary, data binary"
-    ordered = encoded.mapInArrow(compress, packed).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "data")
-    ordered.mapInArrow(place, f"shard long, place long, {packed}").write.option("compression", "zstd").parquet(f"{path}/shards")
+    # ids are put in order before they are compressed: finding the ranges reads the rows twice
+    ordered = encoded.where(F.col("ids").isNotNull()).select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    packed = ordered.mapInArrow(compress, "shard long, place long, doc_id long, n_tokens long, control binary, data binary")
+    packed.write.option("compression", "zstd").parquet(f"{path}/shards")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

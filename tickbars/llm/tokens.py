@@ -6,32 +6,30 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
-import xxhash
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 _PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
-_PUNCTUATION = b".,;:!?"
+_PUNCTUATION, _DIGITS = ".,;:!?", "0123456789"
 #: Words a task remembers; beyond it, it starts afresh.
-_REMEMBERED = 4_000_000
-_TEXTS_AT_ONCE = 1000
+_REMEMBERED = 2_000_000
+_TEXTS_AT_ONCE = 2000
 _encoders: dict[int, WordEncoder] = {}
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
-
-
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
     For tokenizers that lower-case, drop white space, and split letters from
     digits and punctuation, so that a text's ids are those of its words in
-    turn.  Only words that were not met before go through the library.  Words
-    are known by 64-bit hashes; their ids lie one after another in one array.
+    turn.  Each word of a batch is looked up once, and only words that were not
+    met before go through the library.  The ids of all known words lie one
+    after another in one array.
     """
 
     def __init__(self, tokenizer_json: str, end_of_word: str = "</w>"):
@@ -42,74 +40,76 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids = pd.Index(np.zeros(0, np.uint64)), np.zeros(0, "<u4")
-        self.edges = np.zeros(1, np.int64)
+        self.known: dict[str, int] = {}
+        self.ids, self.edges = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-    def _whole(self, text: bytes) -> np.ndarray:
-        return np.array(self.library.encode(text.decode(), add_special_tokens=False).ids, "<u4")
+    def _each(self, texts: list[str]) -> list[bytes]:
+        """The library's ids of each text, as bytes."""
+        return [np.array(x.ids, "<u4").tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _library_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _library_ids(self, words: list[str]) -> dict[str, bytes]:
         """Words of plain letters go through the library together; a token with a word's end closes each."""
-        letters = [w for w in words if _PLAIN(w.decode())]
-        text = b" ".join(letters).decode()
-        ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        letters = [w for w in words if _PLAIN(w)]
+        ids = np.frombuffer(self._each([" ".join(letters)])[0], "<u4")
         stops, packed = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), ids.tobytes()
         found = {w: packed[a:b] for w, a, b in zip(letters, [0, *stops[:-1]], stops, strict=True)} if letters else {}
-        return found | {w: self._whole(w).tobytes() for w in words if w not in found}
+        others = [w for w in words if w not in found]
+        return found | dict(zip(others, self._each(others), strict=True))
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Add new, distinct words, and what is left of them without punctuation at the end."""
         cores = []
         for word in words:
             core = word.rstrip(_PUNCTUATION)
             # punctuation after a letter or digit is encoded apart from it
-            apart = core and len(core) < len(word) and (core[-1:].isalnum() or core.decode()[-1].isalpha())
+            apart = core and len(core) < len(word) and (core[-1].isalpha() or core[-1] in _DIGITS)
             cores.append(core if apart else word)
-        place = self.known.get_indexer(_hashes(cores))
-        # of words that are not known, these are not used
-        starts, ends = (4 * self.edges[place]).tolist(), (4 * self.edges[np.minimum(place + 1, len(self.known))]).tolist()
-        tails = {w[len(c) :] for w, c in zip(words, cores, strict=True)} - {b""}
-        new = self._library_ids(list(dict.fromkeys([c for c, at in zip(cores, place.tolist(), strict=True) if at < 0])))
-        tail_ids = {b"": b""} | {t: self._whole(t).tobytes() for t in tails}
-        packed = self.ids.tobytes()
-        found = [
-            (new[c] if c in new else packed[a:b]) + tail_ids[w[len(c) :]]
-            for w, c, a, b in zip(words, cores, starts, ends, strict=True)
-        ]
-        listed = set(words)
-        more = [c for c in new if c not in listed]
-        found += [new[c] for c in more]
-        self.known = pd.Index(np.concatenate([self.known.to_numpy(), _hashes(words + more)]))
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
-        self.edges = np.concatenate([self.edges, self.edges[-1] + np.cumsum([len(x) // 4 for x in found])])
-
-    def encode(self, texts: list[bytes | None]) -> Iterator[np.ndarray]:
+        tails = list({w[len(c) :] for w, c in zip(words, cores, strict=True)})
+        tail_ids = dict(zip(tails, self._each(tails), strict=True))
+        new = self._library_ids([c for c in dict.fromkeys(cores) if c not in self.known])
+        old, edges = self.ids.tobytes(), self.edges
+        found = dict(new)
+        for word, core in zip(words, cores, strict=True):
+            if word not in found:
+                at = self.known.get(core)
+                ids = new[core] if at is None else old[4 * edges[at] : 4 * edges[at + 1]]
+                found[word] = ids + tail_ids[word[len(core) :]]
+        self.known.update(zip(found, range(len(self.known), len(self.known) + len(found)), strict=True))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found.values()), "<u4")])
+        self.edges = np.concatenate([edges, edges[-1] + np.cumsum([len(x) // 4 for x in found.values()], dtype=np.int64)])
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each word stands among the known ones."""
+        place = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(place < 0)
+        if not len(missing):
+            return place
+        if len(self.known) > _REMEMBERED:
+            self._forget()
+            missing = range(len(words))
+        self._learn([words[i] for i in missing])
+        place[missing] = [self.known[words[i]] for i in missing]
+        return place
+
+    def encode(self, texts: pa.Array | list[bytes | None]) -> Iterator[np.ndarray]:
         """Each text's ids as unsigned 32-bit integers; null and blank texts have none."""
+        texts = pc.fill_null(pa.array(texts, pa.binary()).cast(pa.string()), "")
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            yield from self._encode([t or b"" for t in texts[at : at + _TEXTS_AT_ONCE]])
+            yield from self._encode(texts.slice(at, _TEXTS_AT_ONCE))
 
-    def _encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+    def _encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         # may hold a special token, which the library finds before it lower-cases
-        special = [b"<|" in t for t in texts]
-        split = [[] if s else t.lower().split() for t, s in zip(texts, special, strict=True)]
-        words = [w for mine in split for w in mine]
-        hashes = _hashes(words)
-        place = self.known.get_indexer(hashes)
-        missing = np.flatnonzero(place < 0)
-        if len(missing):
-            if len(self.known) > _REMEMBERED:
-                self._forget()
-                missing = np.arange(len(words))
-            _, first = np.unique(hashes[missing], return_index=True)
-            self._learn([words[i] for i in missing[first].tolist()])
-            place = self.known.get_indexer(hashes)
+        special = pc.match_substring(texts, "<|")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(special, "", texts)))
+        words = split.flatten().dictionary_encode()
+        place = self._places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         start = self.edges[place]
         many = self.edges[place + 1] - start
         ends = np.cumsum(many)
         ids = self.ids[np.arange(many.sum()) + np.repeat(start - ends + many, many)]
-        stops = np.concatenate([[0], ends])[np.cumsum([len(w) for w in split])].tolist()
-        for text, whole, a, b in zip(texts, special, [0, *stops[:-1]], stops, strict=True):
-            yield self._whole(text) if whole else ids[a:b]
+        stops = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())].tolist()
+        for i, (whole, a, b) in enumerate(zip(special.to_pylist(), [0, *stops[:-1]], stops, strict=True)):
+            yield np.frombuffer(self._each([texts[i].as_py()])[0], "<u4") if whole else ids[a:b]
 
 
 def read_tokenizer(path: str) -> str:
