@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickbars.llm.text import text_rows
 from tickbars.llm.tokens import shared_encoder
@@ -57,13 +58,15 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
     each; rows without ``doc_id`` come first.
     """
     spark, encoder, end = documents.sparkSession, shared_encoder(documents.sparkSession, tokenizer_path), np.array([end_id], "<u4")
+    # two bytes an id do for most vocabularies while rows are written and put in order
+    narrow = np.min_scalar_type(max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id))
     names, used = ["doc_id", "ids", "used"], pa.list_(pa.struct([("token", pa.int64()), ("count", pa.int64())]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, tail, total = encoder(), end.tobytes(), np.zeros(0, np.int64)
+        words, tail, total = encoder(), end.astype(narrow).tobytes(), np.zeros(0, np.int64)
         for batch in batches:
-            ids = [x.tobytes() + tail for x in words.encode(batch.column(1))]
-            found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+            ids = [x.astype(narrow).tobytes() + tail for x in words.encode(batch.column(1))]
+            found = np.bincount(np.frombuffer(b"".join(ids), narrow), minlength=len(total))
             found[: len(total)] += total
             total = found
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), used)], names)
@@ -89,7 +92,7 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
+            ids = [np.frombuffer(x.as_buffer(), narrow) for x in batch.column(1)]
             control, data = zip(*(pack(rank[x]) for x in ids), strict=True) if ids else ((), ())
             sizes = np.array([len(x) for x in ids], np.int64)
             ends = at + np.cumsum(sizes)
