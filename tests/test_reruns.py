@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tickbars.functions.timecols import utc_date
 from tickbars.operators import models
+from tickbars.operators.bars import window_bars
 from tickbars.operators.feed import classify
-from tickbars.plans.jobs import trade_backfill_job
+from tickbars.plans.jobs import correct_bars, trade_backfill_job
 from tickbars.sources.topics import read_topic, write_topic
 
 DAY = 86_400_000
@@ -39,6 +41,26 @@ def test_backfill_of_a_corrected_day_drops_its_alert_and_updates_the_next(spark,
     assert run(100.0, start_day=second, end_day=second) == {(2, 100.0)}
 
 
+def test_late_trades_correct_published_bars_once(spark, scratch):
+    # (symbol, price, time, late); the last one's window is still open
+    made = [("S", 10.0, 0, False), ("S", 20.0, 5, True), ("S", 7.0, DAY, False), ("T", 3.0, 40_000, True), ("T", 4.0, 3 * DAY, True)]
+    rows = [(s, p, 1.0, t, t, 0, i) for i, (s, p, t, _) in enumerate(made)]
+    trades = spark.createDataFrame(rows, TRADES)
+    late = spark.createDataFrame([r for r, m in zip(rows, made, strict=True) if m[3]], TRADES)
+    bars = window_bars(trades.join(late, ["topic_partition", "topic_offset"], "left_anti"))
+    bars.withColumn("day", utc_date("bucketStart")).write.partitionBy("day").parquet(f"{scratch}/published")
+
+    found = correct_bars(spark, f"{scratch}/published", late, trades).collect()
+    assert {(r.symbol, r.bucketStart, r.avgPrice, r.lateTrades, r.oldAvgPrice) for r in found} == {("S", 0, 15.0, 1, 10.0), ("T", 30_000, 3.0, 1, None)}
+
+    def stored():
+        return {tuple(r) for r in spark.read.parquet(f"{scratch}/published").drop("day").collect()}
+
+    after = stored()
+    assert after == {tuple(r) for r in window_bars(trades).where(F.col("bucketStart") < 3 * DAY).collect()}
+    assert correct_bars(spark, f"{scratch}/published", late, trades).count() == 0 and stored() == after
+
+
 def test_messages_with_text_around_the_object_are_malformed(spark):
     texts = ['{"type":"ping"}', '{"type":"ping"} x', '{"type":"ping"}{"type":"ping"}', '{"type":"ping"},{"a":1}', "{'type':'ping'}"]
     frames = spark.createDataFrame(

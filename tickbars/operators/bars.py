@@ -84,6 +84,35 @@ def window_bars(trades: DataFrame, window_seconds: int = 30, clock: str = "times
     )
 
 
+def late_corrections(
+    published: DataFrame, late: DataFrame, trades: DataFrame, window_seconds: int = 30, delay_ms: int = 10_000
+) -> DataFrame:
+    """Bars that change once the trades that a stream dropped as late are added.
+
+    ``late`` lists the dropped trades, ``trades`` is the archive that holds all
+    of them.  Only windows with late trades are built again.  ``lateTrades`` is
+    how many they have, ``oldAvgPrice`` the published mean, null for a window
+    without a bar.  Windows that end after the newest trade less ``delay_ms``
+    are still open and left out, as are bars that have their late trades already.
+    """
+    length, key = int(window_seconds) * 1000, ["symbol", "bucketStart"]
+    newest = usable(trades).agg(F.max("timestamp").alias("t")).first()["t"]
+    closed = F.col("bucketStart") + F.lit(length) <= F.lit(newest).cast("bigint") - F.lit(delay_ms)
+    windows = (
+        late.withColumn("bucketStart", bucket_start("timestamp", length)).where(closed)
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("lateTrades"))
+    )
+    touched = trades.withColumn("bucketStart", bucket_start("timestamp", length)).join(windows, key, "left_semi")
+    old = published.select(*key, F.col("avgPrice").alias("oldAvgPrice"), F.col("tradeCount").alias("_had"))
+    return (
+        window_bars(touched, window_seconds)
+        .join(windows, key)
+        .join(old, key, "left")
+        .where(F.coalesce("_had", F.lit(0)) < F.col("tradeCount"))
+        .select(*BAR_OUT, "lateTrades", "oldAvgPrice")
+    )
+
+
 def clean_bars(bars: DataFrame) -> DataFrame:
     """Accumulated bars with a finite average; exact duplicate rows once."""
     return bars.where(is_finite("avgPrice")).dropDuplicates()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.timecols import utc_date
-from tickbars.operators.bars import bar_archive_dedup, bar_violations
+from tickbars.operators.bars import BAR_OUT, bar_archive_dedup, bar_violations, late_corrections
 from tickbars.operators.trades import dedup_trades
 from tickbars.schemas import BAR_ARCHIVE_COLUMNS, TRADE_ARCHIVE_COLUMNS
 from tickbars.session import run_dir
@@ -175,6 +175,27 @@ def _overwrite_days(df: DataFrame, path: str, days: list[dt.date] | None) -> Non
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
+def correct_bars(spark: SparkSession, bars_path: str, late: DataFrame, trades: DataFrame) -> DataFrame:
+    """Add late trades to a table of published bars, stored by UTC day of ``bucketStart``; return the bars that change.
+
+    Only days with a changed bar are read and written again.  A second run
+    finds nothing to correct.
+    """
+    work, key = run_dir(spark, "bar_corrections"), ["symbol", "bucketStart"]
+    published = spark.read.parquet(bars_path)
+    found = late_corrections(published, late, trades).withColumn("day", utc_date("bucketStart"))
+    found.write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    days = [r.day for r in changes.select("day").distinct().collect()]
+    if days:
+        same = published.where(F.col("day").isin(days)).join(changes, key, "left_anti")
+        columns = [*BAR_OUT, "day"]
+        # a table cannot be read while it is replaced
+        same.select(*columns).unionByName(changes.select(*columns)).write.parquet(f"{work}/days")
+        _overwrite_days(spark.read.parquet(f"{work}/days"), bars_path, days)
+    return changes.drop("day")
+
+
 def misprint_alerts(spark: SparkSession, trades: DataFrame, out: str | None = None, threshold_pct: float = 2.0) -> DataFrame:
     """Alerts that exist only because of misprinted prices (``false``), and those that misprints hide (``hidden``).
 
