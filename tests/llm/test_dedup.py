@@ -1,10 +1,10 @@
 """Duplicates, compared with all pairs and all windows of small made-up texts."""
 
+import random
 import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import functions as F
 
 from tests.llm import rows
 from tickbars.llm import lines, simhash, substrings
@@ -96,5 +96,33 @@ def test_blocks_of_lines_stay_once(spark):
     assert all(found[i].text == texts[i] for i in (0, 1, 2, 4, 5))
     left = found[3].text.split("\n")
     assert left[0] == "other" and len(left) < 8 and found[3].n_chunks_removed > 0
-    whole = rows.documents(spark, texts).select(F.array_join(lines.line_chunks(F.col("text"), 3), "\n").alias("t"))
-    assert [r.t for r in whole.collect()] == [t or "" for t in texts]
+    assert found[3].text == "other" and found[3].n_chunks_removed == 1
+
+
+def test_short_blocks_go_from_the_middle_of_texts(spark):
+    rng = random.Random(4)
+    own = lambda n: [f"own line {rng.random()}" for _ in range(n)]
+    blocks = [[f"line {k} of block {n}.{b}" for k in range(n)] for n in range(2, 7) for b in range(8)]
+    texts = ["\n".join(own(2) + block + own(3)) for block in blocks]
+    around = [(own(3), own(2)) for _ in blocks]
+    texts += ["\n".join(a + block + b) for block, (a, b) in zip(blocks, around, strict=True)]
+    found = {r.doc_id: r for r in lines.without_repeated_blocks(rows.documents(spark, texts)).collect()}
+    for i, (a, b) in enumerate(around):
+        assert found[i].text == texts[i] and not found[i].n_chunks_removed
+        assert found[len(blocks) + i].text == "\n".join(a + b) and found[len(blocks) + i].n_chunks_removed == 1
+
+
+def test_lines_go_where_all_pairs_say_so(spark):
+    rng = random.Random(9)
+    texts = ["\n".join(rng.choices(["", " ", *"abcdefgh"], k=rng.randint(1, 9))) for _ in range(60)]
+    texts += [None, "z\nz\nz\nz\nz", "z\nz", "y\ny\ny"]
+    first = {}
+    for i, text in enumerate(texts):
+        split = (text or "").split("\n")
+        gone = set()
+        for k, pair in enumerate(zip(split, split[1:], strict=False)):
+            if "".join(pair).strip() and first.setdefault(pair, (i, k)) not in ((i, k), (i, k - 1)):
+                gone |= {k, k + 1}
+        texts[i] = text, text and "\n".join(line for k, line in enumerate(split) if k not in gone)
+    found = {r.doc_id: r.text for r in lines.without_repeated_blocks(rows.documents(spark, [t for t, _ in texts])).collect()}
+    assert found == {i: left for i, (_, left) in enumerate(texts)}

@@ -1,10 +1,9 @@
 """Blocks of lines that documents share, removed but for the first.
 
-A document's lines are cut into chunks where the hash of two consecutive lines
-says so.  Such places depend on nothing but these lines, so a block that was
-copied into another document is cut there in the same way, whatever stands
-before it.  Chunks of several lines with one hash are compared byte by byte
-before any is removed.  Hashes alone are exchanged for chunks that occur once.
+Every two consecutive lines are named by the SHA-256 hash of their text, so a
+copied block of two lines or more is found whatever stands around it, and
+different lines are not taken for copies.  Only names and places are exchanged
+to find the copies, no texts.
 """
 
 from __future__ import annotations
@@ -15,62 +14,45 @@ from pyspark.sql import functions as F
 from tickbars.llm.expressions import SPACE, let
 
 
-def line_chunks(text: Column, every: int) -> Column:
-    """The text's chunks, of ``every`` lines on average; joined by line breaks they give the text."""
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
-    def ends(lines: Column) -> Column:
-        last = F.size(lines) - 1
-        cuts = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(F.xxhash64(F.get(lines, i - 1), F.get(lines, i)), F.lit(every)) == 0))
-        return cuts
 
-    def chunk(lines: Column, stops: Column) -> Column:
-        def one(stop: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(stops, i - 1) + 1, F.lit(0))
-            return F.array_join(F.slice(lines, start + 1, stop - start + 1), "\n")
+def _pair_names(lines: Column) -> Column:
+    """For each line the name of it and the line before; null for the first line, and where both have no word."""
 
-        return F.transform(stops, one)
+    def name(line: Column, i: Column) -> Column:
+        both = F.concat(F.get(lines, i - 1), F.lit("\n"), line)
+        return let(both, lambda b: F.when(b.rlike(SPACE.replace("[", "[^", 1)), F.unhex(F.sha2(b.cast("binary"), 256))))
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda lines: let(ends(lines), lambda s: chunk(lines, s)))
+    return F.transform(lines, name)
 
 
-def without_repeated_blocks(documents: DataFrame, every: int = 3) -> DataFrame:
-    """``documents`` with repeated chunks of two lines or more cut from ``text``, and ``n_chunks_removed``.
+def without_repeated_blocks(documents: DataFrame) -> DataFrame:
+    """``documents`` with repeated blocks of two lines or more cut from ``text``, and ``n_chunks_removed``.
 
-    Of equal chunks, the one in the smallest ``doc_id``, and there the first,
-    stays.  Chunks without a word are left alone.  All columns stay as they
-    are but ``text``; a null text stays null.  Repeated rows are treated alike.
-    Rows without ``doc_id`` come before all others.
+    A line goes if it and a neighbour stand together at an earlier place: in a
+    row with a smaller ``doc_id``, or further up in the same text without
+    overlap.  Two lines without a word are no block.  ``n_chunks_removed``
+    counts the runs of lines that were cut.  All columns stay as they are but
+    ``text``; a null text stays null.  Repeated rows are treated alike.  Rows
+    without ``doc_id`` come before all others.
     """
     keyed = documents.withColumn("__row", F.xxhash64("doc_id", "text"))
-    several = F.col("chunk").contains("\n") & F.col("chunk").rlike(SPACE.replace("[", "[^", 1))
+    names = let(_lines(F.col("text")), _pair_names)
+    pairs = keyed.select(F.col("doc_id").alias("id"), F.col("__row").alias("row"), F.posexplode(names).alias("nth", "name")).where("name is not null")
     place = F.struct("id", "nth", "row")
-    chunks = keyed.select(F.col("doc_id").alias("id"), F.col("__row").alias("row"), F.posexplode(line_chunks(F.col("text"), every)).alias("nth", "chunk"))
-    named = chunks.where(several).select("id", "row", "nth", F.xxhash64("chunk").alias("name"))
-    repeated = named.groupBy("name").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
+    repeated = pairs.groupBy("name").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
 
-    # only now are texts moved, and of these only the chunks that may be copies
-    wanted = named.join(repeated, "name", "left_semi").groupBy("id", "row").agg(F.collect_set("nth").alias("wanted"))
-    k, w = keyed.alias("k"), wanted.alias("w")
-    holding = k.join(w, (F.col("k.__row") == F.col("w.row")) & F.col("k.doc_id").eqNullSafe(F.col("w.id")))
-    some = let(line_chunks(F.col("k.text"), every), lambda parts: F.transform("w.wanted", lambda i: F.struct(i.alias("nth"), F.get(parts, i).alias("chunk"))))
-    texts = holding.select("w.id", "w.row", F.explode(some).alias("c")).select("id", "row", "c.nth", "c.chunk", F.xxhash64("c.chunk").alias("name"))
-    copies = texts.join(repeated.select("name", "first"), "name")
-    originals = copies.where(place == F.col("first")).select("name", F.col("chunk").alias("original")).distinct()
-    # the original itself, and another document's chunk that only has the same hash, stay
-    extra = copies.where(place != F.col("first")).join(originals, "name").where("chunk = original")
-    gone = extra.groupBy("id", "row").agg(F.collect_set("nth").alias("gone"))
+    # three equal lines hold their first pair twice, but no second block
+    overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("row") == F.col("first.row")) & (F.col("nth") <= F.col("first.nth") + 1)
+    copies = pairs.join(repeated, "name").where(~overlaps)
+    gone = copies.select("id", "row", F.explode(F.array(F.col("nth") - 1, F.col("nth"))).alias("line")).groupBy("id", "row").agg(F.collect_set("line").alias("gone"))
 
     d, g = keyed.alias("d"), gone.alias("g")
     joined = d.join(g, (F.col("d.__row") == F.col("g.row")) & F.col("d.doc_id").eqNullSafe(F.col("g.id")), "left")
-    text = let(
-        line_chunks(F.col("d.text"), every),
-        lambda parts: F.array_join(
-            F.transform(
-                F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("g.gone")), lambda i: F.get(parts, i)
-            ),
-            "\n",
-        ),
-    )
-    kept = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(text)
-    columns = [kept.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns]
-    return joined.select(*columns, F.coalesce(F.size("g.gone"), F.lit(0)).alias("n_chunks_removed"))
+    left = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("g.gone")), lambda i: F.get(lines, i))
+    text = F.when(F.col("g.gone").isNull(), F.col("d.text")).otherwise(F.array_join(let(_lines(F.col("d.text")), left), "\n"))
+    runs = F.size(F.array_except("g.gone", F.transform("g.gone", lambda i: i + 1)))
+    columns = [text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in documents.columns]
+    return joined.select(*columns, F.when(F.col("g.gone").isNull(), 0).otherwise(runs).alias("n_chunks_removed"))
