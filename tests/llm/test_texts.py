@@ -3,12 +3,13 @@
 import random
 import re
 from collections import Counter
+from re import _parser as parser
 
 from pyspark.sql import functions as F
 
 from tests.llm import rows
 from tests.llm.test_dedup import LOWER, WORDS
-from tickbars.llm import decontamination, licenses, personal_data, quality, toxicity
+from tickbars.llm import decontamination, license_rules, licenses, personal_data, quality, toxicity
 
 ALNUM = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+").findall
 
@@ -46,6 +47,39 @@ def test_license_statements_and_what_covers_them(spark):
     assert found[5].detections[0].confidence == 1.0
 
 
+def _matches(pattern):
+    """Texts that a pattern matches: each alternative, each optional part with and without."""
+    found = [""]
+    for kind, value in pattern:
+        name = str(kind)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "NOT_LITERAL":
+            more = ["x"]
+        elif name == "IN":
+            more = [chr(v if isinstance(v, int) else v[0]) for _, v in value]
+        elif name == "BRANCH":
+            more = [m for branch in value[1] for m in _matches(branch)]
+        elif name == "SUBPATTERN":
+            more = _matches(value[-1])
+        elif name == "MAX_REPEAT":
+            least, most, part = value
+            more = [m * n for n in sorted({least, max(1, least)} if most else {0}) for m in _matches(part)]
+        else:
+            assert name == "ASSERT_NOT"
+            more = [""]
+        found = [f + m for f in found for m in more]
+    return list(dict.fromkeys(found))
+
+
+def test_an_example_of_every_license_rule_is_found(spark):
+    rules = license_rules.rules()
+    examples = [_matches(parser.parse(r.pattern))[0] for r in rules]
+    texts = [e.title().replace(" ", gap) for e in examples for gap in (" ", ",\n", "-")]
+    found = {r.doc_id: r.detections for r in licenses.license_scan(rows.documents(spark, texts)).collect()}
+    assert [texts[i] for i in range(len(texts)) if not found[i]] == []
+
+
 def test_fixed_patterns_match_plain_regular_expressions():
     def luhn(digits):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 #: Runs of ASCII letters, digits and non-ASCII characters.
 ALNUM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between such words.
+NO_ALNUM = ALNUM_WORD.replace("[^", "[")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,6 @@
 """License statements in texts, found by ordered signature rules.
 
-A text that holds no license word at all is done after one look.  The others
+A text that holds no rule's keyword is done after one look.  The others
 are reduced to lower-case words, and every rule whose keyword they hold is
 tried on them.  Where detections overlap, one that lies within another of the
 same or a better rank gives way: "apache license" within "licensed under the
