@@ -80,6 +80,13 @@ def test_an_example_of_every_license_rule_is_found(spark):
     assert [texts[i] for i in range(len(texts)) if not found[i]] == []
 
 
+def test_every_match_of_a_license_rule_holds_its_keyword():
+    for rule in license_rules.rules():
+        for example in _matches(parser.parse(rule.pattern)):
+            assert re.fullmatch(rule.pattern, example) and rule.keyword in example
+            assert re.search(license_rules.GATE, example.title().replace(" ", "-\n"))
+
+
 def test_fixed_patterns_match_plain_regular_expressions():
     def luhn(digits):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0

@@ -2,10 +2,10 @@
 
 One rule a line: label, rank, keyword, pattern.  Rules are applied to texts of
 lower-case words with single spaces and no punctuation ("version 2 0" for
-"Version 2.0").  A rule is only tried on texts that hold its keyword.  Rank 1
-is a statement that names one license exactly, rank 2 a sentence of its text or
-a name with a version, rank 3 a bare name.  Among rules of one rank, the first
-comes first.
+"Version 2.0").  A rule is only tried on texts that hold its keyword, so every
+match of its pattern must hold that too.  Rank 1 is a statement that names one
+license exactly, rank 2 a sentence of its text or a name with a version, rank 3
+a bare name.  Among rules of one rank, the first comes first.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ bsd-4-clause | 1 | identifier bsd | spdx license identifier bsd 4 clause
 bsd-4-clause | 2 | advertising materials mentioning | all advertising materials mentioning features or use of this software must display the following acknowledgement
 bsd-4-clause | 2 | bsd | (?:original bsd|old bsd|bsd 4 clause|4 clause bsd) licen[sc]e
 bsd | 2 | redistribution and use | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
-bsd | 3 | bsd | (?:bsd licen[sc]ed?|bsd style licen[sc]e|berkeley software distribution licen[sc]e)
+bsd | 3 | bsd | (?:bsd licen[sc]ed?|bsd style licen[sc]e)
+bsd | 3 | berkeley software distribution | berkeley software distribution licen[sc]e
 apache-1.0 | 1 | identifier apache | spdx license identifier apache 1 0
 apache-1.0 | 2 | apache | apache (?:software )?license version 1 0
 apache-1.1 | 1 | identifier apache | spdx license identifier apache 1 1
@@ -156,18 +157,18 @@ cc-by-3.0 | 2 | attribution 3 0 | creative commons attribution 3 0(?: unported)?
 cc-by-sa-2.0 | 2 | by sa 2 | (?:licensed under )?(?:cc|creative commons) by sa 2 0
 cc-by-sa-2.5 | 2 | by sa 2 | (?:licensed under )?(?:cc|creative commons) by sa 2 5
 cc-by-sa-3.0 | 2 | by sa 3 | (?:licensed under )?(?:cc|creative commons) by sa 3 0
-cc-by-sa-3.0 | 2 | sharealike 3 0 | creative commons attribution share ?alike 3 0(?: unported)?(?: license)?
+cc-by-sa-3.0 | 2 | creative commons attribution | creative commons attribution share ?alike 3 0(?: unported)?(?: license)?
 cc-by-sa-4.0 | 1 | identifier cc | spdx license identifier cc by sa 4 0
 cc-by-sa-4.0 | 2 | by sa 4 | (?:licensed under )?(?:cc|creative commons) by sa 4 0
-cc-by-sa-4.0 | 2 | sharealike 4 0 | creative commons attribution share ?alike 4 0(?: international)?(?: license)?
+cc-by-sa-4.0 | 2 | creative commons attribution | creative commons attribution share ?alike 4 0(?: international)?(?: license)?
 cc-by-nd-3.0 | 2 | by nd 3 | (?:licensed under )?(?:cc|creative commons) by nd 3 0
 cc-by-nd-4.0 | 2 | by nd 4 | (?:licensed under )?(?:cc|creative commons) by nd 4 0
-cc-by-nd | 2 | noderiv | creative commons attribution no ?deriv(?:ative)?s(?: [34] 0)?(?: international| unported)?(?: license)?
+cc-by-nd | 2 | creative commons attribution | creative commons attribution no ?deriv(?:ative)?s(?: [34] 0)?(?: international| unported)?(?: license)?
 cc-by-nc-2.0 | 2 | by nc 2 | (?:licensed under )?(?:cc|creative commons) by nc 2 0
 cc-by-nc-3.0 | 2 | by nc 3 | (?:licensed under )?(?:cc|creative commons) by nc 3 0
 cc-by-nc-4.0 | 1 | identifier cc | spdx license identifier cc by nc 4 0
 cc-by-nc-4.0 | 2 | by nc 4 | (?:licensed under )?(?:cc|creative commons) by nc 4 0
-cc-by-nc-4.0 | 2 | noncommercial 4 0 | creative commons attribution non ?commercial 4 0(?: international)?(?: license)?
+cc-by-nc-4.0 | 2 | creative commons attribution | creative commons attribution non ?commercial 4 0(?: international)?(?: license)?
 cc-by-nc-sa-3.0 | 2 | by nc sa | (?:licensed under )?(?:cc|creative commons) by nc sa 3 0
 cc-by-nc-sa-4.0 | 2 | by nc sa | (?:licensed under )?(?:cc|creative commons) by nc sa 4 0
 cc-by-nc-nd-3.0 | 2 | by nc nd | (?:licensed under )?(?:cc|creative commons) by nc nd 3 0
@@ -269,7 +270,7 @@ def _gate() -> str:
 
     Most rules always hold the start of "license", which takes less time than their keywords.
     """
-    always = [(re.sub(r"\([^()]*\)(?:\?|\{0[^}]*\})", "", r.pattern), r.keyword) for r in rules()]
+    always = [(re.sub(r"\([^()]*\)\??", "", r.pattern), r.keyword) for r in rules()]
     every = {"licen" if "licen" in needed else keyword for needed, keyword in [*always, *((phrase, phrase) for phrase, _ in PHRASES)]}
     by_letter: dict[str, list[str]] = {}
     for keyword in sorted(k for k in every if not any(o in k for o in every - {k})):
