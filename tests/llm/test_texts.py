@@ -117,6 +117,15 @@ def test_identifiers_are_learned_from_their_surroundings(spark):
     assert not any(found[i].learned or found[i].fixed for i in (31, 32, 33))
 
 
+def test_quoted_identifiers_are_learned_from_quoted_seeds(spark):
+    # made-up addresses and keys
+    texts = [f'{{"owner": "user{i}@mail.example", "size": 3}}' for i in range(30)]
+    texts += ['{"owner": "KEY-44812-X", "size": 3}', 'owner="KEY-44813-X" size=3', 'room "1234-5678-x" is']
+    found = {r.doc_id: r for r in personal_data.personal_data(rows.documents(spark, texts)).collect()}
+    assert [texts[i][s.start : s.end].split('"')[-1] for i in (30, 31) for s in found[i].learned] == ["KEY-44812-X", "KEY-44813-X"]
+    assert not found[32].learned
+
+
 def test_benchmark_windows_are_found_exactly(spark):
     texts = rows.texts(6)
     items = [(1, texts[10]), (2, "Kal pun"), (30, texts[12][:90]), (4, None), (5, ""), (6, "one")]

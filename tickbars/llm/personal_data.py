@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and identifiers learned from where these stand.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed
-patterns.  They are the seeds: the words around them, and the prefix of a value
-such as ``id=``, are lexical patterns, and other tokens with many digits stand
+patterns.  They are the seeds: the words around them, past quotes, brackets and
+signs such as ``=``, are lexical patterns, and other tokens with many digits stand
 in the same patterns.  Spark scores the graph of patterns and values in turns: a
 pattern is as good as its values are on average, and a value that is no seed is
 as good as its patterns.  Values in patterns that score high and stand by
@@ -32,8 +32,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 _TOKEN = re.compile(r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++")
-_WORD_BEFORE, _WORD_AFTER = re.compile(r"(\S{1,40})\s*\Z"), re.compile(r"\s*(\S{1,40})")
 _EDGES = "\"'()[]{}<>,;:.!?"
+#: What may stand between a value and the words next to it.
+_BETWEEN = r"""[\x20\x09-\x0D"'()\[\]{}<>,;:.!?=|`]"""
+_WORD = _BETWEEN.replace("[", "[^", 1)
+_WORD_BEFORE, _WORD_AFTER = re.compile(f"({_WORD}+){_BETWEEN}*\\Z"), re.compile(f"{_BETWEEN}*({_WORD}+)")
 #: A token with fewer characters or digits is no candidate.
 _LENGTH, _DIGITS = 8, 4
 
@@ -76,11 +79,10 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The word before, the word after, and the value's own prefix up to an equals sign or colon."""
+    """The word before, the word after, and the value's own prefix up to an equals sign or colon as a word before."""
     before, after = _WORD_BEFORE.search(text[max(0, start - 60) : start]), _WORD_AFTER.match(text[end : end + 60])
-    found = [f"{mark} {word}" for mark, m in (("before", before), ("after", after)) if m and (word := m[1].strip(_EDGES).lower())]
-    prefix = re.match(r"[^\s=:]{1,40}[=:]", text[start:end])
-    return found + ([f"prefix {prefix[0].lower()}"] if prefix else [])
+    prefix = re.match(f"({_WORD}{{1,40}}){_BETWEEN}*[=:]", text[start:end])
+    return [f"{mark} {m[1].lower()}" for mark, m in (("before", prefix or before), ("after", after)) if m]
 
 
 def _candidates(text: str, fixed: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
