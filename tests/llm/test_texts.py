@@ -126,6 +126,13 @@ def test_quoted_identifiers_are_learned_from_quoted_seeds(spark):
     assert not found[32].learned
 
 
+def test_ordinary_words_next_to_values_teach_nothing(spark):
+    # made-up addresses; "the" and "of" stand by other words as often
+    texts = [f"the user{i}@mail.example of the house and the end of it" for i in range(30)] + ["the 1998-2004 of the war"]
+    found = personal_data.personal_data(rows.documents(spark, texts)).collect()
+    assert not any(r.learned for r in found)
+
+
 def test_benchmark_windows_are_found_exactly(spark):
     texts = rows.texts(6)
     items = [(1, texts[10]), (2, "Kal pun"), (30, texts[12][:90]), (4, None), (5, ""), (6, "one")]

@@ -2,11 +2,12 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed
 patterns.  They are the seeds: the words around them, past quotes, brackets and
-signs such as ``=``, are lexical patterns, and other tokens with many digits stand
-in the same patterns.  Spark scores the graph of patterns and values in turns: a
-pattern is as good as its values are on average, and a value that is no seed is
-as good as its patterns.  Values in patterns that score high and stand by
-enough values are identifiers too.
+signs such as ``=``, are lexical patterns, and other tokens with many digits
+stand in the same patterns.  Spark scores the graph of patterns and values in
+turns: a pattern is as good as all that stands next to its word is on average,
+where ordinary words count nothing, and a value that is no seed is as good as
+its patterns.  Values in patterns that score high and stand by enough values are
+identifiers too.
 """
 
 from __future__ import annotations
@@ -117,12 +118,23 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(fixed, pa.list_(span)), pa.array(near, pa.list_(mention))], ["doc_id", "fixed", "mentions"])
 
 
-def learned_values(mentions: DataFrame, rounds: int = 3, least_score: float = 0.75, least_values: int = 10) -> DataFrame:
-    """``value``: what stands in good patterns, of ``mentions(value, seed, patterns)``."""
-    edges = mentions.select("value", "seed", F.explode("patterns").alias("pattern")).groupBy("value", "pattern").agg(F.max("seed").alias("seed"))
-    scores = edges.select("value", "pattern", F.col("seed").cast("double").alias("score"), "seed")
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word, total``: how often each word stands in the texts, in lower case."""
+    words = documents.select(F.explode(F.split(F.lower("text"), f"{_BETWEEN}+")).alias("word"))
+    return words.where("word != ''").groupBy("word").agg(F.count("*").alias("total"))
+
+
+def learned_values(mentions: DataFrame, words: DataFrame, rounds: int = 3, least_score: float = 0.75, least_values: int = 10) -> DataFrame:
+    """``value``: what stands in good patterns, of ``mentions(value, seed, patterns)`` and ``words(word, total)``."""
+    each = mentions.select("value", "seed", F.explode("patterns").alias("pattern"))
+    edges = each.groupBy("value", "pattern").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
+    # every place of a pattern's word has something next to it, mostly an ordinary word
+    named = edges.select("pattern", F.substring_index("pattern", " ", -1).alias("word")).distinct()
+    places = named.join(words, "word").select("pattern", "total")
+    scores = edges.withColumn("score", F.col("seed").cast("double"))
     for turn in range(rounds):
-        patterns = scores.groupBy("pattern").agg(F.avg("score").alias("good"), F.count("*").alias("n"))
+        sums = scores.groupBy("pattern").agg(F.sum(F.col("score") * F.col("times")).alias("sum"), F.sum("times").alias("times"), F.count("*").alias("n"))
+        patterns = sums.join(places, "pattern", "left").select("pattern", (F.col("sum") / F.greatest("times", "total")).alias("good"), "n")
         if turn == rounds - 1:
             break
         joined = edges.join(patterns, "pattern")
@@ -146,7 +158,8 @@ def personal_data(documents: DataFrame) -> DataFrame:
     scanned.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/mentions")
     rows = spark.read.parquet(f"{work}/mentions")
     each = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    values = learned_values(each)
+    word_counts(documents).write.parquet(f"{work}/words")
+    values = learned_values(each, spark.read.parquet(f"{work}/words"))
     span = F.struct(F.lit(OTHER).alias("kind"), "start", "end")
     learned = each.where("not seed").join(values, "value", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("learned"))
     return rows.join(learned, "row", "left").select("doc_id", "fixed", F.coalesce("learned", F.array().cast(f"array<{_SPAN}>")).alias("learned"))
