@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 
 from tests import brute
+from tickbars.operators import feed
 from tickbars.plans import queries as q
 
 
@@ -209,3 +210,16 @@ def test_edge_frames(spark):
         (6, None, ("not_json",)),
         (8, 0, ("bad_symbol", "bad_price", "bad_volume", "bad_timestamp")),
     ], key=lambda r: (r[0], -1 if r[1] is None else r[1]))
+
+
+def test_a_repeated_key_spoils_no_other_element(spark):
+    # made-up messages: an element, and a whole message, that repeat a key
+    payloads = [
+        '{"type":"trade","data":[{"s":"A","p":1.5,"p":2.5,"v":1,"t":7},{"s":"B","p":3,"v":1,"t":8}]}',
+        '{"type":"ping","type":"trade","data":[{"s":"C","p":1,"v":1,"t":9}]}',
+    ]
+    frames = spark.sql("SELECT 0L AS session_id, current_timestamp() AS received_at").crossJoin(
+        spark.createDataFrame(list(enumerate(payloads)), "frame_id bigint, payload string")
+    )
+    got = sorted(tuple(r)[2:4] for r in feed.accepted_trades(frames).collect())
+    assert got == [("A", 2.5), ("B", 3.0), ("C", 1.0)]

@@ -70,3 +70,21 @@ def test_return_clusters_recover_groups(spark):
     got = {r.symbol: r.cluster for r in models.return_clusters(spark.createDataFrame(rows, BAR_DDL), k=2).collect()}
     assert len({got["G0"], got["G1"], got["G2"]}) == 1 and len({got["G3"], got["G4"], got["G5"]}) == 1
     assert got["G0"] != got["G3"]
+
+
+def test_forecast_takes_bars_after_a_zero_average(spark):
+    # made-up bars: the second of each day follows an average of zero
+    prices = [0.0, 100.0, 101.0, 0.0, 50.0, 60.0]
+    rows = [_bar(s, i * DAY // 3, p) for s in ("A", "B") for i, p in enumerate(prices)]
+    preds = models.spike_forecast(spark.createDataFrame(rows, BAR_DDL)).collect()
+    assert len(preds) == 6 and all(0 <= r.probability <= 1 for r in preds)
+
+
+def test_fewer_series_than_clusters(spark):
+    # made-up bars: one symbol that moves, and symbols with a single bar, whose series are equal
+    rows = [_bar("M", h * 3_600_000, 10.0 + h % 3) for h in range(9)]
+    alone = [_bar(f"S{k}", 0, 5.0) for k in range(5)]
+    got = {r.symbol: r.cluster for r in models.return_clusters(spark.createDataFrame(rows + alone, BAR_DDL)).collect()}
+    assert len(got) == 6 and len(set(got.values())) == 2 and got["M"] != got["S0"]
+    only = models.return_clusters(spark.createDataFrame(alone, BAR_DDL)).collect()
+    assert len(only) == 5 and len({r.cluster for r in only}) == 1

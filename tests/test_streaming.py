@@ -177,3 +177,43 @@ def test_landing_reads_only_the_days_of_new_records(spark, scratch):
     held = spark.read.parquet(f"{scratch}/t")
     assert sorted(r.k for r in held.collect()) == [1, 2, 3]
     assert all("day=2026-05-02" in f for f in on_days(held, new).select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+
+
+def test_every_usable_trade_is_in_a_bar_or_late(spark, scratch):
+    # made-up trades: one without a price lies an hour ahead
+    src = f"{scratch}/src"
+    runs = [
+        [("A", 1.0, 1.0, 1_000, 1_000, 0, 0), ("A", float("nan"), 1.0, 3_600_000, 1_500, 0, 1)],
+        [("A", 2.0, 1.0, 31_000, 31_000, 0, 2), ("A", 3.0, 1.0, 95_000, 95_000, 0, 3)],
+        [("A", 4.0, 1.0, 32_000, 96_000, 0, 4), ("A", 5.0, 1.0, 200_000, 200_000, 0, 5)],
+    ]
+    for run in runs:
+        _land(spark, src, run)
+        sbars.run_to_end(sbars.start_bars(spark, src, f"{scratch}/bars", f"{scratch}/cp", 30, "timestamp", "10 seconds"))
+        sbars.run_to_end(sbars.start_late_drops(spark, src, f"{scratch}/late", f"{scratch}/cp2", 10_000, "timestamp"))
+    bars = {r.bucketStart: r.tradeCount for r in sbars.read_bars_table(spark, f"{scratch}/bars").collect()}
+    late = [r.topic_offset for r in sbars.read_late_drops(spark, f"{scratch}/late").collect()]
+    # the window of the last trade is still open
+    assert bars == {0: 1, 30_000: 1, 90_000: 1} and late == [4]
+
+
+def test_a_job_that_starts_at_the_latest_record(spark, sf_small, scratch):
+    from tickbars.plans import queries as q
+    from tickbars.streaming.topics import start_trade_stream
+
+    def run():
+        job = start_trade_stream(spark, f"{scratch}/log", q._trade_writers(spark, sf_small), 1, 2, f"{scratch}/out", from_latest=True)
+        for query in job:
+            query.awaitTermination()
+        return {(r.partition, r.offset) for r in spark.read.schema("partition int, offset bigint").parquet(f"{scratch}/out/trades").collect()}
+
+    records = spark.read.parquet(f"{sf_small}/topic_records.parquet")
+    middle = {r.partition: r.m for r in records.groupBy("partition").agg(F.median("offset").cast("bigint").alias("m")).collect()}
+    old = F.col("offset") <= F.create_map(*[F.lit(x) for pair in middle.items() for x in pair])[F.col("partition")]
+    records.where(old).coalesce(1).write.parquet(f"{scratch}/log")
+    assert run() == set()
+    landed = {(r.partition, r.offset) for r in q.trade_landing_job(spark, sf_small).collect()}
+    later = {x for x in landed if x[1] > middle[x[0]]}
+    # what comes while the job is stopped is not skipped
+    records.where(~old).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    assert run() == later and later

@@ -8,8 +8,8 @@
   predicts from a bar and its recent predecessors whether the next bar will
   alert, holding out the last day to measure it.
 * :func:`return_clusters` groups symbols whose hourly returns move together:
-  each symbol's normalized return series becomes a vector and k-means
-  (Spark MLlib) clusters the vectors.
+  each symbol's normalized return series becomes a vector and bisecting
+  k-means (Spark MLlib) clusters the vectors.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def spike_features(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) ->
         d.withColumn("chg0", chg)
         .withColumn("chg1", F.coalesce(F.lag(chg, 1).over(w), F.lit(0.0)))
         .withColumn("chg2", F.coalesce(F.lag(chg, 2).over(w), F.lit(0.0)))
-        .withColumn("absRet", F.coalesce(F.abs(F.log(F.col("avgPrice") / F.col("prevAvgPrice"))), F.lit(0.0)))
+        .withColumn("absRet", F.coalesce(F.abs(F.log(F.try_divide("avgPrice", "prevAvgPrice"))), F.lit(0.0)))
         .withColumn("logCount", F.log1p(F.col("tradeCount").cast("double")))
         .withColumn(
             "relRange",
@@ -177,14 +177,16 @@ def spike_forecast(bars: DataFrame, threshold_pct: float = DEFAULT_THRESHOLD) ->
 
 
 def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster symbols by the co-movement of their hourly log returns (k-means on normalized series).
+    """At most ``k`` clusters of symbols by the co-movement of their hourly log returns.
 
     Bars roll up to hourly bars; each symbol's hourly log returns are
     normalized to zero mean and unit variance and laid out on the common
     hour grid (missing hours count as zero) as one vector per symbol.  A
-    symbol without a return has a series of zeros.
+    symbol without a return has a series of zeros.  Clusters are split in two
+    until there are ``k``; equal series stay together, so fewer distinct ones
+    give fewer clusters.
     """
-    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.clustering import BisectingKMeans
     from pyspark.ml.functions import array_to_vector
 
     hourly = rollup_bars(finite_bars(bars).dropDuplicates(), 3600)
@@ -211,5 +213,5 @@ def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.lit(grid - 1)), lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))),
     ).drop("_m")
     vectors = dense.withColumn("features", array_to_vector("_series"))
-    model = KMeans(k=k, seed=seed, maxIter=50).fit(vectors)
+    model = BisectingKMeans(k=k, seed=seed, maxIter=50).fit(vectors)
     return model.transform(vectors).select("symbol", F.col("prediction").cast("int").alias("cluster"), "returns")

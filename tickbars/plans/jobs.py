@@ -358,7 +358,8 @@ def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
 
     spark = df.sparkSession
     if exists(spark, path):
-        held = on_days(spark.read.parquet(path), df).select(*keys, "day")
+        # earlier calls may have had no rows, so there may be no file to tell the schema
+        held = on_days(spark.read.schema(df.schema).parquet(path), df).select(*keys, "day")
         df = df.join(held, [df[k].eqNullSafe(held[k]) for k in (*keys, "day")], "left_anti")
     df.write.mode("append").partitionBy("day").parquet(path)
 

@@ -750,14 +750,13 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FEED_TRADES).parquet(f"{base}/out/trades").drop("batch")
 
 
-def _live_job(spark: SparkSession, data_dir: str, base: str) -> None:
+def _live_job(spark: SparkSession, data_dir: str, base: str, **options):
     from tickbars.sources.tables import schema_id
     from tickbars.streaming.topics import start_trade_stream
 
     registry = _registry(spark, data_dir)
     ids = [schema_id(registry, f"{log}-value") for log in ("price_aggregates", "alerts")]
-    for query in start_trade_stream(spark, _path(data_dir, "topic_records"), _trade_writers(spark, data_dir), *ids, base):
-        query.awaitTermination()
+    return start_trade_stream(spark, _path(data_dir, "topic_records"), _trade_writers(spark, data_dir), *ids, base, **options)
 
 
 def trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -766,29 +765,30 @@ def trade_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickbars.streaming.alerts import KEYED_ALERTS, read_alerts
 
     base = run_dir(spark, "trade_stream_job")
-    _live_job(spark, data_dir, base)
+    for query in _live_job(spark, data_dir, base):
+        query.awaitTermination()
     return read_alerts(spark, f"{base}/alerts", KEYED_ALERTS)
 
 
+def live_bars(spark: SparkSession, out: str) -> DataFrame:
+    """The bars of a live job under ``out``, with ``changePercent`` of those that alert."""
+    from tickbars.streaming.alerts import KEYED_ALERTS, read_alerts
+    from tickbars.streaming.bars import BARS
+
+    alerts = read_alerts(spark, f"{out}/alerts", KEYED_ALERTS).select("symbol", "bucketStart", "changePercent")
+    return spark.read.schema(BARS).parquet(f"{out}/bars").drop("batch").join(alerts, ["symbol", "bucketStart"], "left")
+
+
 def live_trade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars of the live job with the change of those that alert, after the feed fell silent.
 
-    The log is read to its end; then the clock moves on by one window without
-    new trades, and a second run closes the windows that were still open.
+    The job runs until its own clock has closed the last windows.
     """
     from tickbars.session import run_dir
-    from tickbars.streaming.alerts import KEYED_ALERTS, read_alerts
-    from tickbars.streaming.bars import BARS
-    from tickbars.streaming.topics import mark_clock
 
     base = run_dir(spark, "live_trade_job")
-    _live_job(spark, data_dir, base)
-    last = spark.read.parquet(f"{base}/trades").agg(F.max("arrival_time")).first()[0]
-    if last is not None:
-        mark_clock(spark, base, last + 30_000)
-        _live_job(spark, data_dir, base)
-    alerts = read_alerts(spark, f"{base}/alerts", KEYED_ALERTS).select("symbol", "bucketStart", "changePercent")
-    return spark.read.schema(BARS).parquet(f"{base}/bars").drop("batch").join(alerts, ["symbol", "bucketStart"], "left")
+    _live_job(spark, data_dir, base, available_now=False, trigger_seconds=2).stop_when_quiet()
+    return live_bars(spark, base)
 
 
 # ---------------------------------------------------------------------------

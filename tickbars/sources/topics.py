@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.schemas import TOPIC_RECORDS
+from tickbars.sources.tables import exists, stream_parquet
 
 DEFAULT_PARTITIONS = 4
 TOPIC_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -118,8 +119,6 @@ def read_topic_stream(
         reader = spark.readStream.format("kafka").options(**(options or {}))
         stream = reader.load()
     else:
-        from tickbars.sources.tables import stream_parquet
-
         reader = spark.readStream.schema(TOPIC_RECORDS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -130,3 +129,19 @@ def read_topic_stream(
             cond = cond & ~((F.col("partition") == F.lit(int(part))) & (F.col("offset") < F.lit(int(first))))
         stream = stream.where(cond)
     return stream
+
+
+def after_latest(spark: SparkSession, path: str, remember: str, read: dict) -> dict:
+    """Arguments of :func:`read_topic_stream` that skip what the log at ``path`` holds when first asked.
+
+    A broker finds its end by itself.  For a log folder, which holds one topic,
+    the first offsets to read are stored in the folder ``remember``, one row per
+    log partition, so that a restart skips nothing that came later.
+    """
+    if read.get("fmt") == "kafka":
+        return read | {"options": (read.get("options") or {}) | {"startingOffsets": "latest"}}
+    if not exists(spark, f"{remember}/_SUCCESS"):
+        ends = read_topic(spark, path).groupBy("partition").agg((F.max("offset") + 1).alias("first"))
+        ends.write.mode("overwrite").parquet(remember)
+    firsts = {r["partition"]: r["first"] for r in spark.read.schema("partition int, first bigint").parquet(remember).collect()}
+    return read | {"start_offsets": firsts | (read.get("start_offsets") or {})}

@@ -50,10 +50,13 @@ def start_spike_alerts(
     available_now: bool = True,
     publish: Callable[[DataFrame, int], None] | None = None,
     max_files_per_trigger: int | None = None,
+    trigger_seconds: int = 10,
 ) -> StreamingQuery:
     """Stream a bars table (Parquet files) into an alerts table, read with :func:`read_alerts`.
 
-    ``publish`` gets each batch's stored alerts and the batch's number.
+    ``publish`` gets each batch's stored alerts and the batch's number.  Bars must
+    arrive in order: with ``max_files_per_trigger``, each file's bars must follow
+    those of earlier files, since a bar before its symbol's last one is skipped.
     """
     names = [c.split()[0] for c in out_schema.split(",")]
     kept = list(dict.fromkeys(["symbol", *order, "avgPrice", "windowStart"]))
@@ -78,7 +81,7 @@ def start_spike_alerts(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = stream_parquet(spark, reader, bars_source).writeStream.foreachBatch(per_batch)
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
 

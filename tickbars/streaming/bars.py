@@ -49,8 +49,13 @@ def stream_bars(
     trade whose clock is at or below the watermark when its batch starts,
     even when its window is still open, so a late trade never changes a bar
     in part; the query progress counts them in ``numRowsDroppedByWatermark``.
+
+    The arrival clock is the log's own, so every trade moves it, also one that
+    no bar may use.  The exchange clock is part of the trade, and only trades
+    that bars may use are trusted to move it.
     """
-    # unusable trades move the watermark like any other, so they go after it
+    if clock != "arrival_time":
+        trades = usable(trades)
     t = usable(
         trades.withColumn("_clock", F.timestamp_millis(F.col(clock)))
         .withWatermark("_clock", delay)

@@ -24,15 +24,16 @@ from tickbars.operators.topics import encode_alerts, encode_bars, encode_trades
 from tickbars.plans.jobs import LANDED_TRADES, land_batch, on_days
 from tickbars.schemas import FEED_FRAMES
 from tickbars.sources.tables import exists, stream_parquet, write_batch
-from tickbars.sources.topics import read_topic_stream, write_topic
+from tickbars.sources.topics import after_latest, read_topic_stream, write_topic
 from tickbars.streaming.alerts import KEYED_ALERTS, start_spike_alerts
 from tickbars.streaming.bars import BARS, stream_bars
+from tickbars.streaming.clock import LiveJob, LogClock
 
 RAW_RECORDS = "value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
 
-def _available_now(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+def _available_now(writer, available_now: bool, seconds: int = 10):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
 
 
 def start_raw_records(
@@ -122,15 +123,6 @@ def start_feed_ingest(
 # ---------------------------------------------------------------------------
 
 
-def mark_clock(spark: SparkSession, out: str, clock_ms: int) -> None:
-    """Tell the live job under ``out`` that the clock has reached ``clock_ms``, with or without trades.
-
-    On a quiet feed a scheduler calls this with the current time; the job then
-    closes the windows that end by then.
-    """
-    spark.createDataFrame([(clock_ms,)], "arrival_time bigint").write.mode("append").parquet(f"{out}/clock")
-
-
 def start_trade_stream(
     spark: SparkSession,
     source: str,
@@ -144,20 +136,27 @@ def start_trade_stream(
     available_now: bool = True,
     read: dict | None = None,
     publish: dict | None = None,
-) -> list[StreamingQuery]:
-    """Start the live job; returns its three queries.
+    from_latest: bool = False,
+    trigger_seconds: int = 10,
+) -> LiveJob:
+    """Start the live job; returns its queries.
 
     1. log records -> decoded once: valid trades into ``out/trades``
        (partitioned by day), undecodable records into ``out/rejects``;
     2. ``out/trades`` as a stream -> bars on the arrival clock (the record
        time), stored in ``out/bars`` and published unkeyed to
-       ``out/price_aggregates``; :func:`mark_clock` moves the clock too;
+       ``out/price_aggregates``;
     3. ``out/bars`` as a stream -> spike alerts with each symbol's last bar
        kept, stored in ``out/alerts`` and published unkeyed to ``out/alerts_log``.
 
     Stored tables link the stages, so each record is decoded once and each bar
     built once.  With ``available_now`` each stage runs to completion before the
-    next starts.
+    next starts.  Otherwise the job keeps running, with a micro-batch every
+    ``trigger_seconds``, and a fourth query is its clock: it closes the last
+    windows when the log falls silent (see :mod:`tickbars.streaming.clock`).
+
+    With ``from_latest`` a job that starts for the first time skips the records
+    that the log holds by then.  Started again, it goes on where it stopped.
     """
     cp, publish = f"{out}/_checkpoints", publish or {}
 
@@ -177,8 +176,10 @@ def start_trade_stream(
         if not exists(spark, path):
             spark.createDataFrame([], ddl).write.parquet(f"{path}{folder}")
 
+    if from_latest:
+        read = after_latest(spark, source, f"{cp}/first_offsets", read or {})
     landing = read_topic_stream(spark, source, **(read or {})).writeStream.foreachBatch(land)
-    q1 = _available_now(landing.option("checkpointLocation", f"{cp}/land"), available_now).start()
+    q1 = _available_now(landing.option("checkpointLocation", f"{cp}/land"), available_now, trigger_seconds).start()
     if available_now:
         q1.awaitTermination()
     ensure(f"{out}/trades", LANDED_TRADES.replace(", day date", ""), "/day=1970-01-01")
@@ -192,11 +193,17 @@ def start_trade_stream(
     marks = spark.readStream.schema("arrival_time bigint").parquet(f"{out}/clock")
     bars = stream_bars(trades.unionByName(marks, allowMissingColumns=True), window_seconds, "arrival_time", delay)
     building = bars.writeStream.outputMode("append").foreachBatch(bars_batch)
-    q2 = _available_now(building.option("checkpointLocation", f"{cp}/bars"), available_now).start()
+    q2 = _available_now(building.option("checkpointLocation", f"{cp}/bars"), available_now, trigger_seconds).start()
     if available_now:
         q2.awaitTermination()
     ensure(f"{out}/bars", BARS, "/batch=-1")
     q3 = start_spike_alerts(
-        spark, f"{out}/bars", f"{out}/alerts", f"{cp}/alerts", BARS, threshold_pct, ["bucketStart"], KEYED_ALERTS, available_now, publish_alerts
+        spark, f"{out}/bars", f"{out}/alerts", f"{cp}/alerts", BARS, threshold_pct, ["bucketStart"], KEYED_ALERTS,
+        available_now, publish_alerts, trigger_seconds=trigger_seconds,
     )
-    return [q1, q2, q3]
+    job = LiveJob([q1, q2, q3])
+    if not available_now:
+        # a record may wait for one trigger of the landing query and be written until the next
+        job.clock = LogClock(spark, out, q1, q2, 2000 * trigger_seconds)
+        job.append(job.clock.start(spark, f"{cp}/clock", trigger_seconds))
+    return job
