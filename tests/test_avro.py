@@ -3,11 +3,13 @@
 import math
 import struct
 
+import pyarrow as pa
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tickbars.functions import avro
 
 TRADE = [("symbol", "string"), ("price", "double"), ("volume", "double"), ("timestamp", "long")]
+READER = [(name, kind, None) for name, kind in TRADE]
 BAR = [
     ("symbol", "string"),
     ("windowStart", "long"),
@@ -102,11 +104,10 @@ def test_round_trip_matches_plain_encoder(spark):
             # NaN is written canonically
             want = want.replace(struct.pack("<d", row.price), bytes.fromhex("000000000000f87f"))
         assert got == want, row.symbol[:10]
-    dec = enc.select("value").withColumnRenamed("value", "v")
-    dec, ok = avro.decode_body(dec, "v", TRADE)
-    got = sorted(dec.select(ok, *[f for f, _ in TRADE]).collect(), key=lambda r: r.symbol)
+    dec = enc.select(avro.decoded("value", {7: READER}, READER).alias("r")).select("r.*")
+    got = sorted(dec.collect(), key=lambda r: r.symbol)
     want = sorted(ODD_TRADES, key=lambda r: r[0])
-    assert all(r[ok] for r in got)
+    assert all(r.body_ok for r in got)
     for g, w in zip(got, want):
         assert g.symbol == w[0] and g.timestamp == w[3]
         for a, b in ((g.price, w[1]), (g.volume, w[2])):
@@ -127,8 +128,9 @@ def test_malformed_bodies_fail(spark):
     ]
     schema = StructType([StructField("v", BinaryType())])
     df = spark.createDataFrame([(c,) for c in cases], schema)
-    out, ok = avro.decode_body(df, "v", TRADE)
-    flags = [r[ok] for r in out.collect()]
+    out = df.select(avro.decoded("v", {1: READER}, READER).alias("r")).collect()
+    flags = [r.r.body_ok for r in out]
+    assert all(r.r.symbol is None and r.r.price is None for r in out[1:])
     assert flags == [True, False, False, False, False, False, False, False]
 
 
@@ -145,3 +147,20 @@ def test_string_key(spark):
     df = spark.createDataFrame([(key,), (None,), (key + b"!",), (b"\x05" + key[1:],)], schema)
     out = avro.decode_string_key(df, "k", "symbol")
     assert [r.symbol for r in out.collect()] == ["KORVEX:QBTUSDZ", None, None, None]
+
+
+def test_fields_that_a_writer_lacks_take_the_default():
+    old, new = [("a", "long", None)], [("b", "string", "none"), ("a", "long", None), ("c", "double", None)]
+    values = [b"\x00\x00\x00\x00" + bytes([k]) + py_encode(*row) for k, row in ((1, ([5], [("a", "long")])), (2, (["é", 6, 0.5], [f[:2] for f in new])), (3, ([7], [("a", "long")])))]
+    # a slice of a longer array, as Spark's batches may be
+    got = avro.decode_records(pa.array([b"?", *values])[1:], {1: old, 2: new}, new).to_pylist()
+    assert [tuple(r.values()) for r in got] == [(True, "none", 5, None), (True, "é", 6, 0.5), (False, None, None, None)]
+
+
+def test_empty_batches_and_null_fields():
+    kinds = ["string", "double", "long"]
+    columns = lambda *rows: [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.float64(), pa.int64()))]
+    assert len(avro.encode_records(1, kinds, columns())) == 0
+    assert len(avro.decode_records(pa.array([], pa.binary()), {1: READER}, READER)) == 0
+    got = avro.encode_records(1, kinds, columns(("a", 1.0, 2), (None, 1.0, 2), ("b", None, 2), ("c", 1.0, None))).to_pylist()
+    assert got[1:] == [None] * 3 and got[0] == b"\x00\x00\x00\x00\x01" + py_encode(["a", 1.0, 2], [("", k) for k in kinds])

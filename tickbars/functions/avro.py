@@ -1,34 +1,34 @@
-"""Framed Avro records as Spark column expressions.
+"""Framed Avro records, written and read a batch of rows at a time.
 
 A framed record is one zero byte, a four-byte big-endian schema id and the
 Avro binary body.  The record schemas of the trade logs use only ``string``,
-``long`` and ``double`` fields, so bodies are built and read with built-in
-expressions and stay on the JVM:
+``long`` and ``double`` fields:
 
 * ``long``: zigzag, then a little-endian base-128 varint;
 * ``string``: the ``long`` byte length, then the raw UTF-8 bytes;
 * ``double``: the 8 bytes of the IEEE 754 value, little-endian.
 
-Strings go through ``cast(... as binary)`` / ``cast(... as string)`` so text
-is carried byte for byte.  Any other Avro type is refused.
-
-The helpers work on SQL expression text so that the higher-order functions
-(``transform``, ``aggregate``) can be used directly; public functions return
-:class:`~pyspark.sql.Column` objects.
+Columns reach the codec as Arrow arrays, and numpy handles one field of all rows
+at once: no row is touched by itself, and text is carried byte for byte.  Any
+other Avro type is refused.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUPPORTED_TYPES = ("string", "long", "double")
-
-# Bit masks of an IEEE 754 double: 52 mantissa bits and the implicit leading one.
-_MANTISSA_MASK = (1 << 52) - 1
-_IMPLICIT_ONE = 1 << 52
+SPARK_TYPES = {"string": "string", "long": "bigint", "double": "double"}
+_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}
+_HEADER = 5
+_LONGEST_VARINT = 10
+_SHIFTS = np.arange(0, 7 * _LONGEST_VARINT, 7, dtype=np.uint64)
 
 
 def quote(name: str) -> str:
@@ -36,79 +36,89 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-# --------------------------------------------------------------------------
-# Encoding
-# --------------------------------------------------------------------------
-
-
-def _zigzag_sql(n: str) -> str:
-    return f"(shiftleft(cast({n} as bigint), 1) ^ shiftright(cast({n} as bigint), 63))"
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a string or binary array, and where each value starts (and the last one ends)."""
+    width = np.int64 if pa.types.is_large_binary(values.type) or pa.types.is_large_string(values.type) else np.int32
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, width)[values.offset : values.offset + len(values) + 1] if len(values) else np.zeros(1)
+    return np.frombuffer(data or b"", np.uint8), edges.astype(np.int64)
 
 
-def _varint_sql(z: str) -> str:
-    """Binary varint of the unsigned 64-bit value ``z``.
-
-    Plain arithmetic per 7-bit group (no lambda functions), so the expression
-    compiles with whole-stage code generation.
-    """
-    groups = []
-    for k in range(10):
-        rest = f"shiftrightunsigned({z}, {7 * k})"
-        more = f"shiftrightunsigned({z}, {7 * (k + 1)}) != 0" if k < 9 else "false"
-        byte = f"lpad(hex(({rest} & 127) | if({more}, 128, 0)), 2, '0')"
-        groups.append(byte if k == 0 else f"if({rest} != 0, {byte}, null)")
-    return f"unhex(concat_ws('', {', '.join(groups)}))"
-
-
-def long_sql(n: str) -> str:
-    """Avro ``long`` body of a bigint expression."""
-    return _varint_sql(_zigzag_sql(n))
+def _from_to(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``starts[i], starts[i] + 1, ...`` of each run, one run after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def string_sql(s: str) -> str:
-    """Avro ``string`` body: byte length, then the raw bytes."""
-    return f"concat({long_sql(f'octet_length({s})')}, cast({s} as binary))"
+# --------------------------------------------------------------------------
+# Encoding
+# --------------------------------------------------------------------------
 
 
-def double_sql(d: str) -> str:
-    """Avro ``double`` body: 8 little-endian bytes; NaN is written canonically."""
-    bits = f"cast(reflect('java.lang.Double', 'doubleToLongBits', cast({d} as double)) as bigint)"
-    h = f"lpad(hex({bits}), 16, '0')"
-    parts = ", ".join(f"substr(lv_h, {i}, 2)" for i in range(15, 0, -2))
-    return f"if({d} is null, null, unhex(transform(array({h}), lv_h -> concat({parts}))[0]))"
+def _varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ten bytes per number, of which the first so many count."""
+    zigzag = (numbers << 1 ^ numbers >> 63).view(np.uint64)
+    groups = zigzag[:, None] >> _SHIFTS
+    lengths = np.maximum((groups != 0).sum(axis=1), 1)
+    more = np.arange(_LONGEST_VARINT) < lengths[:, None] - 1
+    return ((groups & np.uint64(127)) | more * np.uint64(128)).astype(np.uint8), lengths
+
+
+def encode_records(schema_id: int, kinds: Sequence[str], columns: Sequence[pa.Array]) -> pa.Array:
+    """Framed records of the given columns; null where a field is null.  NaN is written canonically."""
+    rows, valid = len(columns[0]), np.ones(len(columns[0]), bool)
+    header = np.frombuffer(b"\0" + schema_id.to_bytes(4, "big"), np.uint8)
+    # each piece: bytes, and where they start and how many they are for each row
+    pieces = [(header, np.zeros(rows, np.int64), np.full(rows, _HEADER))]
+    for kind, column in zip(kinds, columns, strict=True):
+        valid &= column.is_valid().to_numpy(zero_copy_only=False)
+        if kind == "double":
+            numbers = column.fill_null(0.0).to_numpy(zero_copy_only=False).astype("<f8")
+            numbers[np.isnan(numbers)] = np.nan
+            pieces.append((numbers.view(np.uint8), np.arange(rows) * 8, np.full(rows, 8)))
+            continue
+        if kind == "string":
+            text, edges = _bytes_of(column)
+            numbers = np.diff(edges)
+        else:
+            numbers = column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        varints, lengths = _varints(numbers)
+        pieces.append((varints.ravel(), np.arange(rows) * _LONGEST_VARINT, lengths))
+        if kind == "string":
+            pieces.append((text, edges[:-1], numbers))
+    totals = sum(lengths for _, _, lengths in pieces)
+    ends = np.cumsum(totals)
+    out, at = np.empty(ends[-1] if rows else 0, np.uint8), ends - totals
+    for source, starts, lengths in pieces:
+        out[_from_to(at, lengths)] = source[_from_to(starts, lengths)]
+        at = at + lengths
+    return _variable(pa.binary(), out, ends, valid)
+
+
+def _variable(kind: pa.DataType, data: np.ndarray, ends: np.ndarray, valid: np.ndarray) -> pa.Array:
+    """A string or binary array of values that lie one after another."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    mask = pa.array(valid).buffers()[1]
+    return pa.Array.from_buffers(kind, len(valid), [mask, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def header_sql(schema_id: int) -> str:
-    """Five-byte frame header: a zero byte and the big-endian schema id."""
+def framed(schema_id: int, fields: list[tuple[str, str]]) -> Column:
+    """Framed record (header and body) of the given columns, ``(name, avro type)`` in wire order."""
     if not 0 <= int(schema_id) < 2**31:
         raise ValueError(f"schema id out of range: {schema_id}")
-    return f"X'00{int(schema_id):08X}'"
-
-
-def encode_body_sql(fields: list[tuple[str, str]]) -> str:
-    """Avro body of a record given ``(column name, avro type)`` pairs in wire order."""
-    parts = []
-    for name, typ in fields:
-        col = quote(name)
-        if typ == "string":
-            parts.append(string_sql(col))
-        elif typ == "long":
-            parts.append(long_sql(col))
-        elif typ == "double":
-            parts.append(double_sql(col))
-        else:
-            raise ValueError(f"unsupported Avro type {typ!r}; only {SUPPORTED_TYPES}")
-    return f"concat({', '.join(parts)})"
+    kinds = [kind for _, kind in fields]
+    if unknown := set(kinds) - set(SPARK_TYPES):
+        raise ValueError(f"unsupported Avro types {unknown}; only {list(SPARK_TYPES)}")
 
+    def encode(*columns: pa.Array) -> pa.Array:
+        return encode_records(int(schema_id), kinds, columns)
 
-def framed(schema_id: int, fields: list[tuple[str, str]]) -> Column:
-    """Framed record (header and body) of the given columns."""
-    return F.expr(f"concat({header_sql(schema_id)}, {encode_body_sql(fields)})")
+    return F.arrow_udf(encode, "binary")(*[F.col(quote(name)).cast(SPARK_TYPES[kind]) for name, kind in fields])
 
 
 def framed_string(schema_id: int, column: str) -> Column:
     """Framed Avro ``string`` (a record key such as the trade symbol)."""
-    return F.expr(f"concat({header_sql(schema_id)}, {string_sql(quote(column))})")
+    return framed(schema_id, [(column, "string")])
 
 
 # --------------------------------------------------------------------------
@@ -128,7 +138,7 @@ def record_fields(schema_json: str) -> list[tuple[str, str, object]]:
     out = []
     for f in schema["fields"]:
         typ = f["type"]
-        if typ not in SUPPORTED_TYPES:
+        if typ not in SPARK_TYPES:
             raise ValueError(f"unsupported Avro type {typ!r} in field {f['name']!r}")
         out.append((f["name"], typ, f.get("default")))
     return out
@@ -154,91 +164,81 @@ def header_schema_id(value: str) -> Column:
     ).cast("bigint")
 
 
-def _bits_to_double_sql(bits: str) -> str:
-    e = f"(shiftright({bits}, 52) & 2047)"
-    m = f"({bits} & {_MANTISSA_MASK})"
-    mag = (
-        f"(CASE WHEN {e} = 2047 THEN if({m} = 0, double('Infinity'), double('NaN')) "
-        f"WHEN {e} = 0 THEN cast({m} as double) * pow(2, -1074) "
-        f"ELSE cast({m} + {_IMPLICIT_ONE} as double) * pow(2, {e} - 1075) END)"
-    )
-    return f"if({bits} < 0, -{mag}, {mag})"
+def _read_varints(data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number from each place and its width in bytes; width 0 where there is none before ``end``."""
+    places = at[:, None] + np.arange(_LONGEST_VARINT)
+    found = np.where(places < end[:, None], data[np.minimum(places, len(data) - 1)], 255)
+    last = found < 128
+    width = np.where(last.any(axis=1), last.argmax(axis=1) + 1, 0)
+    groups = (found & 127).astype(np.uint64) << _SHIFTS
+    raw = np.where(np.arange(_LONGEST_VARINT) < width[:, None], groups, np.uint64(0)).sum(axis=1, dtype=np.uint64)
+    return (raw >> np.uint64(1)).view(np.int64) ^ -(raw & np.uint64(1)).view(np.int64), width
 
 
-def _let(value_sql: str, var: str, body_sql: str) -> str:
-    """Evaluate ``value_sql`` once and bind it to the lambda variable ``var`` in ``body_sql``."""
-    return f"transform(array({value_sql}), {var} -> {body_sql})[0]"
+def decode_records(
+    values: pa.Array, writers: dict[int | None, list[tuple[str, str, object]]], reader: list[tuple[str, str, object]]
+) -> pa.StructArray:
+    """``body_ok`` and the reader's fields of framed records.
 
-
-def _varint_step(v: str, s: str, i: int, then) -> str:
-    """Read a varint at cursor ``s.pos``; ``then(ok, width, value)`` builds the result.
-
-    The ten candidate bytes are read once into an array; width and value are
-    plain expressions over it (no per-byte lambda calls).
-    """
-    h, b, w, r = f"lv_h{i}", f"lv_b{i}", f"lv_w{i}", f"lv_r{i}"
-    hex_text = f"if({s}.ok, hex(substring({v}, {s}.pos, 10)), null)"
-    raw_bytes = "array(" + ", ".join(f"cast(conv(substr({h}, {2 * k + 1}, 2), 16, 10) as int)" for k in range(10)) + ")"
-    width = "CASE " + " ".join(f"WHEN {b}[{k}] < 128 THEN {k + 1}" for k in range(10)) + " ELSE 0 END"
-    ok = f"({s}.ok AND {w} > 0)"
-    raw = " | ".join(f"if({w} > {k}, shiftleft(cast({b}[{k}] & 127 as bigint), {7 * k}), 0L)" for k in range(10))
-    value = f"if({ok}, {_let(raw, r, f'shiftrightunsigned({r}, 1) ^ -({r} & 1)')}, null)"
-    return _let(hex_text, h, _let(raw_bytes, b, _let(width, w, then(ok, w, value))))
-
-
-def _state(carry: list[str], pos: str, ok: str, new: str | None = None) -> str:
-    items = [f"'pos', cast({pos} as int)", f"'ok', coalesce({ok}, false)", *carry]
-    if new is not None:
-        items.append(new)
-    return f"named_struct({', '.join(items)})"
-
-
-def decode_struct_sql(value: str, fields: list[tuple[str, str]], start: int = 6, where: str | None = None) -> str:
-    """One expression reading ``fields`` from byte ``start`` of ``value``.
-
-    Returns a struct ``(pos, ok, f0, f1, ...)``: the cursor after the last
-    field, whether every read succeeded, and the field values.  Every
-    intermediate value is bound once, so the expression grows linearly with
-    the number of fields however the optimizer inlines it.
+    A body is read under the writer schema that its header names (the one under
+    None reads those of any id) and must be exactly one record of it.  Fields
+    that the writer lacks take the reader's default.  Without ``body_ok`` all
+    fields are null.
     """
-    v = quote(value)
-    ok0 = f"{v} is not null" + (f" AND coalesce({where}, false)" if where else "")
-    state = _state([], str(int(start)), ok0)
-    for i, (_, typ) in enumerate(fields):
-        s = f"lv_s{i}"
-        carry = [f"'f{j}', {s}.f{j}" for j in range(i)]
-        if typ == "long":
-            body = _varint_step(
-                v, s, i, lambda ok, w, val: _state(carry, f"if({ok}, {s}.pos + {w}, null)", ok, f"'f{i}', {val}")
-            )
-        elif typ == "double":
-            h, bits = f"lv_h{i}", f"lv_d{i}"
-            le = ", ".join(f"substr({h}, {j}, 2)" for j in range(15, 0, -2))
-            read = (
-                f"if({s}.ok AND {s}.pos + 7 <= octet_length({v}), "
-                f"{_let(f'hex(substring({v}, {s}.pos, 8))', h, f'cast(conv(concat({le}), 16, -10) as bigint)')}, null)"
-            )
-            body = _let(
-                read,
-                bits,
-                _state(carry, f"{s}.pos + 8", f"{bits} is not null", f"'f{i}', {_bits_to_double_sql(bits)}"),
-            )
-        elif typ == "string":
-            n = f"lv_n{i}"
-
-            def text(ok, w, val, s=s, carry=carry, n=n, i=i):
-                fits = (
-                    f"(CASE WHEN NOT {ok} THEN false WHEN {n} < 0 OR {n} > octet_length({v}) THEN false "
-                    f"ELSE {s}.pos + {w} + {n} - 1 <= octet_length({v}) END)"
-                )
-                got = f"if({fits}, cast(substring({v}, {s}.pos + {w}, cast({n} as int)) as string), null)"
-                return _let(val, n, _state(carry, f"if({fits}, {s}.pos + {w} + {n}, null)", fits, f"'f{i}', {got}"))
-
-            body = _varint_step(v, s, i, text)
+    data, edges = _bytes_of(values)
+    start, end, rows = edges[:-1], edges[1:], len(values)
+    framed_ok = values.is_valid().to_numpy(zero_copy_only=False) & (end - start >= _HEADER)
+    if not len(data):
+        data = np.zeros(1, np.uint8)
+    head = data[np.minimum(start[:, None] + np.arange(_HEADER), len(data) - 1)].astype(np.int64)
+    framed_ok &= head[:, 0] == 0
+    ids = head[:, 1:] @ np.array([1 << 24, 1 << 16, 1 << 8, 1])
+    ok = np.zeros(rows, bool)
+    # a text is kept as its place and length until the end
+    found = {name: np.zeros((rows, 2) if kind == "string" else rows, np.float64 if kind == "double" else np.int64) for name, kind, _ in reader}
+    given = {name: np.zeros(rows, bool) for name, _, _ in reader}
+    for schema_id, fields in writers.items():
+        mine = np.flatnonzero(framed_ok & (True if schema_id is None else ids == schema_id))
+        at, stop, good = start[mine] + _HEADER, end[mine], np.ones(len(mine), bool)
+        for name, kind, _ in fields:
+            if kind == "double":
+                good &= at + 8 <= stop
+                places = np.minimum(at[:, None] + np.arange(8), len(data) - 1)
+                read, at = np.ascontiguousarray(data[places]).view("<f8").ravel(), at + 8
+            else:
+                read, width = _read_varints(data, at, stop)
+                good &= width > 0
+                at = at + width
+                if kind == "string":
+                    good &= (read >= 0) & (read <= stop - at)
+                    length = np.where(good, read, 0)
+                    read, at = np.stack([at, length], axis=1), at + length
+            if name in found:
+                found[name][mine] = read
+                given[name][mine] = True
+        ok[mine] = good & (at == stop)
+    columns = [pa.array(ok)]
+    for name, kind, default in reader:
+        here, column = ok & given[name], found[name]
+        if kind == "string":
+            lengths = np.where(here, column[:, 1], 0)
+            column = _variable(pa.string(), data[_from_to(column[:, 0], lengths)], np.cumsum(lengths), here)
         else:
-            raise ValueError(f"unsupported Avro type {typ!r}; only {SUPPORTED_TYPES}")
-        state = _let(state, s, body)
-    return state
+            column = pa.array(column, _ARROW_TYPES[kind], mask=~here)
+        if default is not None and not here.all():
+            column = pc.if_else(pa.array(ok & ~given[name]), pa.scalar(default, column.type), column)
+        columns.append(column)
+    return pa.StructArray.from_arrays(columns, ["body_ok", *(name for name, _, _ in reader)])
+
+
+def decoded(value: str, writers: dict, reader: list[tuple[str, str, object]]) -> Column:
+    """The struct of :func:`decode_records` for each value of a column."""
+
+    def decode(values: pa.Array) -> pa.Array:
+        return decode_records(values, writers, reader)
+
+    fields = ", ".join(f"{quote(name)}: {SPARK_TYPES[kind]}" for name, kind, _ in reader)
+    return F.arrow_udf(decode, f"struct<body_ok: boolean, {fields}>")(F.col(quote(value)))
 
 
 def barrier(df: DataFrame, name: str) -> DataFrame:
@@ -253,40 +253,7 @@ def barrier(df: DataFrame, name: str) -> DataFrame:
     return df.observe(f"{name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
 
 
-def decode_body(
-    df: DataFrame,
-    value: str,
-    fields: list[tuple[str, str]],
-    start: int = 6,
-    prefix: str = "_avro_",
-    exact: bool = True,
-    where: Column | None = None,
-) -> tuple[DataFrame, str]:
-    """Read an Avro body starting at byte ``start`` (1-based) of ``value``.
-
-    Adds one column per ``(name, type)`` field and a boolean column, whose
-    name is returned, that is true when the body parsed and, with ``exact``,
-    nothing is left over.  Field columns are null unless the body parsed.
-    Rows failing ``where`` are not parsed at all.
-    """
-    dec, ok, cond = f"{prefix}dec", f"{prefix}ok", f"{prefix}where"
-    d = df
-    where_sql = None
-    if where is not None:
-        d = d.withColumn(cond, where)
-        where_sql = quote(cond)
-    d = d.withColumn(dec, F.expr(decode_struct_sql(value, fields, start, where_sql)))
-    done = F.col(f"{dec}.ok")
-    if exact:
-        done = done & (F.col(f"{dec}.pos") == F.octet_length(value) + 1)
-    d = d.withColumn(ok, F.coalesce(done, F.lit(False)))
-    for i, (name, _) in enumerate(fields):
-        d = d.withColumn(name, F.when(F.col(ok), F.col(f"{dec}.f{i}")))
-    return d.drop(dec, *([cond] if where is not None else [])), ok
-
-
-def decode_string_key(df: DataFrame, key: str, out: str, prefix: str = "_key_") -> DataFrame:
-    """Symbol of a framed string key; null when the key is null or does not parse."""
-    d = df.withColumn(f"{prefix}hdr", header_ok(key))
-    d, ok = decode_body(d, key, [(out, "string")], prefix=prefix)
-    return d.withColumn(out, F.when(F.col(ok) & F.col(f"{prefix}hdr"), F.col(out))).drop(ok, f"{prefix}hdr")
+def decode_string_key(df: DataFrame, key: str, out: str) -> DataFrame:
+    """Add ``out``: the text of a framed string key; null when the key is null or does not parse."""
+    field = [("text", "string", None)]
+    return df.withColumn(out, decoded(key, {None: field}, field)["text"])

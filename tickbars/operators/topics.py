@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions import avro
+from tickbars.functions.numeric import is_finite
 from tickbars.functions.timecols import ts_millis, ts_utc_date, utc_date
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -58,64 +59,26 @@ def decode_values(
 ) -> DataFrame:
     """Decode framed values under their writer schemas into the reader's fields.
 
-    Adds ``schema_id`` (header id, null when the header is bad), ``known``
-    (the id is one of ``writers``), ``body_ok`` (the body is exactly one
-    record of that schema), one column per reader field (null unless
-    ``body_ok``) and ``reason``, the first failed check (null when valid);
-    ``finite_fields`` must be finite numbers.  Everything comes from one struct expression, so a predicate
-    pushed below it carries a single copy of the decoding.
+    Adds ``schema_id`` (header id, null when the header is bad), ``body_ok``
+    (the body is exactly one record of a known writer schema), one column per
+    reader field (null unless ``body_ok``) and ``reason``, the first failed check
+    (null when valid); ``finite_fields`` must be finite numbers.
     """
-    d = records.withColumn("_sid", avro.header_schema_id("value"))
-    structs = [f"'w{sid}', {avro.decode_struct_sql('value', [(n, t) for n, t, _ in fields], 6, f'_sid = {sid}')}"
-               for sid, fields in writers.items()]
-    end = "octet_length(value) + 1"
-    oks = {sid: f"(lv_x.w{sid}.ok AND lv_x.w{sid}.pos = {end})" for sid in writers}
-    body_ok = "CASE " + " ".join(f"WHEN _sid = {sid} THEN {ok}" for sid, ok in oks.items()) + " ELSE false END" \
-        if writers else "false"
-    items = [f"'body_ok', coalesce({body_ok}, false)"]
-    spark_types = {"string": "string", "double": "double", "long": "bigint"}
-    for name, typ, default in reader:
-        branches = []
-        for sid, fields in writers.items():
-            names = [f[0] for f in fields]
-            src = f"lv_x.w{sid}.f{names.index(name)}" if name in names else _sql_literal(default)
-            branches.append(f"WHEN _sid = {sid} AND {oks[sid]} THEN {src}")
-        expr = "CASE " + " ".join(branches) + " END" if branches else "NULL"
-        items.append(f"'{name}', cast({expr} as {spark_types[typ]})")
-    combined = f"transform(array(named_struct({', '.join(structs)})), lv_x -> named_struct({', '.join(items)}))[0]" \
-        if writers else f"named_struct({', '.join(items)})"
-    known = f"_sid IN ({', '.join(str(x) for x in writers)})" if writers else "false"
-    finite = " AND ".join(f"NOT isnan(lv_y.{c}) AND abs(lv_y.{c}) != double('Infinity')" for c in finite_fields)
+    d = records.withColumn("_dec", avro.decoded("value", writers, reader)).withColumn("_sid", avro.header_schema_id("value"))
+    d = d.withColumns({name: F.col(f"_dec.{name}") for name in ("body_ok", *(r[0] for r in reader))})
+    known = F.col("_sid").isin(list(writers))
     reason = (
-        "CASE WHEN value IS NULL THEN 'null_value' "
-        "WHEN NOT coalesce(octet_length(value) >= 5 AND substring(value, 1, 1) = X'00', false) THEN 'bad_magic' "
-        f"WHEN NOT coalesce({known}, false) THEN 'unknown_schema' "
-        "WHEN NOT lv_y.body_ok THEN 'bad_body' "
-        + (f"WHEN NOT ({finite}) THEN 'non_finite' " if finite else "")
-        + "END"
+        F.when(F.col("value").isNull(), "null_value")
+        .when(F.col("_sid").isNull(), "bad_magic")
+        .when(~known, "unknown_schema")
+        .when(~F.col("body_ok"), "bad_body")
     )
-    fields_out = ", ".join(f"'{n}', lv_y.{n}" for n in ["body_ok", *[r[0] for r in reader]])
-    whole = f"transform(array({combined}), lv_y -> named_struct({fields_out}, 'reason', {reason}))[0]"
-    d = d.withColumn("_dec", F.expr(whole))
-    d = (
-        d.withColumn("schema_id", F.col("_sid").try_cast("int"))
-        .withColumn("known", F.coalesce(F.expr(known), F.lit(False)))
-        .withColumn("body_ok", F.col("_dec.body_ok"))
-    )
-    for name, _, _ in reader:
-        d = d.withColumn(name, F.col(f"_dec.{name}"))
-    d = d.withColumn("reason", F.col("_dec.reason")).drop("_dec", "_sid")
+    for name in finite_fields:
+        reason = reason.when(~is_finite(name), "non_finite")
+    d = d.withColumn("schema_id", F.col("_sid").try_cast("int")).withColumn("reason", reason).drop("_dec", "_sid")
     return avro.barrier(d, "decoded_records")
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return repr(value)
-
-
 def decoded_trades(records: DataFrame, writers) -> DataFrame:
     """Distinct records decoded, with ``reason`` (null for valid trades)."""
     return decode_values(dedup_records(spread(with_record_time(records), RECORD_KEY)), writers)

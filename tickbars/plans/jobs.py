@@ -447,7 +447,8 @@ def ingest_feed(
             "frame_id", "position", "symbol", "price", "volume", "timestamp"
         )
         accepted.write.parquet(f"{out}/trades")
-        write_topic(encode_trades(accepted, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades")
+        stored = spark.read.schema(FEED_TRADES).parquet(f"{out}/trades")
+        write_topic(encode_trades(stored, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades")
         whole = c.where(F.col("message_reason").isNotNull()).select(
             "frame_id", F.lit(None).cast("int").alias("position"), F.array("message_reason").alias("reasons")
         )
@@ -455,7 +456,7 @@ def ingest_feed(
         whole.unionByName(bad).write.parquet(f"{out}/rejects")
     finally:
         c.unpersist()
-    return spark.read.schema(FEED_TRADES).parquet(f"{out}/trades")
+    return stored
 
 
 FEED_TRADES = "frame_id bigint, position int, symbol string, price double, volume double, timestamp bigint"

@@ -573,52 +573,47 @@ def topic_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.retry_duplicates(_records(spark, data_dir))
 
 
+def _published(framed: DataFrame, topic: str) -> DataFrame:
+    """Store framed rows, publish them from there to a log folder, and return them as stored."""
+    from tickbars.session import run_dir
+    from tickbars.sources.topics import write_topic
+
+    spark, base = framed.sparkSession, run_dir(framed.sparkSession, f"{topic}_encode")
+    framed.write.parquet(f"{base}/framed")
+    stored = spark.read.parquet(f"{base}/framed")
+    write_topic(stored.select(*[c for c in ("key", "value") if c in stored.columns]), f"{base}/log", topic)
+    return stored
+
+
 def trades_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct archived trades framed for the trades log and published to a log folder."""
     from tickbars.operators import topics
-    from tickbars.session import run_dir
     from tickbars.sources.tables import schema_id
-    from tickbars.sources.topics import write_topic
 
     registry = _registry(spark, data_dir)
-    key_id, value_id = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
-    framed = topics.encode_trades(
-        topics.spread(trades.dedup_trades(_trade_archive(spark, data_dir)), ["topic_partition", "topic_offset"]),
-        key_id,
-        value_id,
-    )
-    base = run_dir(spark, "trades_encode")
-    # encode once: the framed rows are stored, then published from the stored copy
-    framed.select("topic_partition", "topic_offset", "symbol", "key", "value").write.parquet(f"{base}/framed")
-    stored = spark.read.parquet(f"{base}/framed")
-    write_topic(stored.select("key", "value"), f"{base}/trades_log", "trades")
-    return stored.select("topic_partition", "topic_offset", "key", "value")
+    ids = schema_id(registry, "trades-key"), schema_id(registry, "trades-value")
+    framed = topics.encode_trades(trades.dedup_trades(_trade_archive(spark, data_dir)), *ids)
+    return _published(framed.select("topic_partition", "topic_offset", "key", "value"), "trades")
 
 
 def bars_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accumulated bars framed for the price_aggregates log and published unkeyed."""
     from tickbars.operators import topics
-    from tickbars.session import run_dir
     from tickbars.sources.tables import schema_id
-    from tickbars.sources.topics import write_topic
 
     value_id = schema_id(_registry(spark, data_dir), "price_aggregates-value")
     framed = topics.encode_bars(bars_ops.bar_archive_dedup(_bar_archive(spark, data_dir)), value_id)
-    write_topic(framed.select("value"), run_dir(spark, "price_aggregates_log"), "price_aggregates")
-    return framed.select("symbol", "windowStart", "windowEnd", "day", "value")
+    return _published(framed.select("symbol", "windowStart", "windowEnd", "day", "value"), "price_aggregates")
 
 
 def alerts_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spike alerts of the accumulated bars framed for the alerts log and published unkeyed."""
     from tickbars.operators import topics
-    from tickbars.session import run_dir
     from tickbars.sources.tables import schema_id
-    from tickbars.sources.topics import write_topic
 
     value_id = schema_id(_registry(spark, data_dir), "alerts-value")
     framed = topics.encode_alerts(changes.spike_alerts(_bar_archive(spark, data_dir)), value_id)
-    write_topic(framed.select("value"), run_dir(spark, "alerts_log"), "alerts")
-    return framed.select("symbol", "windowStart", "value")
+    return _published(framed.select("symbol", "windowStart", "value"), "alerts")
 
 
 # ---------------------------------------------------------------------------
@@ -895,7 +890,7 @@ def misprint_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_bars_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accumulated bars published to their log, read back from it and reported by day."""
+    """The accumulated bars published to their log, read back from it and reported by day, as CSV."""
     from tickbars.operators import topics
     from tickbars.plans import jobs
     from tickbars.session import run_dir
@@ -905,7 +900,7 @@ def published_bars_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log, registry = run_dir(spark, "price_aggregates_log"), _registry(spark, data_dir)
     framed = topics.encode_bars(bars_ops.bar_archive_dedup(_bar_archive(spark, data_dir)), schema_id(registry, "price_aggregates-value"))
     write_topic(framed.select("value"), log, "price_aggregates")
-    return jobs.report_published_bars(spark, log, registry)
+    return jobs.export_report(spark, jobs.report_published_bars(spark, log, registry))
 
 
 # ---------------------------------------------------------------------------
