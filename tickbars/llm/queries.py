@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm.decontamination import contamination
+from tickbars.llm.divergence import source_divergence
 from tickbars.llm.licenses import license_scan
 from tickbars.llm.lines import without_repeated_blocks
+from tickbars.llm.mixing import mix_sequences
 from tickbars.llm.packing import pack_sequences
 from tickbars.llm.personal_data import KINDS, personal_data
 from tickbars.llm.quality import measured, passes
@@ -115,3 +117,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labelled ones that are not held out."""
     found = toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the words of each source differ from those of the others, and which words make the difference."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def mixed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens with one mixture of sources."""
+    return mix_sequences(read_table(spark, data_dir, "documents"), tokenizer_path(), END_OF_PIECE, 2048)
