@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.llm.collocations import collocations
 from tickbars.llm.decontamination import contamination
 from tickbars.llm.divergence import source_divergence
 from tickbars.llm.licenses import license_scan
@@ -127,3 +128,8 @@ def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens with one mixture of sources."""
     return mix_sequences(read_table(spark, data_dir, "documents"), tokenizer_path(), END_OF_PIECE, 2048)
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance would have it."""
+    return collocations(read_table(spark, data_dir, "documents"))
