@@ -26,7 +26,7 @@ _LETTERS = bytes(c if 0x61 <= c <= 0x7A or c >= 0x80 else c + 32 if 0x41 <= c <=
 #: Terms that a task counts before it passes them on.
 _COUNTED = 500_000
 #: Terms whose bitmaps are compared at once, by one task.
-_TERMS_AT_ONCE = 1 << 14
+_TERMS_AT_ONCE = 1 << 11
 SCALE = 1_000_000_000
 
 

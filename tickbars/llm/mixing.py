@@ -43,19 +43,28 @@ class Rounds:
         self.left = np.append(np.cumsum(self.slices[::-1])[::-1], 0)
         self.full = int(self.left[0]) // self.turns
         # what fills no whole sequence: each queue's last tokens, one queue after another
-        self.ends = self.served(np.array([self.full]))[0].astype(np.int64) * piece
+        self.ends = np.concatenate(list(self.served(np.array([self.full])))) * piece
         rest = np.array(tokens, np.int64) - self.ends
         self.rest_at, total = np.cumsum(rest) - rest, int(rest.sum())
         lengths = [capacity] * (total // capacity) + [1 << k for k in reversed(range(capacity.bit_length())) if total % capacity >> k & 1]
         self.rest_edges = np.cumsum([0, *lengths])
 
-    def served(self, sequences: np.ndarray) -> np.ndarray:
-        """How many slices each queue (column) has been served before each sequence (row)."""
-        given, columns = sequences.astype(self.kind) * self.turns, []
+    def served(self, sequence: np.ndarray) -> Iterator[np.ndarray]:
+        """For each queue, how many slices it has been served before each sequence."""
+        given = sequence.astype(self.kind) * self.turns
         for mine, left in zip(self.slices, self.left, strict=False):
-            columns.append(given * mine // max(left, 1))
-            given = given - columns[-1]
-        return np.stack(columns, axis=1)
+            got = given * mine // max(left, 1)
+            yield got.astype(np.int64)
+            given = given - got
+
+    def ahead(self, sequence: np.ndarray, queue: np.ndarray) -> np.ndarray:
+        """Slices of other queues before the queue's own in its sequence, less those that it got earlier."""
+        result, others = np.zeros(len(queue), np.int64), np.zeros(len(queue), np.int64)
+        for q, (before, after) in enumerate(zip(self.served(sequence), self.served(sequence + 1), strict=True)):
+            mine = queue == q
+            result[mine] = others[mine] - before[mine]
+            others += after - before
+        return result
 
     def turn(self, queue: np.ndarray, nth: np.ndarray) -> np.ndarray:
         """When the ``nth`` slice of a queue is served, counted over all queues."""
@@ -85,11 +94,7 @@ class Rounds:
         stop = np.minimum(head[row], np.append(start[1:], 0))
         closing = np.append(row[1:] != row[:-1], True)[: len(row)]
         stop[closing] = head[row][closing]
-        known, where = np.unique(sequence, return_inverse=True)
-        before, after = self.served(known).astype(np.int64), self.served(known + 1).astype(np.int64)
-        ahead = np.cumsum(after - before, axis=1) - (after - before)
-        own = where, queue[row]
-        offset = (ahead[own] - before[own]) * self.piece + start
+        offset = self.ahead(sequence, queue[row]) * self.piece + start
         # what is left at the queue's end
         tail = np.flatnonzero(last > head)
         a = self.rest_at[queue[tail]] + head[tail] - self.ends[queue[tail]]

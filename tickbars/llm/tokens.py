@@ -16,8 +16,10 @@ from tokenizers import Tokenizer
 
 _PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
 _PUNCTUATION, _DIGITS = ".,;:!?", "0123456789"
-#: Words a task remembers; beyond it, it starts afresh.
-_REMEMBERED = 2_000_000
+#: Bytes that a task spends on remembered words; beyond them, it starts afresh.
+_REMEMBERED = 80 << 20
+#: What a word takes besides its letters: a place in the table, the string's head, its number and its ids.
+_OF_A_WORD = 180
 _TEXTS_AT_ONCE = 2000
 _encoders: dict[int, WordEncoder] = {}
 
@@ -41,6 +43,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids, self.edges = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _each(self, texts: list[str]) -> list[bytes]:
@@ -74,6 +77,7 @@ class WordEncoder:
                 at = self.known.get(core)
                 ids = new[core] if at is None else old[4 * edges[at] : 4 * edges[at + 1]]
                 found[word] = ids + tail_ids[word[len(core) :]]
+        self.held += sum(map(len, found)) + _OF_A_WORD * len(found)
         self.known.update(zip(found, range(len(self.known), len(self.known) + len(found)), strict=True))
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found.values()), "<u4")])
         self.edges = np.concatenate([edges, edges[-1] + np.cumsum([len(x) // 4 for x in found.values()], dtype=np.int64)])
@@ -84,7 +88,7 @@ class WordEncoder:
         missing = np.flatnonzero(place < 0)
         if not len(missing):
             return place
-        if len(self.known) > _REMEMBERED:
+        if self.held > _REMEMBERED:
             self._forget()
             missing = range(len(words))
         self._learn([words[i] for i in missing])
