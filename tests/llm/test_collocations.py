@@ -47,7 +47,13 @@ def test_pairs_in_full_and_sparse_tiles(monkeypatch):
     assert all(len(x) == 0 for x in collocations.count_pairs(a[:0], b[:0]))
 
 
-def test_phrases_are_those_of_a_plain_count(spark, monkeypatch):
+def test_packed_columns_come_back():
+    columns = [np.array(x) for x in ([0, 1, 2**32 - 1], [7, 256, 65_536])]
+    assert (collocations.unpack(collocations.pack(*columns), 2) == columns).all()
+    assert collocations.unpack(collocations.pack(columns[0][:0]), 1).shape == (1, 0)
+
+
+def test_phrases_are_those_of_a_plain_count(spark):
     rng = random.Random(3)
     words = ["the", "The", "of", "new", "york", "city", "é", "a-b", '"x', " ", "\x1c", "0"]
     docs = [(None, None), ("en", ""), ("", " ,, "), ("en", "\t one"), ("es", "solo")]
@@ -57,7 +63,7 @@ def test_phrases_are_those_of_a_plain_count(spark, monkeypatch):
         docs.append((rng.choice([None, "en", "de", ""]), "".join(text)))
     docs += [("en", "again and again and again " * 400)] * 2
     frame = spark.createDataFrame([(*d, 1, 2, "x") for d in docs], "lang string, text string, id long, f long, phrase string")
-    for least, top in ((20, 2000), (5, 7)):
-        found = collocations.collocations(frame, least=least, top=top)
+    for least, top, part_bytes in ((20, 2000, 1 << 20), (5, 7, 500)):
+        found = collocations.collocations(frame, least=least, top=top, part_bytes=part_bytes)
         assert sorted(map(tuple, found.collect())) == _expected(docs, least, top)
     assert not collocations.collocations(frame.limit(0)).count()

@@ -5,11 +5,12 @@ joined to pairs, frequent pairs that overlap to phrases of three words, and so
 on.  Documents are read once, as parts of a few megabytes; from then on a part is
 an array with a number at each place, the frequent phrase that starts there.
 
-Within a part the phrases of a length are numbered by frequency.  Pairs of numbers
-form tiles: those in full tiles, where frequent phrases meet, are counted by
-direct address in a dense table, the others as a sorted list of coordinates.
-Spark adds up the counts of all parts, and what is frequent goes back to the parts
-that hold it, to be numbered anew.
+Phrases of a length are numbered by frequency, and pairs of numbers form tiles:
+those in full tiles, where frequent phrases meet, are counted by direct address in
+a dense table, the others as a sorted list of coordinates.  Spark adds up the
+counts of all parts in buckets of pairs, and the pairs that are frequent are
+numbered anew.  A part sends a bucket its pairs as one packed row, and gets their
+new numbers back in the same order.
 """
 
 from __future__ import annotations
@@ -33,12 +34,23 @@ _PIECES = bytes(0x2C if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 0x41 <= c <= 0
 PART_BYTES = 8 << 20
 #: A tile has so many numbers on each side, as a power of two, and is full from so many pairs on.
 _SIDE, _FULL = 11, 1 << 17
-#: Bits of an id that number the phrases of one part; the others number the parts of a task, and the tasks.
-_NTH, _PARTS = 28, 13
+#: Parts whose pairs make a bucket.
+_PARTS_OF_BUCKET = 4
 
-_STATE = "part long, state binary, id long"
-_WORDS = f"{_STATE}, lang string, word string, n long"
-_PAIRS = f"{_STATE}, a long, b long, n long"
+_WORDS = "part long, state binary, nth int, lang string, word string, n long"
+_PACKED = "part long, bucket int, data binary"
+_COUNTED = "part long, bucket int, data binary, id long, a long, b long, f long"
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of small numbers, all first bytes together, then all second ones, so that they compress well."""
+    return np.stack([c.astype("<u4") for c in columns]).view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes()
+
+
+def unpack(data: bytes, columns: int) -> np.ndarray:
+    """The columns that :func:`pack` got."""
+    planes = np.frombuffer(data, np.uint8).reshape(columns, 4, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype(np.int64)
 
 
 def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,65 +81,109 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate([*first, left[starts]]), np.concatenate([*counts, many]), which
 
 
-def _rows(part: int, state: np.ndarray, size: int, columns: list[pa.Array], schema: str) -> pa.Table:
-    """A row with the part's state, and one for each of its phrases."""
-    ids = pa.array((part << _NTH) + np.arange(size))
-    rows = pa.concat_tables(
-        [
-            pa.table({"part": pa.array([part], pa.int64()), "state": pa.array([state.astype("<i4").tobytes()], pa.binary())}),
-            pa.table([ids, *columns], [c.split()[0] for c in schema.split(", ")[2:]]),
-        ],
-        promote_options="default",
-    )
-    return rows.combine_chunks()
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of each part by language; the state is a word's number at its place, -1 between pieces."""
-    task, texts, held, chunk = TaskContext.get().partitionId(), defaultdict(list), 0, 0
-
-    def part() -> Iterator[pa.RecordBatch]:
-        states, langs, words, counts, known = [], [], [], [], 0
-        for lang, found in texts.items():
-            marked = b" , ".join(found).translate(_PIECES).replace(b",", b" , ") + b" ,"
-            split = pc.ascii_split_whitespace(pa.array([marked], pa.binary()).cast(pa.string())).flatten().dictionary_encode()
-            ids, names = split.indices.to_numpy(), split.dictionary
-            real = pc.invert(pc.is_in(names, pa.array(["", ","]))).to_numpy(zero_copy_only=False)
-            number = np.where(real, np.cumsum(real) - 1 + known, -1)
-            states.append(number[ids])
-            counts.append(np.bincount(ids, minlength=len(names))[real])
-            words.append(names.filter(pa.array(real)))
-            known += len(words[-1])
-            langs += [lang] * len(words[-1])
-        columns = [pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(np.concatenate(counts))]
-        yield from _rows(task << _PARTS | chunk, np.concatenate(states), known, columns, _WORDS).to_batches(1 << 16)
-
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            texts[lang].append(text)
-            held += len(text)
-            if held >= PART_BYTES:
-                yield from part()
-                texts, held, chunk = defaultdict(list), 0, chunk + 1
-    if texts:
-        yield from part()
-
-
-def _longer(key: tuple, states: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Number a part's frequent phrases by frequency, and count those that follow each other by one word."""
-    frequent = frequent.sort_by([("f", "descending"), ("phrase", "ascending")])
-    names, nth = frequent["phrase"].to_numpy(), frequent["nth"].to_numpy()
-    old = np.frombuffer(states["state"][0].as_py(), "<i4")
-    number = np.full(max(int(old.max(initial=-1)), int(nth.max(initial=-1))) + 2, -1, np.int64)
-    number[nth] = np.arange(len(nth))
-    # the last entry stands for places without a phrase
-    now = number[old]
+def _read(part_bytes: int):
+    """Words of each part by language; the state is a word's number at its place, from 1 on, and 0 between pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, texts, held, chunk = TaskContext.get().partitionId(), defaultdict(list), 0, 0
+
+        def part() -> Iterator[pa.RecordBatch]:
+            states, langs, words, counts, known = [], [], [], [], 0
+            for lang, found in texts.items():
+                marked = b" , ".join(found).translate(_PIECES).replace(b",", b" , ") + b" ,"
+                split = pc.ascii_split_whitespace(pa.array([marked], pa.binary()).cast(pa.string())).flatten().dictionary_encode()
+                ids, names = split.indices.to_numpy(), split.dictionary
+                real = pc.invert(pc.is_in(names, pa.array(["", ","]))).to_numpy(zero_copy_only=False)
+                number = np.where(real, np.cumsum(real) - 1 + known, -1)
+                states.append(number[ids])
+                counts.append(np.bincount(ids, minlength=len(names))[real])
+                words.append(names.filter(pa.array(real)))
+                known += len(words[-1])
+                langs += [lang] * len(words[-1])
+            number = pa.scalar(task << 20 | chunk, pa.int64())
+            state = pa.table({"part": pa.array([number]), "state": pa.array([pack(np.concatenate(states) + 1)], pa.binary())})
+            found = [pa.repeat(number, known), pa.array(np.arange(known), pa.int32()), pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(np.concatenate(counts))]
+            rows = pa.concat_tables([state, pa.table(found, ["part", "nth", "lang", "word", "n"])], promote_options="default")
+            yield from rows.select([c.split()[0] for c in _WORDS.split(", ")]).to_batches(1 << 16)
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                texts[lang].append(text)
+                held += len(text)
+                if held >= part_bytes:
+                    yield from part()
+                    texts, held, chunk = defaultdict(list), 0, chunk + 1
+        if texts:
+            yield from part()
+
+    return run
+
+
+def _longer(part: int, state: np.ndarray, number: np.ndarray, buckets: int) -> pa.Table:
+    """Count the pairs of phrases that follow each other by one word.
+
+    ``state`` tells which of the part's phrases starts at each place (0: none),
+    ``number`` the number of each that is frequent (others: -1).
+    """
+    now = np.append(-1, number)[state]
     at = np.flatnonzero((now[:-1] >= 0) & (now[1:] >= 0))
     a, b = now[at], now[at + 1]
     first, counts, which = count_pairs(a, b)
-    state = np.full(max(len(now) - 1, 0), -1, np.int64)
-    state[at] = which
-    return _rows(key[0].as_py(), state, len(first), [pa.array(names[a[first]]), pa.array(names[b[first]]), pa.array(counts)], _PAIRS)
+    a, b = a[first], b[first]
+    bucket = (a * 0x9E3779B1 + b * 0x85EBCA6B) % buckets
+    order = np.lexsort((b, a, bucket))
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    grown = np.zeros(max(len(now) - 1, 0), np.int64)
+    grown[at] = place[which] + 1
+    a, b, counts, bucket = (x[order] for x in (a, b, counts, bucket))
+    edges = np.searchsorted(bucket, np.arange(buckets + 1))
+    held = np.flatnonzero(np.diff(edges))
+    sent = [pack(np.diff(a[i:j], prepend=0), b[i:j], counts[i:j]) for i, j in zip(edges[held], edges[held + 1], strict=True)]
+    buckets_of = pa.array([-1, *held], pa.int32())
+    return pa.table([pa.array([part] * len(buckets_of), pa.int64()), buckets_of, pa.array([pack(grown), *sent], pa.binary())], ["part", "bucket", "data"])
+
+
+def _pairs_of_words(buckets: int):
+    def run(key: tuple, states: pa.Table, frequent: pa.Table) -> pa.Table:
+        state, nth = unpack(states["state"][0].as_py(), 1)[0], frequent["nth"].to_numpy()
+        number = np.full(int(state.max(initial=0)), -1, np.int64)
+        number[nth] = frequent["id"].to_numpy()
+        return _longer(key[0].as_py(), state, number, buckets)
+
+    return run
+
+
+def _pairs_of_pairs(buckets: int):
+    def run(key: tuple, states: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        number = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), 1)[0] for x in answers["data"])]) - 1
+        return _longer(key[0].as_py(), unpack(states["data"][0].as_py(), 1)[0], number, buckets)
+
+    return run
+
+
+def _add_up(buckets: int, least: int):
+    """Add the counts of a bucket's pairs, number the frequent ones, and answer each part."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        bucket, sent = key[0].as_py(), [unpack(x.as_py(), 3) for x in table["data"]]
+        sizes = [x.shape[1] for x in sent]
+        codes, which = np.unique(np.concatenate([np.cumsum(x[0]) << 32 | x[1] for x in sent]), return_inverse=True)
+        f = np.zeros(len(codes), np.int64)
+        np.add.at(f, which, np.concatenate([x[2] for x in sent]))
+        frequent = np.flatnonzero(f >= least)
+        frequent = frequent[np.argsort(-f[frequent], kind="stable")]
+        # the most frequent pairs of all buckets get the lowest numbers
+        number = np.full(len(codes), -1, np.int64)
+        number[frequent] = np.arange(len(frequent)) * buckets + bucket
+        answers = [pack(x + 1) for x in np.split(number[which], np.cumsum(sizes)[:-1])]
+        back = pa.table({"part": table["part"], "bucket": table["bucket"], "data": pa.array(answers, pa.binary())})
+        found = [number[frequent], codes[frequent] >> 32, codes[frequent] & 0xFFFFFFFF, f[frequent]]
+        rows = pa.concat_tables([back, pa.table([pa.array(x) for x in found], ["id", "a", "b", "f"])], promote_options="default")
+        return rows.select([c.split()[0] for c in _COUNTED.split(", ")])
+
+    return run
 
 
 def _scored(f: Column, n: Column, left: Column, right: Column) -> Column:
@@ -142,7 +198,7 @@ def _scored(f: Column, n: Column, left: Column, right: Column) -> Column:
     return F.array_min(F.transform(left, cut))
 
 
-def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top: int = 2000) -> DataFrame:
+def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top: int = 2000, part_bytes: int = PART_BYTES) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score``: the phrases of each language with the strongest ties.
 
     Texts are lower-cased and cut into pieces at ``.,;:!?`` and line breaks;
@@ -156,34 +212,39 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
     """
     spark, work = documents.sparkSession, run_dir(documents.sparkSession, "collocations")
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    texts.mapInArrow(_read, _WORDS).write.parquet(f"{work}/parts1")
-
-    def frequent(size: int) -> DataFrame:
-        """Count phrases over all parts; the smallest id of equal ones names them."""
-        keys = ["lang", "word"] if size == 1 else ["a", "b"]
-        found = spark.read.parquet(f"{work}/parts{size}").where("id IS NOT NULL")
-        sums = found.groupBy(*keys).agg(F.sum("n").alias("f"), F.min("id").alias("phrase"))
-        sums.where(F.col("f") >= least).write.parquet(f"{work}/phrases{size}")
-        return found.join(spark.read.parquet(f"{work}/phrases{size}"), keys).select(
-            F.shiftright("id", _NTH).alias("part"), F.col("id").bitwiseAND((1 << _NTH) - 1).alias("nth"), "phrase", "f"
-        )
+    texts.mapInArrow(_read(part_bytes), _WORDS).write.parquet(f"{work}/parts1")
+    states = spark.read.parquet(f"{work}/parts1").where("state IS NOT NULL").select("part", "state")
+    words = spark.read.parquet(f"{work}/parts1").where("state IS NULL")
+    buckets = -(-states.count() // _PARTS_OF_BUCKET) or 1
+
+    # the most frequent words of all buckets get the lowest numbers
+    frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(buckets))
+    nth = F.row_number().over(Window.partitionBy(bucket).orderBy(F.desc("f"), "lang", "word"))
+    frequent.select("lang", "word", "f", ((nth - 1) * buckets + bucket).alias("id")).write.parquet(f"{work}/words")
+    frequent = spark.read.parquet(f"{work}/words")
+    known = words.join(frequent, ["lang", "word"]).select("part", "nth", "id")
+    grown = states.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_pairs_of_words(buckets), _PACKED)
 
-    for size in range(1, longest):
-        states = spark.read.parquet(f"{work}/parts{size}").where("state IS NOT NULL").select("part", "state")
-        grown = states.groupBy("part").cogroup(frequent(size).groupBy("part")).applyInArrow(_longer, _PAIRS)
-        grown.write.parquet(f"{work}/parts{size + 1}")
-    frequent(longest)
+    for size in range(2, longest + 1):
+        grown.write.parquet(f"{work}/parts{size}")
+        rows = spark.read.parquet(f"{work}/parts{size}")
+        counted = rows.where("bucket >= 0").groupBy("bucket").applyInArrow(_add_up(buckets, least), _COUNTED)
+        counted.write.parquet(f"{work}/phrases{size}")
+        answers = spark.read.parquet(f"{work}/phrases{size}").where("part IS NOT NULL").select("part", "bucket", "data")
+        grown = rows.where("bucket < 0").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_pairs_of_pairs(buckets), _PACKED)
 
-    read = lambda size: spark.read.parquet(f"{work}/phrases{size}")
-    total = spark.read.parquet(f"{work}/parts1").where("id IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
+    read = lambda size: spark.read.parquet(f"{work}/phrases{size}").where("id IS NOT NULL").select("id", "a", "b", "f")
+    total = words.groupBy("lang").agg(F.sum("n").alias("n"))
     nothing = F.array().cast("array<long>")
-    known = read(1).select(F.col("phrase").alias("id"), "lang", F.col("word").alias("text"), F.col("word").alias("last"), "f", nothing.alias("left"), nothing.alias("right"))
+    known = frequent.select("id", "lang", F.col("word").alias("text"), F.col("word").alias("last"), "f", nothing.alias("left"), nothing.alias("right"))
     candidates = []
     for size in range(2, longest + 1):
+        # numbers are unique among phrases of one length
         a = known.select(F.col("id").alias("a"), "lang", F.col("text").alias("begin"), F.col("f").alias("fa"), "left")
         b = known.select(F.col("id").alias("b"), "last", F.col("f").alias("fb"), "right")
         grown = read(size).join(a, "a").join(b, "b").select(
-            F.col("phrase").alias("id"), "lang", F.concat_ws(" ", "begin", "last").alias("text"), "last", "f",
+            "id", "lang", F.concat_ws(" ", "begin", "last").alias("text"), "last", "f",
             F.array_append("left", F.col("fa")).alias("left"), F.array_append("right", F.col("fb")).alias("right"),
         )
         grown.write.parquet(f"{work}/known{size}")
