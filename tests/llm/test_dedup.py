@@ -119,10 +119,22 @@ def test_lines_go_where_all_pairs_say_so(spark):
     first = {}
     for i, text in enumerate(texts):
         split = (text or "").split("\n")
-        gone = set()
-        for k, pair in enumerate(zip(split, split[1:], strict=False)):
-            if "".join(pair).strip() and first.setdefault(pair, (i, k)) not in ((i, k), (i, k - 1)):
-                gone |= {k, k + 1}
+        solid, gone = [k for k, line in enumerate(split) if line.strip()], set()
+        for k, m in zip(solid, solid[1:], strict=False):
+            doc, _, last = first.setdefault((split[k], split[m]), (i, k, m))
+            if doc != i or k > last:
+                gone |= set(range(k, m + 1))
         texts[i] = text, text and "\n".join(line for k, line in enumerate(split) if k not in gone)
     found = {r.doc_id: r.text for r in lines.without_repeated_blocks(rows.documents(spark, [t for t, _ in texts])).collect()}
     assert found == {i: left for i, (_, left) in enumerate(texts)}
+
+
+def test_a_heading_beside_a_blank_line_stays(spark):
+    texts = ["Introduction\n\nfirst text", "Introduction\n\nsecond text", "Introduction\n\nfirst text"]
+    documents = rows.documents(spark, texts).selectExpr("*", "'own' AS n_chunks_removed", "4 AS n_cut", "5 AS doc")
+    found = {r.doc_id: r for r in lines.without_repeated_blocks(documents).collect()}
+    assert [found[i].text for i in range(3)] == [*texts[:2], ""] and found[2].n_chunks_removed == 1
+    kept = lines.distinct_blocks(documents)
+    assert kept.columns == documents.columns
+    assert {(r.doc_id, r.text, r.n_chunks_removed, r.n_cut) for r in kept.collect()} == {(i, texts[i], "own", 4) for i in (0, 1)}
+    assert not lines.distinct_blocks(documents.limit(0)).count()

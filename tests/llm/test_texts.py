@@ -170,3 +170,15 @@ def test_toxicity_without_labels_still_scores(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     found = toxicity.toxicity(rows.documents(spark, ["fine words", None, "you stupid idiot"]), labels).select(F.col("score")).collect()
     assert all(0 <= r.score <= 1 for r in found) and len(found) == 3
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    good, leaked = " ".join(f"word{i}" for i in range(80)), " ".join(f"item{i}" for i in range(70))
+    table = [(1, good, 5), (1, "bad", 6), (None, "bad", 7), (None, good, 8), (2, None, 9), (1, leaked, 10)]
+    documents = spark.createDataFrame(table, "doc_id long, text string, failures int")
+    kept = quality.good_documents(documents)
+    assert kept.columns == documents.columns and sorted(r.failures for r in kept.collect()) == [5, 8, 10]
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    items = spark.createDataFrame([(None, leaked[20:300]), ("x", None)], "item_id string, text string")
+    clean = decontamination.without_contaminated(documents, items)
+    assert sorted(r.failures for r in clean.collect()) == [5, 6, 7, 8, 9]

@@ -184,6 +184,13 @@ def contamination(documents: DataFrame, items: DataFrame, width: int = 10, block
 
 
 def without_contaminated(documents: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
-    """The documents in which no window of an item stands; all columns stay, and so do rows without ``doc_id``."""
-    hit = contamination(documents, items, width).where(F.size("items") > 0).select(F.col("doc_id").alias("id")).distinct()
-    return documents.join(hit, documents["doc_id"] == hit["id"], "left_anti")
+    """The rows in whose text no window of an item stands; all columns stay.
+
+    Each row is judged by its own text, whatever other rows have its ``doc_id``,
+    and items without an ``item_id`` count like any other.
+    """
+    row = F.xxhash64(documents["doc_id"], documents["text"])
+    named = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    found = contamination(documents.select(row.alias("doc_id"), "text"), named, width)
+    hit = found.where(F.size("items") > 0).select(F.col("doc_id").alias("hit")).distinct()
+    return documents.join(hit, row == hit["hit"], "left_anti")

@@ -61,15 +61,12 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(windows), lambda ordered: let(starts(ordered), covered))
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the measurements of each text, and ``failures`` with a bit for each rule that it fails.
-
-    Null and empty texts measure zero and fail ``few_words``.
-    """
+def _ledger(documents: DataFrame, row: Column) -> DataFrame:
+    """``row``, the measurements of each text, and ``failures``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(SPACE.replace("[", "[^", 1)))
     facts = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        row.alias("row"),
         let(
             words_of(F.col("text")),
             lambda w: F.struct(
@@ -84,7 +81,7 @@ def measured(documents: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
     )
     flat = facts.select(
-        "doc_id",
+        "row",
         *[F.col(f"w.{c}") for c in ("n_words", "word_chars", "n_repeat_words", "n_letter_words")],
         F.col("l.n").alias("n_lines"),
         (F.col("l.n") - F.col("l.distinct")).alias("n_dup_lines"),
@@ -98,6 +95,14 @@ def measured(documents: DataFrame) -> DataFrame:
     return flat.withColumn("failures", failures)
 
 
+def measured(documents: DataFrame) -> DataFrame:
+    """``doc_id``, the measurements of each text, and ``failures`` with a bit for each rule that it fails.
+
+    Null and empty texts measure zero and fail ``few_words``.
+    """
+    return _ledger(documents, F.col("doc_id").cast("long")).withColumnRenamed("row", "doc_id")
+
+
 def passes(policy: str = CURRENT) -> Column:
     """Whether a ledger's row passes a version of the policy."""
     return F.col("failures").bitwiseAND(F.lit(mask(policy))) == 0
@@ -116,6 +121,5 @@ def ablations(ledger: DataFrame, policy: str = CURRENT) -> DataFrame:
 
 
 def good_documents(documents: DataFrame, policy: str = CURRENT) -> DataFrame:
-    """The documents that pass a policy; all columns stay, and so do rows without ``doc_id``."""
-    bad = measured(documents).where(~passes(policy)).select(F.col("doc_id").alias("id")).distinct()
-    return documents.join(bad, documents["doc_id"] == bad["id"], "left_anti")
+    """The rows whose own text passes a policy; all columns stay.  Nothing is exchanged."""
+    return _ledger(documents, F.struct(*[F.col(f"`{c}`") for c in documents.columns])).where(passes(policy)).select("row.*")
