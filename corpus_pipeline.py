@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickbars.llm.decontamination import without_contaminated
-from tickbars.llm.lines import without_repeated_blocks
+from tickbars.llm.lines import distinct_blocks
 from tickbars.llm.packing import pack_sequences
 from tickbars.llm.quality import good_documents
 from tickbars.llm.queries import END_OF_PIECE, tokenizer_path
@@ -22,9 +21,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without blocks of lines that an earlier document holds; those with nothing left go."""
-    found = without_repeated_blocks(docs)
-    left = found.where((F.col("n_chunks_removed") == 0) | (F.trim("text") != ""))
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    return distinct_blocks(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
