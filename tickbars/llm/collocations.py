@@ -22,10 +22,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickbars.llm.text import parts_of
 from tickbars.session import run_dir
 
 #: Lower-cases A-Z and turns every character that ends a piece of text into a comma.
@@ -35,11 +37,12 @@ PART_BYTES = 8 << 20
 #: A tile has so many numbers on each side, as a power of two, and is full from so many pairs on.
 _SIDE, _FULL = 11, 1 << 17
 #: Parts whose pairs make a bucket.
-_PARTS_OF_BUCKET = 4
+_PARTS_OF_BUCKET = 2
 
-_WORDS = "part long, state binary, nth int, lang string, word string, n long"
 _PACKED = "part long, bucket int, data binary"
-_COUNTED = "part long, bucket int, data binary, id long, a long, b long, f long"
+_WORDS = f"{_PACKED}, lang string, words array<string>"
+_NUMBERED = f"{_PACKED}, id long, lang string, word string, f long, n long"
+_COUNTED = f"{_PACKED}, id long, a long, b long, f long"
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -81,44 +84,89 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate([*first, left[starts]]), np.concatenate([*counts, many]), which
 
 
-def _read(part_bytes: int):
-    """Words of each part by language; the state is a word's number at its place, from 1 on, and 0 between pieces."""
+def _table(schema: str, **columns: list | np.ndarray | pa.Array) -> pa.Table:
+    """Columns by name; those of the schema that are not given are null."""
+    kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary(), "array<string>": pa.list_(pa.string())}
+    rows = len(next(iter(columns.values())))
+    fields = [c.split() for c in schema.split(", ")]
+    return pa.table([pa.array(columns[c], kinds[k]) if c in columns else pa.nulls(rows, kinds[k]) for c, k in fields], [c for c, _ in fields])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, texts, held, chunk = TaskContext.get().partitionId(), defaultdict(list), 0, 0
-
-        def part() -> Iterator[pa.RecordBatch]:
-            states, langs, words, counts, known = [], [], [], [], 0
-            for lang, found in texts.items():
-                marked = b" , ".join(found).translate(_PIECES).replace(b",", b" , ") + b" ,"
-                split = pc.ascii_split_whitespace(pa.array([marked], pa.binary()).cast(pa.string())).flatten().dictionary_encode()
-                ids, names = split.indices.to_numpy(), split.dictionary
-                real = pc.invert(pc.is_in(names, pa.array(["", ","]))).to_numpy(zero_copy_only=False)
-                number = np.where(real, np.cumsum(real) - 1 + known, -1)
-                states.append(number[ids])
-                counts.append(np.bincount(ids, minlength=len(names))[real])
-                words.append(names.filter(pa.array(real)))
-                known += len(words[-1])
-                langs += [lang] * len(words[-1])
-            number = pa.scalar(task << 20 | chunk, pa.int64())
-            state = pa.table({"part": pa.array([number]), "state": pa.array([pack(np.concatenate(states) + 1)], pa.binary())})
-            found = [pa.repeat(number, known), pa.array(np.arange(known), pa.int32()), pa.array(langs, pa.string()), pa.concat_arrays(words), pa.array(np.concatenate(counts))]
-            rows = pa.concat_tables([state, pa.table(found, ["part", "nth", "lang", "word", "n"])], promote_options="default")
-            yield from rows.select([c.split()[0] for c in _WORDS.split(", ")]).to_batches(1 << 16)
 
+def _read(part_bytes: int, buckets: int):
+    """Split texts into parts, and send the words of each to their buckets.
+
+    A part's state has a number at each place: a word's, from 1 on, or 0 between pieces.
+    """
+
+    def part(number: int, texts: dict[str, list[bytes]]) -> pa.Table:
+        states, sent, known = [], [], 0
+        for lang, found in sorted(texts.items()):
+            marked = b" , ".join(found).translate(_PIECES).replace(b",", b" , ") + b" ,"
+            split = pc.ascii_split_whitespace(pa.array([marked], pa.binary()).cast(pa.string())).flatten().dictionary_encode()
+            ids, names = split.indices.to_numpy(), split.dictionary
+            bucket = (hash_array(names.to_numpy(zero_copy_only=False), categorize=False) % buckets).astype(np.int64)
+            bucket[pc.is_in(names, pa.array(["", ","])).to_numpy(zero_copy_only=False)] = buckets
+            order = np.argsort(bucket, kind="stable")
+            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            place = np.zeros(len(names), np.int64)
+            place[order[: edges[-1]]] = np.arange(edges[-1]) + known + 1
+            states.append(place[ids])
+            counts, names = np.bincount(ids, minlength=len(names))[order], names.take(pa.array(order))
+            for k in np.flatnonzero(np.diff(edges)):
+                i, j = edges[k], edges[k + 1]
+                sent.append((k, pack(counts[i:j]), lang, names[i:j].to_pylist()))
+            known += int(edges[-1])
+        sent.append((-1, pack(np.concatenate(states)), None, None))
+        held, data, langs, words = zip(*sent, strict=True)
+        return _table(_WORDS, part=[number] * len(sent), bucket=held, data=data, lang=langs, words=words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, held, number = defaultdict(list), 0, TaskContext.get().partitionId() << 20
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 texts[lang].append(text)
                 held += len(text)
                 if held >= part_bytes:
-                    yield from part()
-                    texts, held, chunk = defaultdict(list), 0, chunk + 1
+                    yield from part(number, texts).to_batches()
+                    texts, held, number = defaultdict(list), 0, number + 1
         if texts:
-            yield from part()
+            yield from part(number, texts).to_batches()
 
     return run
 
 
+def _add_up_words(buckets: int, least: int):
+    """As :func:`_add_up` for words; a row without a number has how many words of a language the bucket got."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        bucket, words = key[0].as_py(), table["words"].combine_chunks()
+        sizes = pc.list_value_length(words).to_numpy()
+        langs = table["lang"].combine_chunks().take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+        # words hold no white space
+        names = pc.binary_join_element_wise(langs, words.flatten(), "\n").dictionary_encode()
+        counts, which = np.concatenate([unpack(x.as_py(), 1)[0] for x in table["data"]]), names.indices.to_numpy()
+        f = np.bincount(which, counts, len(names.dictionary)).astype(np.int64)
+        frequent, answers = _numbered(f, which, sizes, least, buckets, bucket)
+        split = [x.rsplit("\n", 1) for x in names.dictionary.take(pa.array(frequent)).to_pylist()]
+        found = _table(_NUMBERED, id=np.arange(len(frequent)) * buckets + bucket, lang=[x[0] for x in split], word=[x[1] for x in split], f=f[frequent])
+        totals = pa.table({"lang": langs, "n": counts}).group_by("lang").aggregate([("n", "sum")])
+        all_words = _table(_NUMBERED, lang=totals["lang"].combine_chunks(), n=totals["n_sum"].combine_chunks())
+        back = _table(_NUMBERED, part=table["part"].combine_chunks(), bucket=table["bucket"].combine_chunks(), data=answers, lang=table["lang"].combine_chunks())
+        return pa.concat_tables([back, found, all_words])
+
+    return run
+
+
+def _numbered(f: np.ndarray, which: np.ndarray, sizes: np.ndarray, least: int, buckets: int, bucket: int) -> tuple[np.ndarray, list[bytes]]:
+    """What is frequent, most frequent first, and the numbers for each part; the first of all buckets get the lowest."""
+    frequent = np.flatnonzero(f >= least)
+    frequent = frequent[np.argsort(-f[frequent], kind="stable")]
+    number = np.zeros(len(f), np.int64)
+    number[frequent] = np.arange(len(frequent)) * buckets + bucket + 1
+    edges = np.cumsum([0, *sizes])
+    return frequent, [pack(number[which[i:j]]) for i, j in zip(edges[:-1], edges[1:], strict=True)]
+
+
 def _longer(part: int, state: np.ndarray, number: np.ndarray, buckets: int) -> pa.Table:
     """Count the pairs of phrases that follow each other by one word.
 
@@ -144,20 +192,12 @@ def _longer(part: int, state: np.ndarray, number: np.ndarray, buckets: int) -> p
     return pa.table([pa.array([part] * len(buckets_of), pa.int64()), buckets_of, pa.array([pack(grown), *sent], pa.binary())], ["part", "bucket", "data"])
 
 
-def _pairs_of_words(buckets: int):
-    def run(key: tuple, states: pa.Table, frequent: pa.Table) -> pa.Table:
-        state, nth = unpack(states["state"][0].as_py(), 1)[0], frequent["nth"].to_numpy()
-        number = np.full(int(state.max(initial=0)), -1, np.int64)
-        number[nth] = frequent["id"].to_numpy()
-        return _longer(key[0].as_py(), state, number, buckets)
+def _grown(buckets: int):
+    """The next pairs of a part, from its state and the numbers that the buckets sent back."""
 
-    return run
-
-
-def _pairs_of_pairs(buckets: int):
     def run(key: tuple, states: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
-        number = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), 1)[0] for x in answers["data"])]) - 1
+        order = [(c, "ascending") for c in ("lang", "bucket") if c in answers.column_names]
+        number = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), 1)[0] for x in answers.sort_by(order)["data"])]) - 1
         return _longer(key[0].as_py(), unpack(states["data"][0].as_py(), 1)[0], number, buckets)
 
     return run
@@ -167,21 +207,20 @@ def _add_up(buckets: int, least: int):
     """Add the counts of a bucket's pairs, number the frequent ones, and answer each part."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        bucket, sent = key[0].as_py(), [unpack(x.as_py(), 3) for x in table["data"]]
-        sizes = [x.shape[1] for x in sent]
-        codes, which = np.unique(np.concatenate([np.cumsum(x[0]) << 32 | x[1] for x in sent]), return_inverse=True)
-        f = np.zeros(len(codes), np.int64)
-        np.add.at(f, which, np.concatenate([x[2] for x in sent]))
-        frequent = np.flatnonzero(f >= least)
-        frequent = frequent[np.argsort(-f[frequent], kind="stable")]
-        # the most frequent pairs of all buckets get the lowest numbers
-        number = np.full(len(codes), -1, np.int64)
-        number[frequent] = np.arange(len(frequent)) * buckets + bucket
-        answers = [pack(x + 1) for x in np.split(number[which], np.cumsum(sizes)[:-1])]
-        back = pa.table({"part": table["part"], "bucket": table["bucket"], "data": pa.array(answers, pa.binary())})
-        found = [number[frequent], codes[frequent] >> 32, codes[frequent] & 0xFFFFFFFF, f[frequent]]
-        rows = pa.concat_tables([back, pa.table([pa.array(x) for x in found], ["id", "a", "b", "f"])], promote_options="default")
-        return rows.select([c.split()[0] for c in _COUNTED.split(", ")])
+        codes, counts = [], []
+        for x in table["data"]:
+            a, b, n = unpack(x.as_py(), 3)
+            codes.append(np.cumsum(a) << 32 | b)
+            counts.append(n.astype(np.float64))
+        sizes = [len(x) for x in codes]
+        codes, which = np.unique(np.concatenate(codes), return_inverse=True)
+        # sums of doubles are exact below 2 ** 53
+        f = np.bincount(which, np.concatenate(counts), len(codes)).astype(np.int64)
+        frequent, answers = _numbered(f, which, sizes, least, buckets, key[0].as_py())
+        back = _table(_COUNTED, part=table["part"].combine_chunks(), bucket=table["bucket"].combine_chunks(), data=answers)
+        pairs = codes[frequent]
+        number = np.arange(len(frequent)) * buckets + key[0].as_py()
+        return pa.concat_tables([back, _table(_COUNTED, id=number, a=pairs >> 32, b=pairs & 0xFFFFFFFF, f=f[frequent])])
 
     return run
 
@@ -212,30 +251,22 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
     """
     spark, work = documents.sparkSession, run_dir(documents.sparkSession, "collocations")
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    texts.mapInArrow(_read(part_bytes), _WORDS).write.parquet(f"{work}/parts1")
-    states = spark.read.parquet(f"{work}/parts1").where("state IS NOT NULL").select("part", "state")
-    words = spark.read.parquet(f"{work}/parts1").where("state IS NULL")
-    buckets = -(-states.count() // _PARTS_OF_BUCKET) or 1
-
-    # the most frequent words of all buckets get the lowest numbers
-    frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(buckets))
-    nth = F.row_number().over(Window.partitionBy(bucket).orderBy(F.desc("f"), "lang", "word"))
-    frequent.select("lang", "word", "f", ((nth - 1) * buckets + bucket).alias("id")).write.parquet(f"{work}/words")
-    frequent = spark.read.parquet(f"{work}/words")
-    known = words.join(frequent, ["lang", "word"]).select("part", "nth", "id")
-    grown = states.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_pairs_of_words(buckets), _PACKED)
-
-    for size in range(2, longest + 1):
+    buckets = -(-parts_of(documents, part_bytes) // _PARTS_OF_BUCKET)
+    grown = texts.mapInArrow(_read(part_bytes, buckets), _WORDS)
+    for size in range(1, longest + 1):
         grown.write.parquet(f"{work}/parts{size}")
         rows = spark.read.parquet(f"{work}/parts{size}")
-        counted = rows.where("bucket >= 0").groupBy("bucket").applyInArrow(_add_up(buckets, least), _COUNTED)
+        add_up, schema = (_add_up_words, _NUMBERED) if size == 1 else (_add_up, _COUNTED)
+        counted = rows.where("bucket >= 0").groupBy("bucket").applyInArrow(add_up(buckets, least), schema)
         counted.write.parquet(f"{work}/phrases{size}")
-        answers = spark.read.parquet(f"{work}/phrases{size}").where("part IS NOT NULL").select("part", "bucket", "data")
-        grown = rows.where("bucket < 0").groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_pairs_of_pairs(buckets), _PACKED)
+        answers = spark.read.parquet(f"{work}/phrases{size}").where("part IS NOT NULL")
+        answers = answers.select("part", "bucket", "data", *["lang"] * (size == 1))
+        states = rows.where("bucket < 0").select("part", "data")
+        grown = states.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_grown(buckets), _PACKED)
 
+    frequent = spark.read.parquet(f"{work}/phrases1").where("id IS NOT NULL")
+    total = spark.read.parquet(f"{work}/phrases1").where("n IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
     read = lambda size: spark.read.parquet(f"{work}/phrases{size}").where("id IS NOT NULL").select("id", "a", "b", "f")
-    total = words.groupBy("lang").agg(F.sum("n").alias("n"))
     nothing = F.array().cast("array<long>")
     known = frequent.select("id", "lang", F.col("word").alias("text"), F.col("word").alias("last"), "f", nothing.alias("left"), nothing.alias("right"))
     candidates = []
