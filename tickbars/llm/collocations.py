@@ -33,11 +33,11 @@ from tickbars.session import run_dir
 #: Lower-cases A-Z and turns every character that ends a piece of text into a comma.
 _PIECES = bytes(0x2C if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 #: Bytes of text that make a part.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: A tile has so many numbers on each side, as a power of two, and is full from so many pairs on.
-_SIDE, _FULL = 11, 1 << 17
+_SIDE, _FULL = 10, 1 << 15
 #: Parts whose pairs make a bucket.
-_PARTS_OF_BUCKET = 2
+_PARTS_OF_BUCKET = 4
 
 _PACKED = "part long, bucket int, data binary"
 _WORDS = f"{_PACKED}, lang string, words array<string>"
