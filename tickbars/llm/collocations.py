@@ -46,14 +46,16 @@ _COUNTED = f"{_PACKED}, id long, a long, b long, f long"
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Columns of small numbers, all first bytes together, then all second ones, so that they compress well."""
-    return np.stack([c.astype("<u4") for c in columns]).view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1).tobytes()
+    """Columns of small numbers, compressed with all their first bytes together, then all second ones."""
+    planes = np.stack([c.astype("<u4") for c in columns]).view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    return len(columns[0]).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes, columns: int) -> np.ndarray:
     """The columns that :func:`pack` got."""
-    planes = np.frombuffer(data, np.uint8).reshape(columns, 4, -1).transpose(0, 2, 1)
-    return np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype(np.int64)
+    size = int.from_bytes(data[:4], "little")
+    planes = np.frombuffer(pa.decompress(data[4:], 4 * size * columns, "zstd"), np.uint8).reshape(columns, 4, size)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4").reshape(columns, size).astype(np.int64)
 
 
 def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
