@@ -182,3 +182,15 @@ def test_rows_are_judged_by_their_own_text(spark):
     items = spark.createDataFrame([(None, leaked[20:300]), ("x", None)], "item_id string, text string")
     clean = decontamination.without_contaminated(documents, items)
     assert sorted(r.failures for r in clean.collect()) == [5, 6, 7, 8, 9]
+
+
+def test_machine_made_keys_are_learned_where_they_keep_standing(spark):
+    rng = random.Random(8)
+    # made-up keys, not real credentials
+    keys = ["".join(rng.choices("abcdef0123456789", k=32)) for _ in range(24)]
+    texts = [f'some words and secretkey = "{k}" then more of them' for k in keys]
+    # such a value by itself, and ordinary numbers elsewhere, are left alone
+    texts += ["of a1b2c3d4e5f6a7b8c9 once"] + [f"the years 2019-202{k} of peace" for k in range(9)] * 3 + [None, ""]
+    found = {r.doc_id: r for r in personal_data.personal_data(rows.documents(spark, texts)).collect()}
+    learned = {i: [texts[i][s.start : s.end] for s in r.learned] for i, r in found.items() if r.learned}
+    assert learned == {i: [k] for i, k in enumerate(keys)} and not any(r.fixed for r in found.values())

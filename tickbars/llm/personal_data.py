@@ -1,13 +1,14 @@
 """Personal data in texts: fixed patterns, and identifiers learned from where these stand.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed
-patterns.  They are the seeds: the words around them, past quotes, brackets and
-signs such as ``=``, are lexical patterns, and other tokens with many digits
-stand in the same patterns.  Spark scores the graph of patterns and values in
+patterns.  They are seeds, and so are long tokens that change between letters and
+digits again and again, as only machines write them.  The words around seeds, past
+quotes, brackets and signs such as ``=``, are lexical patterns, and other tokens
+with many digits stand in the same patterns.  Spark scores the graph of patterns and values in
 turns: a pattern is as good as all that stands next to its word is on average,
 where ordinary words count nothing, and a value that is no seed is as good as
 its patterns.  Values in patterns that score high and stand by enough values are
-identifiers too.
+identifiers too; a seed without a fixed pattern is one only if it stands there.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ _WORD = _BETWEEN.replace("[", "[^", 1)
 _WORD_BEFORE, _WORD_AFTER = re.compile(f"({_WORD}+){_BETWEEN}*\\Z"), re.compile(f"{_BETWEEN}*({_WORD}+)")
 #: A token with fewer characters or digits is no candidate.
 _LENGTH, _DIGITS = 8, 4
+#: Machine-made: so many characters, and so many changes between letters and digits.
+_LONG, _CHANGES = 16, 4
+_CHANGE = re.compile("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -100,13 +104,17 @@ def _candidates(text: str, fixed: list[tuple[str, int, int]]) -> Iterator[tuple[
             yield start, end
 
 
+def _machine_made(value: str) -> bool:
+    return len(value) >= _LONG and value.replace("-", "").replace("_", "").isalnum() and len(_CHANGE.findall(value)) >= _CHANGES
+
+
 _SPAN = "struct<kind: string, start: long, end: long>"
-_MENTION = "array<struct<start: long, end: long, seed: boolean, value: string, patterns: array<string>>>"
+_MENTION = "array<struct<start: long, end: long, fixed: boolean, seed: boolean, value: string, patterns: array<string>>>"
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    mention = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("seed", pa.bool_()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
+    mention = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("fixed", pa.bool_()), ("seed", pa.bool_()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
     for batch in batches:
         fixed, near = [], []
         for raw in batch.column(1):
@@ -114,7 +122,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mine = fixed_spans(text)
             places = [(a, b, True) for _, a, b in mine] + [(a, b, False) for a, b in _candidates(text, mine)]
             fixed.append([{"kind": k, "start": a, "end": b} for k, a, b in mine])
-            near.append([{"start": a, "end": b, "seed": s, "value": text[a:b], "patterns": _patterns(text, a, b)} for a, b, s in places])
+            near.append([{"start": a, "end": b, "fixed": s, "seed": s or _machine_made(text[a:b]), "value": text[a:b], "patterns": _patterns(text, a, b)} for a, b, s in places])
         yield pa.record_batch([batch.column(0), pa.array(fixed, pa.list_(span)), pa.array(near, pa.list_(mention))], ["doc_id", "fixed", "mentions"])
 
 
@@ -125,9 +133,9 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def learned_values(mentions: DataFrame, words: DataFrame, rounds: int = 3, least_score: float = 0.75, least_values: int = 10) -> DataFrame:
-    """``value``: what stands in good patterns, of ``mentions(value, seed, patterns)`` and ``words(word, total)``."""
-    each = mentions.select("value", "seed", F.explode("patterns").alias("pattern"))
-    edges = each.groupBy("value", "pattern").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
+    """``value``: what stands in good patterns, of ``mentions(value, fixed, seed, patterns)`` and ``words(word, total)``."""
+    each = mentions.select("value", "fixed", "seed", F.explode("patterns").alias("pattern"))
+    edges = each.groupBy("value", "pattern").agg(F.max("fixed").alias("fixed"), F.max("seed").alias("seed"), F.count("*").alias("times"))
     # every place of a pattern's word has something next to it, mostly an ordinary word
     named = edges.select("pattern", F.substring_index("pattern", " ", -1).alias("word")).distinct()
     places = named.join(words, "word").select("pattern", "total")
@@ -142,7 +150,7 @@ def learned_values(mentions: DataFrame, words: DataFrame, rounds: int = 3, least
         scored = values.select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("good")).alias("score"))
         scores = edges.join(scored, "value")
     good = patterns.where((F.col("good") >= least_score) & (F.col("n") >= least_values)).select("pattern")
-    return edges.where(~F.col("seed")).join(good, "pattern", "left_semi").select("value").distinct()
+    return edges.where("NOT fixed").join(good, "pattern", "left_semi").select("value").distinct()
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
@@ -161,5 +169,5 @@ def personal_data(documents: DataFrame) -> DataFrame:
     word_counts(documents).write.parquet(f"{work}/words")
     values = learned_values(each, spark.read.parquet(f"{work}/words"))
     span = F.struct(F.lit(OTHER).alias("kind"), "start", "end")
-    learned = each.where("not seed").join(values, "value", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("learned"))
+    learned = each.where("NOT fixed").join(values, "value", "left_semi").groupBy("row").agg(F.sort_array(F.collect_list(span)).alias("learned"))
     return rows.join(learned, "row", "left").select("doc_id", "fixed", F.coalesce("learned", F.array().cast(f"array<{_SPAN}>")).alias("learned"))
