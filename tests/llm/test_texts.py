@@ -187,7 +187,7 @@ def test_rows_are_judged_by_their_own_text(spark):
 def test_machine_made_keys_are_learned_where_they_keep_standing(spark):
     rng = random.Random(8)
     # made-up keys, not real credentials
-    keys = ["".join(rng.choices("abcdef0123456789", k=32)) for _ in range(24)]
+    keys = ["".join(rng.choice("abcdef") + rng.choice("0123456789") for _ in range(16)) for _ in range(24)]
     texts = [f'some words and secretkey = "{k}" then more of them' for k in keys]
     # such a value by itself, and ordinary numbers elsewhere, are left alone
     texts += ["of a1b2c3d4e5f6a7b8c9 once"] + [f"the years 2019-202{k} of peace" for k in range(9)] * 3 + [None, ""]

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 _PLAIN = re.compile("[a-zß-öø-ÿ]+").fullmatch
 _PUNCTUATION, _DIGITS = ".,;:!?", "0123456789"
 #: Bytes that a task spends on remembered words; beyond them, it starts afresh.
-_REMEMBERED = 80 << 20
+_REMEMBERED = 128 << 20
 #: What a word takes besides its letters: a place in the table, the string's head, its number and its ids.
 _OF_A_WORD = 180
 _TEXTS_AT_ONCE = 2000
