@@ -903,6 +903,55 @@ def published_bars_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_report(spark, jobs.report_published_bars(spark, log, registry))
 
 
+PRICE_CANDLES_SQL = """
+WITH c AS (
+  SELECT symbol, "timestamp" // 300000 * 300000 AS candleStart,
+    first(price ORDER BY "timestamp", topic_partition, topic_offset) AS open, max(price) AS high, min(price) AS low,
+    last(price ORDER BY "timestamp", topic_partition, topic_offset) AS close, sum(volume) AS volume, count(*) AS trades,
+    min("timestamp") AS first_trade, max("timestamp") AS last_trade
+  FROM (SELECT DISTINCT ON (topic_partition, topic_offset) * FROM trade_archive WHERE isfinite(price) AND isfinite(volume))
+  GROUP BY 1, 2
+),
+n AS (
+  SELECT *, lead(candleStart) OVER w AS next_start, lead(first_trade) OVER w AS next_trade
+  FROM c WINDOW w AS (PARTITION BY symbol ORDER BY candleStart)
+)
+SELECT symbol, candleStart, open, high, low, close, volume, trades FROM c
+UNION ALL
+SELECT symbol, unnest(range(candleStart + 300000, next_start, 300000)), close, close, close, close, 0, 0
+FROM n WHERE next_trade - last_trade <= 86400000
+"""
+
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute candles of every symbol, without holes."""
+    from tickbars.operators import candles
+
+    return candles.price_candles(_trade_archive(spark, data_dir))
+
+
+BASKET_INDEX_SQL = """
+WITH h AS (
+  SELECT symbol, windowStart // 3600000 * 3600000 AS bucketStart, sum(avgPrice * tradeCount) / sum(tradeCount) AS price
+  FROM (SELECT DISTINCT * FROM bar_archive WHERE isfinite(avgPrice)) GROUP BY 1, 2 HAVING price > 0
+),
+f AS (SELECT symbol, arg_min(price, bucketStart) AS first_price FROM h GROUP BY 1),
+m AS (SELECT DISTINCT basket, symbol, first_price FROM watch_baskets JOIN f USING (symbol)),
+t AS (SELECT basket, bucketStart, count(*) AS priced FROM m JOIN h USING (symbol) GROUP BY 1, 2),
+g AS (SELECT t.*, m.symbol, m.first_price FROM t JOIN m USING (basket))
+SELECT g.basket, g.bucketStart, g.priced, avg(coalesce(100 * h.price / g.first_price, 100)) AS indexValue
+FROM g ASOF LEFT JOIN h ON g.symbol = h.symbol AND g.bucketStart >= h.bucketStart
+GROUP BY ALL
+"""
+
+
+def basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What 100, split equally over a watch basket's symbols, is worth hour by hour."""
+    from tickbars.operators import candles
+
+    return candles.basket_index(_bar_archive(spark, data_dir), read_table(spark, data_dir, "watch_baskets"))
+
+
 # ---------------------------------------------------------------------------
 # Models of bar behaviour
 # ---------------------------------------------------------------------------
