@@ -49,6 +49,7 @@ MORE = [
     ("symbol_ticker_24h", q.symbol_ticker_24h, q.SYMBOL_TICKER_24H_SQL),
     ("basket_audit", q.basket_audit, q.BASKET_AUDIT_SQL),
     ("misprint_alert_job", q.misprint_alert_job, q.MISPRINT_ALERTS_SQL),
+    ("report_restatement_job", q.report_restatement_job, q.REPORT_RESTATEMENTS_SQL),
     ("price_candles", q.price_candles, q.PRICE_CANDLES_SQL),
     ("basket_index", q.basket_index, q.BASKET_INDEX_SQL),
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,16 +90,27 @@ def symbol_day_activity(trades: DataFrame) -> DataFrame:
 TRADE_TYPES = {"symbol": "string", "price": "double", "volume": "double", "timestamp": "bigint"}
 
 
-def as_trades(records: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """Project generic records onto the four typed trade columns.
+def as_trades(records: DataFrame, columns: dict[str, str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Project generic records onto the four typed trade columns, and those to ``keep``.
 
     ``columns`` maps a trade column to the source column holding it (by
-    default the same name); values are cast to the trade types.
+    default the same name); values are cast to the trade types, and one that
+    does not convert becomes null.
     """
     columns = columns or {}
-    return records.select(
-        *[F.col(columns.get(name, name)).cast(typ).alias(name) for name, typ in TRADE_TYPES.items()]
-    )
+    typed = [F.col(columns.get(name, name)).try_cast(typ).alias(name) for name, typ in TRADE_TYPES.items()]
+    return records.select(*typed, *keep)
+
+
+def missing_trades(export: DataFrame, archive: DataFrame) -> DataFrame:
+    """Distinct trades that ``export`` holds more often than ``archive``, with how often they are missing (``added``).
+
+    Trades are the same when all four trade columns are equal.  Both sides are
+    counted in one aggregation, which combines repeats before the shuffle.
+    """
+    sides = [side.select(*TRADE_TYPES, F.lit(n).cast("bigint").alias("_n")) for side, n in ((export, 1), (archive, -1))]
+    counted = sides[0].unionByName(sides[1]).groupBy(*TRADE_TYPES).agg(F.sum("_n").alias("added"))
+    return counted.where("added > 0")
 
 
 def symbol_ticker(trades: DataFrame, span_ms: int = MS_PER_DAY) -> DataFrame:

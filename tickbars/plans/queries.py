@@ -952,6 +952,35 @@ def basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.basket_index(_bar_archive(spark, data_dir), read_table(spark, data_dir, "watch_baskets"))
 
 
+REPORT_RESTATEMENTS_SQL = """
+WITH t AS (
+  SELECT *, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, CAST(make_timestamp(arrival_time * 1000) AS DATE) AS arrived
+  FROM (SELECT DISTINCT ON (topic_partition, topic_offset) * FROM trade_archive)
+  WHERE isfinite(price) AND isfinite(volume) AND volume >= 0
+),
+k AS (
+  SELECT runDay, t.* FROM t JOIN (SELECT DISTINCT arrived AS runDay FROM t) ON arrived <= runDay AND day < runDay
+  WHERE (runDay, day, symbol) IN (SELECT (arrived, day, symbol) FROM t)
+),
+b AS (
+  SELECT runDay, day, symbol, "timestamp" // 30000 AS w, avg(price) AS a, count(*) AS n, min(price) AS lo, max(price) AS hi,
+         count(*) FILTER (arrived = runDay) AS late, sum(price) FILTER (arrived < runDay) AS had, count(*) FILTER (arrived < runDay) AS had_n
+  FROM k GROUP BY 1, 2, 3, 4
+)
+SELECT runDay, day, symbol, CAST(sum(late) AS BIGINT) AS lateTrades, stddev_samp(a) AS volatility, min(lo) AS minPrice,
+       max(hi) AS maxPrice, sum(a * n) / sum(n) AS avgPrice, arg_min(a, w) AS openPrice, arg_max(a, w) AS closePrice,
+       (arg_max(a, w) - arg_min(a, w)) / nullif(arg_min(a, w), 0) * 100 AS movePercent, sum(had) / nullif(sum(had_n), 0) AS oldAvgPrice
+FROM b GROUP BY 1, 2, 3
+"""
+
+
+def report_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report run night by night on what had arrived; every row that late trades changed."""
+    from tickbars.plans import restatement
+
+    return restatement.restate_reports(spark, _trade_archive(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Models of bar behaviour
 # ---------------------------------------------------------------------------
