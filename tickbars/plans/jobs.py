@@ -427,7 +427,7 @@ def ingest_feed(
 
     Under ``out``: ``trades_log`` receives each accepted element keyed by its
     symbol, key and value framed with the registered ``trades-key`` and
-    ``trades-value`` (version 1) ids; ``rejects`` receives frame_id,
+    ``trades-value`` (version 1) ids, at the time its message was received; ``rejects`` receives frame_id,
     position and reasons of rejected messages and elements; ``trades`` keeps
     the accepted trades, which are returned.
     """
@@ -444,11 +444,11 @@ def ingest_feed(
     el = elements(c)
     try:
         accepted = el.where(F.size("reasons") == 0).select(
-            "frame_id", "position", "symbol", "price", "volume", "timestamp"
+            "frame_id", "position", "symbol", "price", "volume", "timestamp", F.col("received_at").alias("record_time")
         )
         accepted.write.parquet(f"{out}/trades")
-        stored = spark.read.schema(FEED_TRADES).parquet(f"{out}/trades")
-        write_topic(encode_trades(stored, key_id, value_id).select("key", "value"), f"{out}/trades_log", "trades")
+        timed = spark.read.schema(f"{FEED_TRADES}, record_time timestamp").parquet(f"{out}/trades")
+        write_topic(encode_trades(timed, key_id, value_id).select("key", "value", "record_time"), f"{out}/trades_log", "trades")
         whole = c.where(F.col("message_reason").isNotNull()).select(
             "frame_id", F.lit(None).cast("int").alias("position"), F.array("message_reason").alias("reasons")
         )
@@ -456,7 +456,7 @@ def ingest_feed(
         whole.unionByName(bad).write.parquet(f"{out}/rejects")
     finally:
         c.unpersist()
-    return stored
+    return timed.drop("record_time")
 
 
 FEED_TRADES = "frame_id bigint, position int, symbol string, price double, volume double, timestamp bigint"

@@ -952,6 +952,13 @@ def basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.basket_index(_bar_archive(spark, data_dir), read_table(spark, data_dir, "watch_baskets"))
 
 
+def feed_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain once: feed messages to logged trades, bars, alerts and the daily report."""
+    from tickbars.plans import whole_run
+
+    return whole_run.feed_to_report(spark, _frames(spark, data_dir), _registry(spark, data_dir))
+
+
 REPORT_RESTATEMENTS_SQL = """
 WITH t AS (
   SELECT *, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, CAST(make_timestamp(arrival_time * 1000) AS DATE) AS arrived

@@ -8,8 +8,10 @@ enough digits to read back equal.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickbars.schemas import REPORT, REPORT_COLUMNS
+from tickbars.schemas import REPORT
 
 _CSV = {
     "header": "true",
@@ -25,18 +27,23 @@ _CSV = {
 }
 
 
-def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_report(report: DataFrame, path: str, mode: str = "errorifexists", schema: StructType = REPORT) -> None:
     """Write report rows as CSV files (one header line each) into the folder ``path``."""
-    report.select(*REPORT_COLUMNS).write.mode(mode).options(**_CSV).csv(path)
+    report.select(*schema.names).write.mode(mode).options(**_CSV).csv(path)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
+def print_report(report: DataFrame, movers: int = 3) -> None:
+    """Print the newest days of a report, the ``movers`` largest moves of each."""
+    report.where(F.col("rank") <= movers).orderBy(F.desc("day"), "rank").show(truncate=False)
+
+
+def read_report(spark: SparkSession, path: str, schema: StructType = REPORT) -> DataFrame:
     """Read report CSV files back with the report's column types."""
     # The writer leaves null unquoted and empty text as "" ; on read only an
     # unquoted empty field should be null, so the null marker is a character
     # report text never holds.
     return (
-        spark.read.schema(REPORT)
+        spark.read.schema(schema)
         .options(**_CSV)
         .option("nullValue", "\u0000")
         .option("multiLine", "true")

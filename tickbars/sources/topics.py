@@ -33,10 +33,12 @@ def topic_frame(records: DataFrame, topic: str, partitions: int = DEFAULT_PARTIT
     """Records with ``key`` and ``value`` put into log layout for ``topic``.
 
     Offsets are unique and increase from ``first_offset`` on, with gaps: every
-    task numbers its own records.  The timestamp is the publish time.
+    task numbers its own records.  The timestamp is the records'
+    ``record_time`` if they have one, else the publish time.
     """
     if "key" not in records.columns:
         records = records.withColumn("key", F.lit(None).cast("binary"))
+    time = F.col("record_time") if "record_time" in records.columns else F.current_timestamp()
     d = assign_partitions(records, partitions)
     return d.select(
         "key",
@@ -44,7 +46,7 @@ def topic_frame(records: DataFrame, topic: str, partitions: int = DEFAULT_PARTIT
         F.lit(topic).alias("topic"),
         "partition",
         (F.lit(first_offset) + F.monotonically_increasing_id()).cast("bigint").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        time.alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 
