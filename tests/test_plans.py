@@ -1,7 +1,8 @@
 """Physical plans: JVM-only batch jobs, one exchange per bar build, day pruning."""
 
 from tickbars.operators.bars import window_bars
-from tickbars.operators.changes import spike_alerts
+from tickbars.operators.changes import alert_episodes, alerts_from_changes, spike_alerts, with_changes
+from tickbars.operators.sketches import heavy_hitter_symbols
 from tickbars.sources.tables import read_bars
 
 
@@ -21,6 +22,16 @@ def test_alerts_stay_on_the_jvm(spark, sf_small):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_input_is_read_once(spark, sf_small):
+    bars = spark.read.parquet(f"{sf_small}/bar_archive.parquet")
+    trades = spark.read.parquet(f"{sf_small}/trade_archive.parquet")
+    fresh = with_changes(window_bars(trades), ["bucketStart", "windowStart"])
+    for found in (spike_alerts(bars), alert_episodes(bars), alerts_from_changes(fresh), heavy_hitter_symbols(trades)):
+        found.collect()
+        final = _plan(found).split("== Initial Plan ==")[0]
+        assert final.count("FileScan") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf_small):
     trades = spark.read.parquet(f"{sf_small}/trade_archive.parquet")
     plan = _plan(window_bars(trades).select("symbol", "tradeCount"))

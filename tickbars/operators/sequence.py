@@ -26,6 +26,17 @@ def _cols(names):
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _per_split(d: DataFrame, keys: Sequence[str], last: Column) -> DataFrame:
+    """One row per key and split with ``last``.
+
+    The keys come out of the aggregate as values, not as grouping columns.  So
+    the join's null check on them stays above the aggregate, and Spark can reuse
+    the exchange below it instead of reading the input a second time.
+    """
+    grouped = d.groupBy(*[F.col(k).alias(f"_by_{k}") for k in keys], _SPLIT)
+    return grouped.agg(*[F.first(k).alias(k) for k in keys], last.alias(_LAST)).select(*keys, _SPLIT, _LAST)
+
+
 def previous_value(
     df: DataFrame,
     keys: Sequence[str],
@@ -53,7 +64,7 @@ def previous_value(
         base.withColumn(out, F.lag(val).over(w))
         .withColumn(_FIRST, F.row_number().over(w) == 1)
     )
-    last = d.groupBy(*keys, _SPLIT).agg(F.max_by(val, F.struct(*order_cols)).alias(_LAST))
+    last = _per_split(d, keys, F.max_by(val, F.struct(*order_cols)))
     bridge = last.select(
         *keys, _SPLIT, F.lag(_LAST).over(Window.partitionBy(*keys).orderBy(_SPLIT)).alias(_CARRY)
     )
@@ -79,9 +90,7 @@ def last_non_null(
         Window.unboundedPreceding, Window.currentRow
     )
     d = df.withColumn(_SPLIT, split).withColumn(out, F.last(val, ignorenulls=True).over(w))
-    last = d.groupBy(*keys, _SPLIT).agg(
-        F.max_by(val, F.when(val.isNotNull(), F.struct(*order_cols))).alias(_LAST)
-    )
+    last = _per_split(d, keys, F.max_by(val, F.when(val.isNotNull(), F.struct(*order_cols))))
     wb = Window.partitionBy(*keys).orderBy(_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     bridge = last.select(*keys, _SPLIT, F.last(_LAST, ignorenulls=True).over(wb).alias(_CARRY))
     return (

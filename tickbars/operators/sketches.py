@@ -46,13 +46,15 @@ def _misra_gries(counters: int):
     Each Arrow batch is counted with pandas; whenever a day holds more than
     twice the budget, every count drops by the (k+1)-th largest and
     non-positive ones go.  Estimates only ever undercount, by at most
-    ``rows / (counters + 1)``.
+    ``rows / (counters + 1)``.  A row without a symbol holds the day's exact
+    number of rows, so that the input is read once.
     """
 
     def summarize(batches):
         import pandas as pd
 
         totals: dict = {}
+        rows: dict = {}
 
         def prune(day, budget):
             s = totals[day]
@@ -64,6 +66,8 @@ def _misra_gries(counters: int):
         for b in batches:
             if b.empty:
                 continue
+            for day, n in b.groupby("day", sort=False).size().items():
+                rows[day] = rows.get(day, 0) + n
             vc = b.groupby(["day", "symbol"], sort=False).size()
             for day, part in vc.groupby(level=0, sort=False):
                 part = part.droplevel(0)
@@ -75,6 +79,8 @@ def _misra_gries(counters: int):
             s = totals[day]
             if len(s):
                 yield pd.DataFrame({"day": day, "symbol": s.index.astype(object), "count": s.values.astype("int64")})
+        if rows:
+            yield pd.DataFrame({"day": list(rows), "symbol": None, "count": list(rows.values())})
 
     return summarize
 
@@ -95,17 +101,14 @@ def heavy_hitter_symbols(
     d = dedup_trades(trades).select(utc_date("timestamp").alias("day"), "symbol")
     summaries = d.mapInPandas(_misra_gries(counters), _COUNTS)
     merged = summaries.groupBy("day", "symbol").agg(F.sum("count").alias("count"))
-    kth = F.row_number().over(Window.partitionBy("day").orderBy(F.col("count").desc()))
-    cut = (
-        merged.withColumn("_r", kth)
-        .where(F.col("_r") == counters + 1)
-        .select("day", F.col("count").alias("_cut"))
-    )
-    totals = d.groupBy("day").agg(F.count(F.lit(1)).alias("trades"))
+    whole_day, no_symbol = Window.partitionBy("day"), F.col("symbol").isNull()
+    rank = F.row_number().over(whole_day.orderBy(no_symbol, F.col("count").desc()))
+    cut = F.max(F.when((F.col("_r") == counters + 1) & ~no_symbol, F.col("count"))).over(whole_day)
     est = (
-        merged.join(cut, "day", "left")
-        .withColumn("est_trades", (F.col("count") - F.coalesce(F.col("_cut"), F.lit(0))).cast("bigint"))
-        .join(totals, "day")
+        merged.withColumn("_r", rank)
+        .withColumn("trades", F.max(F.when(no_symbol, F.col("count"))).over(whole_day))
+        .withColumn("est_trades", F.col("count") - F.coalesce(cut, F.lit(0)))
         .withColumn("share", F.col("est_trades") / F.col("trades"))
     )
-    return est.where(F.col("share") >= F.lit(report_share)).select("day", "symbol", "est_trades", "share", "trades")
+    found = est.where(~no_symbol & (F.col("share") >= F.lit(report_share)))
+    return found.select("day", "symbol", "est_trades", "share", "trades")

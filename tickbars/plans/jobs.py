@@ -213,7 +213,7 @@ def misprint_alerts(spark: SparkSession, trades: DataFrame, out: str | None = No
     window_bars(marked.where("NOT misprint")).write.parquet(f"{out}/bars")
 
     def alerts(bars: DataFrame, status: str) -> DataFrame:
-        found = with_changes(bars, ["bucketStart"]).where(is_alert(threshold_pct))
+        found = with_changes(bars, ["bucketStart", "windowStart"]).where(is_alert(threshold_pct))
         return found.select(
             "symbol", "bucketStart", F.lit(status).alias("status"), "prevAvgPrice", F.col("avgPrice").alias("currAvgPrice"), "changePercent"
         )

@@ -74,7 +74,7 @@ def events_window_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of at least 2% between consecutive one-hour bars of the events table."""
     bars = events_window_bars(spark, data_dir)
-    alerts = changes.alerts_from_changes(changes.with_changes(bars, ["bucketStart"]), 2.0)
+    alerts = changes.alerts_from_changes(changes.with_changes(bars, ["bucketStart", "windowStart"]), 2.0)
     return alerts.select("symbol", "windowStart", "prevAvgPrice", "currAvgPrice", "changePercent")
 
 
