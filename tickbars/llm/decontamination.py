@@ -30,28 +30,53 @@ _FOUND = "doc_id long, content long, n_words long, spans binary, items array<str
 
 
 class Windows:
-    """The windows of some items, with words as numbers from 1 on (0 is any other word)."""
+    """The windows of some items, with words as numbers from 1 on (0 is any other word, and fills short windows).
+
+    All items' words stand in one array, and a window is a place in it, so the
+    index takes little more memory than the items' words.
+    """
 
     def __init__(self, items: list[tuple[str, bytes]], width: int):
         self.numbers: dict[bytes, int] = {}
-        self.items: list[str] = [item for item, _ in items]
-        found: dict[tuple[int, ...], set[int]] = {}
-        for number, (_, text) in enumerate(items):
+        self.width = width
+        pieces, sizes, named = [], [], []
+        for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in alnum_words(text)]
-            for at in range(max(1, len(words) - width + 1) if words else 0):
-                found.setdefault(tuple(words[at : at + width]), set()).add(number)
-        self.owners = [sorted(x) for x in found.values()]
-        self.lengths = np.array([len(w) for w in found], np.int64)
-        self.words = np.zeros((len(found), width), np.int64)
-        for row, window in enumerate(found):
-            self.words[row, : len(window)] = window
-        # shingles of windows with fewer words than a shingle are shorter too
+            if words:
+                named.append(item)
+                sizes.append(len(words))
+                pieces.append(np.array(words + [0] * (width - len(words)), np.int32))
+        self.items: list[str] = named
+        self.text = np.concatenate([np.zeros(0, np.int32), *pieces])
+        size = np.array(sizes, np.int64)
+        room = np.maximum(size, width)
+        begin = np.cumsum(room) - room
+        starts, owner = _ranges(begin, room - width + 1)
+        _, first, same = np.unique(self._names()[starts], return_index=True, return_inverse=True)
+        #: where each different window stands, and how many words it has
+        self.at, self.lengths = starts[first], np.minimum(size[owner[first]], width)
+        #: numbers of the items that hold each window, one window after another
+        pairs = np.unique(same * max(1, len(named)) + owner)
+        self.owner = pairs % max(1, len(named))
+        self.owned = np.searchsorted(pairs // max(1, len(named)), np.arange(len(first) + 1))
+        # windows with fewer words than a shingle have one shorter shingle
         self.spans = np.unique(np.minimum(self.lengths, SHINGLE)).tolist()
-        self.shingles = np.unique(np.concatenate([np.zeros(0, np.int64), *(self.codes(w[:n]) for w, n in zip(self.words, self.lengths, strict=True))]))
-
-    def codes(self, words: np.ndarray, span: int | None = None) -> np.ndarray:
-        """One number for each shingle of ``span`` words; no two shingles share one."""
-        span = span or min(len(words), SHINGLE)
+        held, _ = _ranges(begin, np.maximum(size - SHINGLE + 1, 1))
+        self.shingles, which = np.unique(self.codes(np.append(self.text, [0] * SHINGLE), SHINGLE)[held], return_inverse=True)
+        self.shingle_at = np.zeros(len(self.text), np.int32)
+        self.shingle_at[held] = which
+
+    def _names(self) -> np.ndarray:
+        """A number for the ``width`` words from each place on; equal words have equal numbers, others do not."""
+        name, span = self.text.astype(np.int64), 1
+        while span < self.width and len(name):
+            step = min(span, self.width - span)
+            pair = name[:-step] * (name.max() + 1) + name[step:]
+            name, span = np.unique(pair, return_inverse=True)[1], span + step
+        return name
+
+    def codes(self, words: np.ndarray, span: int) -> np.ndarray:
+        """One number for each shingle of ``span`` words; two share one only beyond two million different words."""
         base, count = len(self.numbers) + 1, max(0, len(words) - span + 1)
         code = np.zeros(count, np.int64)
         for k in range(SHINGLE):
@@ -69,16 +94,20 @@ class Windows:
 
     def index(self, counts: np.ndarray) -> None:
         """Choose each window's rarest shingle; windows that lack one in the corpus are left out."""
-        keys = []
-        for row, (window, length) in enumerate(zip(self.words, self.lengths, strict=True)):
-            codes = self.codes(window[:length])
-            often = counts[np.searchsorted(self.shingles, codes)]
-            best = int(np.lexsort((codes, often))[0])
-            if often[best]:
-                keys.append((int(codes[best]), row, best))
-        table = np.array(sorted(keys), np.int64).reshape(-1, 3)
-        self.rare, self.first, self.many = np.unique(table[:, 0], return_index=True, return_counts=True)
-        self.window, self.place = table[:, 1], table[:, 2]
+        rank = np.zeros(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        best, place = np.full(len(self.at), len(counts)), np.zeros(len(self.at), np.int64)
+        for k in range(max(1, self.width - SHINGLE + 1)):
+            holds = np.flatnonzero(k < np.maximum(self.lengths - SHINGLE + 1, 1))
+            now = rank[self.shingle_at[self.at[holds] + k]]
+            less = now < best[holds]
+            best[holds[less]], place[holds[less]] = now[less], k
+        which = self.shingle_at[self.at + place]
+        order = np.argsort(which, kind="stable")
+        self.window = order[counts[which[order]] > 0]
+        self.place = place[self.window]
+        self.rare, self.first, self.many = np.unique(self.shingles[which[self.window]], return_index=True, return_counts=True)
+        del self.shingle_at
 
     def find(self, text: bytes | None) -> tuple[int, np.ndarray, list[str]]:
         """Number of words, rows (first word, end) where windows stand, and their items."""
@@ -86,22 +115,29 @@ class Windows:
         starts, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for span in self.spans:
             at, which = _places(self.rare, self.codes(words, span))
-            many = self.many[which]
-            each = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-            entry = np.repeat(self.first[which], many) + each
-            start, window = np.repeat(at, many) - self.place[entry], self.window[entry]
+            entry, found = _ranges(self.first[which], self.many[which])
+            start, window = at[found] - self.place[entry], self.window[entry]
             fits = (start >= 0) & (start + self.lengths[window] <= len(words)) & (np.minimum(self.lengths[window], SHINGLE) == span)
             start, window = start[fits], window[fits]
-            place = np.arange(self.words.shape[1])
-            same = words[np.minimum(start[:, None] + place, max(0, len(words) - 1))] == self.words[window] if len(start) else np.zeros((0, 1), bool)
-            whole = (same | (place >= self.lengths[window][:, None])).all(axis=1) if len(start) else np.zeros(0, bool)
-            starts.append(start[whole])
-            windows.append(window[whole])
+            for k in range(self.width if len(start) else 0):
+                beyond = k >= self.lengths[window]
+                same = beyond | (words[np.minimum(start + k, len(words) - 1)] == self.text[self.at[window] + k])
+                start, window = start[same], window[same]
+            starts.append(start)
+            windows.append(window)
         start, window = np.concatenate(starts), np.concatenate(windows)
-        items = sorted({self.items[i] for w in np.unique(window).tolist() for i in self.owners[w]})
+        held = np.unique(window)
+        owners, _ = _ranges(self.owned[held], self.owned[held + 1] - self.owned[held])
+        items = sorted({self.items[i] for i in np.unique(self.owner[owners]).tolist()})
         return len(words), np.stack([start, start + self.lengths[window]], axis=1), items
 
 
+def _ranges(first: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ranges that begin at ``first`` and hold ``many``, and which range each is from."""
+    which = np.repeat(np.arange(len(many)), many)
+    return np.arange(len(which)) + (first - np.cumsum(many) + many)[which], which
+
+
 def _places(known: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where ``codes`` holds values of the sorted array ``known``, and which."""
     if not len(known) or not len(codes):
@@ -119,7 +155,7 @@ def _joined(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[new, 0], ends[np.append(new[1:], len(spans)) - 1]], axis=1) if len(spans) else spans
 
 
-def contamination(documents: DataFrame, items: DataFrame, width: int = 10, block_bytes: int = 32 << 20) -> DataFrame:
+def contamination(documents: DataFrame, items: DataFrame, width: int = 10, block_bytes: int = 16 << 20) -> DataFrame:
     """``doc_id, n_words, spans, items``: where windows of benchmark items stand in each document.
 
     Words are lower-cased (A-Z) runs of ASCII letters, digits and non-ASCII
@@ -151,8 +187,8 @@ def contamination(documents: DataFrame, items: DataFrame, width: int = 10, block
 
         counts = np.zeros(len(windows.shingles), np.int64)
         # one row per shingle of the block
-        for r in rows.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).collect():
-            counts[r["shingle"]] = r["n"]
+        seen = rows.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
+        counts[seen["shingle"].to_numpy()] = seen["n"].to_numpy()
         windows.index(counts)
         indexed = spark.sparkContext.broadcast(windows)
 
