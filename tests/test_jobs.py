@@ -47,6 +47,16 @@ def test_backfill_rerun_replaces_days(spark, sf_small, scratch):
     assert spark.read.parquet(f"{scratch}/bars").count() == q.window_bars(spark, sf_small).count()
 
 
+def test_backfill_of_single_days_gives_the_alerts_of_a_whole_run(spark, sf_small, scratch):
+    trades = spark.read.parquet(f"{sf_small}/trade_archive.parquet")
+    run = lambda **days: {tuple(r) for r in jobs.trade_backfill_job(spark, trades, f"{scratch}/bars", f"{scratch}/alerts", **days).collect()}
+    whole = run()
+    days = sorted(r.day for r in spark.read.parquet(f"{scratch}/bars").select("day").distinct().collect())
+    assert whole and len(days) > 2
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        assert run(start_day=day, end_day=day) == whole
+
+
 def test_report_csv_round_trip_with_awkward_text(spark, scratch):
     from tickbars.schemas import REPORT
     from tickbars.sources.reports import read_report, write_report

@@ -131,8 +131,18 @@ def trade_backfill_job(
     _overwrite_days(bars, bars_out, days)
     # alerts come from the stored bars: no second pass over the trades, and a
     # rerun of some days finds its previous bars among the days kept
-    stored = spark.read.parquet(bars_out)
-    alerts = with_changes(stored, ["bucketStart"]).where(is_alert(threshold_pct)).select(
+    stored = spark.read.parquet(bars_out).select("symbol", "bucketStart", "windowStart", "avgPrice", "day")
+    rebuilt = F.lit(True)
+    if days is not None:
+        # a symbol's first bar after the range is compared with a bar that may have changed
+        after = stored.where(F.col("day") > F.lit(max(days))).groupBy("symbol").agg(F.min("day").alias("day"))
+        days = sorted({*days, *(r.day for r in after.select("day").distinct().collect())})
+        rebuilt = F.col("day").isin(days)
+        # of all other days, only a symbol's last bar can be a previous one
+        last = F.max_by(F.struct("bucketStart", "windowStart", "avgPrice"), "bucketStart").alias("last")
+        earlier = stored.where(~rebuilt & (F.col("day") < F.lit(max(days)))).groupBy("symbol", "day").agg(last)
+        stored = stored.where(rebuilt).unionByName(earlier.select("symbol", "last.*", "day"))
+    alerts = with_changes(stored, ["bucketStart"]).where(is_alert(threshold_pct) & rebuilt).select(
         "symbol",
         "bucketStart",
         "windowStart",
@@ -141,11 +151,6 @@ def trade_backfill_job(
         "changePercent",
         "day",
     )
-    if days is not None:
-        # a symbol's first bar after the range is compared with a bar that may have changed
-        after = stored.where(F.col("day") > F.lit(max(days))).groupBy("symbol").agg(F.min("day").alias("day"))
-        days = sorted({*days, *(r.day for r in after.select("day").distinct().collect())})
-        alerts = alerts.where(F.col("day").isin(days))
     _overwrite_days(alerts, alerts_out, days)
     return spark.read.schema(_BACKFILL_ALERTS).parquet(alerts_out).drop("day")
 
