@@ -217,3 +217,39 @@ def test_a_job_that_starts_at_the_latest_record(spark, sf_small, scratch):
     # what comes while the job is stopped is not skipped
     records.where(~old).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
     assert run() == later and later
+
+
+def test_the_clock_goes_on_from_the_newest_record_when_bars_are_slow(spark, scratch):
+    import time
+    from types import SimpleNamespace
+
+    from tickbars.streaming.clock import LogClock
+
+    def report(seconds_ago, watermark, **more):
+        # made-up progress reports of two streaming queries
+        began = time.strftime("%Y-%m-%dT%H:%M:%S.999Z", time.gmtime(time.time() - seconds_ago))
+        source, state = {"numInputRows": 5}, {"operatorName": "stateStoreSave", "numRowsTotal": 1}
+        return {
+            "batchId": 0, "timestamp": began, "numInputRows": 5, "durationMs": {"latestOffset": 0}, "sources": [source],
+            "eventTime": {"watermark": watermark} | more, "stateOperators": [state],
+        }
+
+    newest = "2026-05-08T02:29:42.002Z"
+    landing, bars = (SimpleNamespace(status={"isDataAvailable": False}, recentProgress=[r]) for r in (
+        report(60, "1970-01-01T00:00:00.000Z"), report(50, "1970-01-01T00:00:00.000Z", max=newest)
+    ))
+    clock = LogClock(spark, scratch, landing, bars, 0)
+
+    def tick():
+        clock.tick(spark.sql("SELECT current_timestamp() AS timestamp"), 0)
+        return spark.read.schema("arrival_time bigint").parquet(f"{scratch}/clock").agg(F.max("arrival_time")).first()[0]
+
+    # the query has read the trades, but does not tell yet how far they have moved its watermark
+    assert [tick() for _ in range(3)][0] == 0 and not clock.all_closed()
+    bars.recentProgress.append(report(-1, newest))
+    last_window_ends = 1_778_207_400_000
+    assert last_window_ends <= tick() <= last_window_ends + 120_000
+    bars.recentProgress.append(report(-2, "2026-05-08T02:30:30.000Z"))
+    assert not clock.all_closed()
+    bars.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] = 0
+    assert clock.all_closed()

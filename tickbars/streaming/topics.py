@@ -204,6 +204,6 @@ def start_trade_stream(
     job = LiveJob([q1, q2, q3])
     if not available_now:
         # a record may wait for one trigger of the landing query and be written until the next
-        job.clock = LogClock(spark, out, q1, q2, 2000 * trigger_seconds)
+        job.clock = LogClock(spark, out, q1, q2, 2000 * trigger_seconds, 1000 * window_seconds, delay)
         job.append(job.clock.start(spark, f"{cp}/clock", trigger_seconds))
     return job
