@@ -1,11 +1,15 @@
 """Streaming jobs: several available-now runs on one checkpoint equal one batch run."""
 
+import datetime as dt
 import os
+import time
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from tickbars.schemas import TRADE_ARCHIVE
 from tickbars.streaming import bars as sbars
+from tickbars.streaming.clock import LogClock
 
 
 def _land(spark, folder, rows):
@@ -219,37 +223,45 @@ def test_a_job_that_starts_at_the_latest_record(spark, sf_small, scratch):
     assert run() == later and later
 
 
-def test_the_clock_goes_on_from_the_newest_record_when_bars_are_slow(spark, scratch):
-    import time
-    from types import SimpleNamespace
-
-    from tickbars.streaming.clock import LogClock
-
-    def report(seconds_ago, watermark, **more):
-        # made-up progress reports of two streaming queries
-        began = time.strftime("%Y-%m-%dT%H:%M:%S.999Z", time.gmtime(time.time() - seconds_ago))
-        source, state = {"numInputRows": 5}, {"operatorName": "stateStoreSave", "numRowsTotal": 1}
-        return {
-            "batchId": 0, "timestamp": began, "numInputRows": 5, "durationMs": {"latestOffset": 0}, "sources": [source],
-            "eventTime": {"watermark": watermark} | more, "stateOperators": [state],
-        }
-
-    newest = "2026-05-08T02:29:42.002Z"
-    landing, bars = (SimpleNamespace(status={"isDataAvailable": False}, recentProgress=[r]) for r in (
-        report(60, "1970-01-01T00:00:00.000Z"), report(50, "1970-01-01T00:00:00.000Z", max=newest)
-    ))
-    clock = LogClock(spark, scratch, landing, bars, 0)
+def _report(seconds_ago, watermark, **more):
+    """A made-up progress report of a streaming query whose micro-batch began then."""
+    began = dt.datetime.fromtimestamp(time.time() - seconds_ago, dt.UTC).isoformat()
+    return {
+        "batchId": 0, "timestamp": began, "numInputRows": 5, "durationMs": {"latestOffset": 0}, "sources": [{"numInputRows": 5}],
+        "eventTime": {"watermark": watermark} | more, "stateOperators": [{"operatorName": "stateStoreSave", "numRowsTotal": 1}],
+    }
+
+
+def _clock(spark, out, landing, bars):
+    """The clock of two made-up queries with one report each, and a tick that returns what the clock has told so far."""
+    queries = [SimpleNamespace(status={"isDataAvailable": False}, recentProgress=[r]) for r in (landing, bars)]
+    clock = LogClock(spark, out, *queries, 0)
 
     def tick():
         clock.tick(spark.sql("SELECT current_timestamp() AS timestamp"), 0)
-        return spark.read.schema("arrival_time bigint").parquet(f"{scratch}/clock").agg(F.max("arrival_time")).first()[0]
+        return spark.read.schema("arrival_time bigint").parquet(f"{out}/clock").agg(F.max("arrival_time")).first()[0]
+
+    return clock, queries[1].recentProgress, tick
+
 
+START, NEWEST, WINDOW_END = "1970-01-01T00:00:00+00:00", "2026-05-08T02:29:42.002+00:00", 1_778_207_400_000
+
+
+def test_the_clock_goes_on_from_the_newest_record_when_bars_are_slow(spark, scratch):
+    clock, reports, tick = _clock(spark, scratch, _report(60, START), _report(50, START, max=NEWEST))
     # the query has read the trades, but does not tell yet how far they have moved its watermark
     assert [tick() for _ in range(3)][0] == 0 and not clock.all_closed()
-    bars.recentProgress.append(report(-1, newest))
-    last_window_ends = 1_778_207_400_000
-    assert last_window_ends <= tick() <= last_window_ends + 120_000
-    bars.recentProgress.append(report(-2, "2026-05-08T02:30:30.000Z"))
+    reports.append(_report(-1, NEWEST))
+    assert WINDOW_END <= tick() <= WINDOW_END + 120_000
+    reports.append(_report(-2, "2026-05-08T02:30:30+00:00"))
     assert not clock.all_closed()
-    bars.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] = 0
+    reports[-1]["stateOperators"][0]["numRowsTotal"] = 0
     assert clock.all_closed()
+
+
+def test_silence_counts_while_records_are_processed(spark, scratch):
+    for seconds, closes in ((60, True), (1, False)):
+        _, _, tick = _clock(spark, f"{scratch}/{seconds}", _report(seconds, START), _report(-1, NEWEST))
+        told = [tick() for _ in range(3)][-1]
+        # a clock that closes no window is not told
+        assert told >= WINDOW_END if closes else told == 0
