@@ -265,3 +265,36 @@ def test_silence_counts_while_records_are_processed(spark, scratch):
         told = [tick() for _ in range(3)][-1]
         # a clock that closes no window is not told
         assert told >= WINDOW_END if closes else told == 0
+
+
+def test_the_clock_closes_the_last_windows_with_one_mark(spark, scratch):
+    clock, _, tick = _clock(spark, scratch, _report(60, START), _report(-1, NEWEST))
+    told = [tick() for _ in range(3)][-1]
+    # the query is still busy with that mark when the end of another window passes
+    clock.grace_ms -= 60_000
+    assert tick() == told >= WINDOW_END
+
+
+def test_the_live_job_keeps_as_many_partitions_as_its_log_needs(spark, sf_small, scratch):
+    from tickbars.plans import queries as q
+    from tickbars.streaming.topics import PARTITION_BYTES, job_partitions, start_trade_stream
+
+    name, log, cores = "spark.sql.shuffle.partitions", f"{sf_small}/topic_records.parquet", spark.sparkContext.defaultParallelism
+    os.makedirs(f"{scratch}/large")
+    with open(f"{scratch}/large/part-0", "wb") as file:
+        file.truncate(PARTITION_BYTES * (cores + 1))
+    before = spark.conf.get(name)
+    spark.conf.set(name, 3 * cores)
+    try:
+        assert job_partitions(spark, log, {}) == cores
+        assert job_partitions(spark, f"{scratch}/large", {}) == cores + 1
+        assert job_partitions(spark, log, {"fmt": "kafka"}) == 3 * cores
+        job = start_trade_stream(spark, log, q._trade_writers(spark, sf_small), 1, 2, f"{scratch}/out")
+        for query in job:
+            query.awaitTermination()
+        assert spark.conf.get(name) == str(3 * cores)
+        spark.conf.set(name, 1)
+        assert job_partitions(spark, f"{scratch}/large", {}) == 1
+    finally:
+        spark.conf.set(name, before)
+    assert {s["numShufflePartitions"] for p in job[1].recentProgress for s in p["stateOperators"]} == {cores}

@@ -13,6 +13,9 @@ get a batch again that failed after it was sent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from tickbars.operators.feed import classify, elements
 from tickbars.operators.topics import encode_alerts, encode_bars, encode_trades
 from tickbars.plans.jobs import LANDED_TRADES, land_batch, on_days
 from tickbars.schemas import FEED_FRAMES
-from tickbars.sources.tables import exists, stream_parquet, write_batch
+from tickbars.sources.tables import exists, stored_bytes, stream_parquet, write_batch
 from tickbars.sources.topics import after_latest, read_topic_stream, write_topic
 from tickbars.streaming.alerts import KEYED_ALERTS, start_spike_alerts
 from tickbars.streaming.bars import BARS, stream_bars
@@ -122,6 +125,33 @@ def start_feed_ingest(
 # The whole live job: log -> bars -> alerts
 # ---------------------------------------------------------------------------
 
+# about 100,000 records of a log folder
+PARTITION_BYTES = 4 << 20
+
+
+def job_partitions(spark: SparkSession, source: str, read: dict) -> int:
+    """Shuffle partitions that suit the log: one for each 4 MB, but at least one per core.
+
+    Each micro-batch stores the state of every partition, however little it holds, so
+    spare ones cost time.  ``spark.sql.shuffle.partitions`` is the most, and counts for a broker.
+    """
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if read.get("fmt") == "kafka":
+        return most
+    return min(most, max(spark.sparkContext.defaultParallelism, -(-stored_bytes(spark, source) // PARTITION_BYTES)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Streaming queries started within keep ``count`` shuffle partitions; the session gets its own number back."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def start_trade_stream(
     spark: SparkSession,
@@ -138,6 +168,7 @@ def start_trade_stream(
     publish: dict | None = None,
     from_latest: bool = False,
     trigger_seconds: int = 10,
+    partitions: int | None = None,
 ) -> LiveJob:
     """Start the live job; returns its queries.
 
@@ -157,8 +188,12 @@ def start_trade_stream(
 
     With ``from_latest`` a job that starts for the first time skips the records
     that the log holds by then.  Started again, it goes on where it stopped.
+
+    ``partitions`` is the number of shuffle partitions and of parts of the state; without
+    it, :func:`job_partitions` takes one that suits the log.  The checkpoint keeps it.
     """
     cp, publish = f"{out}/_checkpoints", publish or {}
+    partitions = partitions or job_partitions(spark, source, read or {})
 
     def land(batch: DataFrame, batch_id: int) -> None:
         land_batch(batch, writers, f"{out}/trades", f"{out}/rejects")
@@ -179,7 +214,8 @@ def start_trade_stream(
     if from_latest:
         read = after_latest(spark, source, f"{cp}/first_offsets", read or {})
     landing = read_topic_stream(spark, source, **(read or {})).writeStream.foreachBatch(land)
-    q1 = _available_now(landing.option("checkpointLocation", f"{cp}/land"), available_now, trigger_seconds).start()
+    with shuffle_partitions(spark, partitions):
+        q1 = _available_now(landing.option("checkpointLocation", f"{cp}/land"), available_now, trigger_seconds).start()
     if available_now:
         q1.awaitTermination()
     ensure(f"{out}/trades", LANDED_TRADES.replace(", day date", ""), "/day=1970-01-01")
@@ -193,14 +229,16 @@ def start_trade_stream(
     marks = spark.readStream.schema("arrival_time bigint").parquet(f"{out}/clock")
     bars = stream_bars(trades.unionByName(marks, allowMissingColumns=True), window_seconds, "arrival_time", delay)
     building = bars.writeStream.outputMode("append").foreachBatch(bars_batch)
-    q2 = _available_now(building.option("checkpointLocation", f"{cp}/bars"), available_now, trigger_seconds).start()
+    with shuffle_partitions(spark, partitions):
+        q2 = _available_now(building.option("checkpointLocation", f"{cp}/bars"), available_now, trigger_seconds).start()
     if available_now:
         q2.awaitTermination()
     ensure(f"{out}/bars", BARS, "/batch=-1")
-    q3 = start_spike_alerts(
-        spark, f"{out}/bars", f"{out}/alerts", f"{cp}/alerts", BARS, threshold_pct, ["bucketStart"], KEYED_ALERTS,
-        available_now, publish_alerts, trigger_seconds=trigger_seconds,
-    )
+    with shuffle_partitions(spark, partitions):
+        q3 = start_spike_alerts(
+            spark, f"{out}/bars", f"{out}/alerts", f"{cp}/alerts", BARS, threshold_pct, ["bucketStart"], KEYED_ALERTS,
+            available_now, publish_alerts, trigger_seconds=trigger_seconds,
+        )
     job = LiveJob([q1, q2, q3])
     if not available_now:
         # a record may wait for one trigger of the landing query and be written until the next
